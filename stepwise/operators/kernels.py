@@ -267,3 +267,39 @@ class AdagradKernel:
 
 def apply_map(M: np.ndarray, s: np.ndarray) -> np.ndarray:
     return M @ s
+
+
+class BlockMapKernel(AffineKernel):
+    """Composes precomputed per-row affine maps: each input row's ``features``
+    is a flat ``D x D`` map (e.g. one whole mini-batch update), applied in
+    order.  The model state is ``(w, 1)`` with ``len(w) = D - 1``."""
+
+    name = "block_map"
+
+    @staticmethod
+    def _side(n: int) -> int:
+        return int(round(math.sqrt(n)))
+
+    def dim(self, d: int) -> int:
+        return self._side(d)
+
+    def row_matrices(self, X, y):
+        m = X.shape[0]
+        D = self._side(X.shape[1])
+        return X.reshape(m, D, D)
+
+    def fold(self, M, X, y):
+        if X.shape[0] == 0:
+            return M
+        return tree_product(self.row_matrices(X, y)) @ M
+
+    def initial_state(self, d, weights=None, velocity=None):
+        D = self._side(d)
+        s = np.zeros(D)
+        if weights is not None:
+            s[:D - 1] = weights
+        s[D - 1] = 1.0
+        return s
+
+    def split_state(self, s, d):
+        return {"weight": s[:-1]}
