@@ -41,7 +41,7 @@ def _features_matrix(col: pa.Array, a: int, b: int, offsets: np.ndarray, flat: n
     return X.reshape(b - a, d), d
 
 
-def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine):
+def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine, init_col=None):
     """Build the per-partition function for mapInArrow."""
 
     def run(batches):
@@ -91,6 +91,7 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine):
             offsets = np.zeros(m + 1, dtype=np.int64)
             np.cumsum(lens, out=offsets[1:])
             labels = batch.column("label").to_numpy(zero_copy_only=False).astype(float, copy=False)
+            inits = batch.column(init_col).to_pylist() if init_col else None
             for i in range(len(starts) - 1):
                 a, b = starts[i], starts[i + 1]
                 key = tuple(k[a].item() if hasattr(k[a], "item") else k[a] for k in keys)
@@ -101,9 +102,14 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine):
                         if len(out["n_rows"]) >= OUT_BATCH:
                             yield flush_rows()
                     group = key[:n_group]
+                    if group == cur_group and state is not None and not affine \
+                            and hasattr(kernel, "start_segment"):
+                        state = kernel.start_segment(state)
                     if group != cur_group or state is None:
                         if affine:
                             state = np.eye(kernel.dim(d))
+                        elif inits is not None and inits[a] is not None:
+                            state = np.array(inits[a], dtype=float)
                         elif init_state is not None:
                             state = np.array(init_state, dtype=float)
                         else:
@@ -123,7 +129,8 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine):
 
 
 def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_cols=(),
-                 init_state=None, num_partitions: int | None = None) -> DataFrame:
+                 init_state=None, init_col: str | None = None,
+                 num_partitions: int | None = None) -> DataFrame:
     """Fold each group's rows in ``order_cols`` order through ``kernel``.
 
     ``examples`` needs ``features array<double>`` and ``label double``.
@@ -131,7 +138,8 @@ def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_col
     where the state is reported without being reset, e.g. block ends of one
     serial chain.  For affine kernels the state is the flat affine map of the
     rows; for serial kernels it is the state vector after the rows, starting
-    from ``init_state`` (zeros when omitted).
+    from the group's ``init_col`` value when given and not null, else from
+    ``init_state`` (zeros when omitted).
 
     Returns ``group_cols + seg_cols + [n_rows, d, state]``.
     """
@@ -141,7 +149,8 @@ def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_col
     seg_cols = [c for c in seg_cols if c not in group_cols]
     key_cols = group_cols + seg_cols
     order = [c for c in order_cols if c not in key_cols]
-    cols = list(dict.fromkeys(key_cols + order + ["features", "label"]))
+    cols = list(dict.fromkeys(key_cols + order + ["features", "label"]
+                              + ([init_col] if init_col else [])))
     data = examples.select(*cols)
     if group_cols:
         data = (data.repartition(num_partitions, *group_cols) if num_partitions
@@ -150,7 +159,7 @@ def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_col
         data = data.repartition(1)
     data = data.sortWithinPartitions(*group_cols, *order_cols)
     affine = getattr(kernel, "kind", "") == "affine"
-    fn = _fold_partition_fn(key_cols, len(group_cols), kernel, init_state, affine)
+    fn = _fold_partition_fn(key_cols, len(group_cols), kernel, init_state, affine, init_col)
     in_schema = {f.name: f.dataType for f in examples.schema.fields}
     out_fields = [T.StructField(c, in_schema[c]) for c in key_cols]
     out_fields += [T.StructField("n_rows", T.LongType()), T.StructField("d", T.IntegerType()),

@@ -303,3 +303,53 @@ class BlockMapKernel(AffineKernel):
 
     def split_state(self, s, d):
         return {"weight": s[:-1]}
+
+
+class PrequentialSGDKernel:
+    """Online SGD that scores each row before learning from it.
+
+    State ``(w, sum_e, n)``: for each row ``e = (w.x - y)^2`` is added to
+    ``sum_e`` and ``n`` counts the row, then ``w <- w - a g``.  The error
+    counters restart at every reporting segment (e.g. each day) while ``w``
+    carries on."""
+
+    kind = "serial"
+    name = "prequential_sgd"
+
+    def __init__(self, alpha: float):
+        self.alpha = float(alpha)
+
+    def initial_state(self, d, weights=None, velocity=None):
+        s = np.zeros(d + 2)
+        if weights is not None:
+            s[:d] = weights
+        return s
+
+    def start_segment(self, s):
+        s = np.array(s, dtype=float)
+        s[-2:] = 0.0
+        return s
+
+    def fold(self, s, X, y):
+        m, d = X.shape
+        if s.shape[0] == d:
+            s = np.concatenate([s, [0.0, 0.0]])
+        w = [float(v) for v in s[:d]]
+        sum_e, n = float(s[d]), float(s[d + 1])
+        a2 = 2.0 * self.alpha
+        rows = X.tolist()
+        ys = y.tolist()
+        for i in range(m):
+            x = rows[i]
+            r = w[0] * x[0]
+            for j in range(1, d):
+                r += w[j] * x[j]
+            r -= ys[i]
+            sum_e += r * r
+            n += 1.0
+            for j in range(d):
+                w[j] -= a2 * r * x[j]
+        return np.array(w + [sum_e, n])
+
+    def split_state(self, s, d):
+        return {"weight": s[:d], "sum_e": s[d], "n": s[d + 1]}

@@ -17,8 +17,9 @@ def read_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "models")
 
 
-def normalized_method(c: F.Column = F.col("method")) -> F.Column:
-    return F.lower(F.trim(c))
+def normalized_method(c: F.Column | None = None) -> F.Column:
+    """Method name trimmed and lower-cased."""
+    return F.lower(F.trim(F.col("method") if c is None else c))
 
 
 def snapshot_reason() -> F.Column:

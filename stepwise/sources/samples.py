@@ -31,9 +31,11 @@ def series_dims(series: DataFrame) -> DataFrame:
     return series.select("series_id", "n_features").where(F.col("series_id").isNotNull())
 
 
-def sample_reason(n_features: F.Column = F.col("n_features")) -> F.Column:
+def sample_reason(n_features: F.Column | None = None) -> F.Column:
     """First validation rule a sample row breaks, or null when it is clean.
     Expects the row joined (left) to its series' ``n_features``."""
+    if n_features is None:
+        n_features = F.col("n_features")
     return (F.when(n_features.isNull(), F.lit("unknown_series"))
             .when(F.col("features").isNull(), F.lit("null_features"))
             .when(F.size("features") != n_features, F.lit("wrong_length"))
