@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VectorLike = Column | Sequence[float]
@@ -66,12 +66,9 @@ def vec_dot(x: VectorLike, y: VectorLike) -> Column:
     xc = as_vector(x)
     if lit_y is not None:
         n = len(lit_y)
-        if n == 0:
-            total = F.lit(0.0)
-        else:
-            total = F.lit(0.0)
-            for i, w in enumerate(lit_y):
-                total = total + xc[i] * F.lit(w)
+        total = F.lit(0.0)
+        for i, w in enumerate(lit_y):
+            total = total + xc[i] * F.lit(w)
         return F.when(
             F.size(xc) != F.lit(n),
             F.raise_error(F.lit("vec_dot: vectors of unequal length")),
@@ -105,9 +102,10 @@ def gradient_from_residual(features: VectorLike, res: Column) -> Column:
 
 
 def normalized_step(gradient: Column, alpha: float, eps: float = 1e-8) -> Column:
-    """g * alpha * (1 / sqrt(g . g + eps)): a step of length just under alpha."""
-    scale = F.lit(float(alpha)) * (F.lit(1.0) / F.sqrt(sq_norm(gradient) + F.lit(float(eps))))
-    return vec_scale(gradient, scale)
+    """g * alpha / sqrt(g . g + eps): a step of length just under alpha."""
+    root = F.sqrt(sq_norm(gradient) + F.lit(float(eps)))
+    a = F.lit(float(alpha))
+    return F.transform(gradient, lambda v: v * a / root)
 
 
 def all_finite(x: Column) -> Column:
@@ -121,3 +119,13 @@ def all_finite(x: Column) -> Column:
 def is_finite(c: Column) -> Column:
     """True for a non-null finite double (false, never null)."""
     return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+
+
+def vector_report(cases: DataFrame) -> DataFrame:
+    """For rows ``(case_id, x, y)`` of vectors: x*10, x.y, x+y, x+x and x-y."""
+    x, y = F.col("x"), F.col("y")
+    return cases.select(
+        F.col("case_id").cast("int").alias("case_id"),
+        vec_scale(x, 10.0).alias("scaled"), vec_dot(x, y).alias("dot"),
+        vec_add(x, y).alias("added"), vec_add(x, x).alias("doubled"),
+        vec_sub(x, y).alias("diff"))

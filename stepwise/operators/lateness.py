@@ -46,3 +46,16 @@ def late_rows(feed: DataFrame, delay_us: int = HOUR_US, carry_ts=None,
     out = late.select("sample_id", "ingest_ts", "series_id", "ts",
                       (F.col("_wm") - F.col("_ev")).alias("behind_us"))
     return out.dropDuplicates(["sample_id", "ingest_ts"])
+
+
+# Reference SQL (DuckDB) for late feed rows, over a view ``samples``.
+
+LATE_FEED_ROWS_SQL = """
+WITH w AS (
+  SELECT sample_id, ingest_ts, series_id, ts,
+         max(epoch_us(ts)) OVER (ORDER BY epoch_us(ingest_ts)
+             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000000 AS wm
+  FROM samples)
+SELECT DISTINCT sample_id, ingest_ts, series_id, ts, wm - epoch_us(ts) AS behind_us
+FROM w WHERE epoch_us(ts) < wm
+"""

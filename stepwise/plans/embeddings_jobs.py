@@ -18,6 +18,7 @@ from stepwise.operators.trainers import (fit_batch, fit_minibatch, fit_minibatch
                                          fit_normalized_averaged, fit_sgd as train_sgd,
                                          mse_of_models, trace_frame, weights_frame)
 from stepwise.plans.common import write_table
+from stepwise.session import scratch_path
 from stepwise.sources.examples import EMBEDDING_DIM, read_embeddings_examples
 from stepwise.sources.tables import read_table
 
@@ -146,10 +147,11 @@ def warm_start(spark: SparkSession, base_dir: str) -> DataFrame:
     from that table; equals three epochs in one run."""
     ex = blocked(spark, base_dir)
     first = train_sgd(ex, D, 0.01, 1, N_BLOCKS)
-    model = weights_frame(spark, first.weights)
-    path = write_table(spark, model, "warm_start_epoch1")
-    if path:
-        model = spark.read.parquet(path)
+    path = write_table(spark, weights_frame(spark, first.weights), "warm_start_epoch1")
+    if path is None:
+        path = scratch_path(spark, "warm_start_epoch1")
+        weights_frame(spark, first.weights).write.parquet(path)
+    model = spark.read.parquet(path)
     second = train_sgd(ex, D, 0.01, 2, N_BLOCKS, init=model_weights(model, D), first_epoch=2)
     return weights_frame(spark, second.weights)
 
@@ -172,3 +174,64 @@ def compare_optimizers(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(spark, spark.createDataFrame(models, "method string, dim int, weight double"),
                 "compare_optimizers_models")
     return spark.createDataFrame([(k, mse[k]) for k in fits], "method string, mse double")
+
+
+# Reference SQL (DuckDB) for the column-function jobs, over a view ``embeddings``.
+
+_VALID_EMBEDDINGS = """
+WITH v AS (
+  SELECT vec_id, embedding::DOUBLE[] AS x, label::DOUBLE AS y,
+         list_transform(range(64), lambda i: (i + 1) / 100) AS u
+  FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND label IS NOT NULL
+    AND list_bool_and(list_transform(embedding, lambda e: e IS NOT NULL AND isfinite(e))))
+"""
+
+HASH_BLOCKS_OF_EMBEDDINGS_SQL = """
+SELECT vec_id,
+       (('0x' || substr(md5('42:' || vec_id), 1, 8))::BIGINT % 10)::INTEGER AS block_id,
+       ('0x' || substr(md5('42:' || vec_id), 1, 8))::BIGINT AS ord
+FROM embeddings
+"""
+
+BLOCK_THREE_ROWS_SQL = _VALID_EMBEDDINGS + """
+SELECT vec_id, x AS features, y AS label FROM v
+WHERE ('0x' || substr(md5('42:' || vec_id), 1, 8))::BIGINT % 10 = 3
+"""
+
+SCALED_BY_TEN_SQL = _VALID_EMBEDDINGS + """
+SELECT vec_id, list_transform(x, lambda e: e * 10) AS result FROM v
+"""
+
+DOT_AND_SQUARED_NORM_SQL = _VALID_EMBEDDINGS + """
+SELECT vec_id,
+       0.0 + list_reduce(list_transform(range(64), lambda i: x[i + 1] * u[i + 1]), lambda a, b: a + b) AS dot,
+       list_reduce(list_transform(x, lambda e: e * e), lambda a, b: a + b) AS sq_norm
+FROM v
+"""
+
+PLUS_LITERAL_SQL = _VALID_EMBEDDINGS + """
+SELECT vec_id, list_transform(range(64), lambda i: x[i + 1] + u[i + 1]) AS result FROM v
+"""
+
+MINUS_LITERAL_SQL = _VALID_EMBEDDINGS + """
+SELECT vec_id, list_transform(range(64), lambda i: x[i + 1] - u[i + 1]) AS result FROM v
+"""
+
+GRADIENT_AT_LITERAL_SQL = _VALID_EMBEDDINGS + """
+, r AS (SELECT vec_id, x,
+        0.0 + list_reduce(list_transform(range(64), lambda i: x[i + 1] * u[i + 1]), lambda a, b: a + b)
+        - y AS residual FROM v)
+SELECT vec_id, residual, list_transform(x, lambda e: e * (2 * residual)) AS gradient FROM r
+"""
+
+NORMALIZED_STEP_AT_LITERAL_SQL = _VALID_EMBEDDINGS + """
+, r AS (SELECT vec_id, x,
+        0.0 + list_reduce(list_transform(range(64), lambda i: x[i + 1] * u[i + 1]), lambda a, b: a + b)
+        - y AS residual FROM v),
+g AS (SELECT vec_id, list_transform(x, lambda e: e * (2 * residual)) AS g FROM r)
+SELECT vec_id,
+       list_transform(g, lambda e: e * 0.01 / sqrt(list_reduce(list_transform(g, lambda c: c * c),
+                                                          lambda a, b: a + b) + 1e-8)) AS step
+FROM g
+"""

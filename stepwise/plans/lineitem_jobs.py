@@ -100,3 +100,79 @@ def fit_minibatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = fit_minibatch(blocked_lineitem(spark, base_dir), D, ALPHA, 3, N_BLOCKS)
     write_table(spark, trace_frame(spark, fit), "fit_minibatch_trace")
     return weights_frame(spark, fit.weights)
+
+
+# Reference SQL (DuckDB) for the relational jobs above, over a view ``lineitem``.
+
+VALID_ORDER_LINES_SQL = """
+SELECT l_orderkey, l_linenumber,
+       [1.0, l_quantity / 50, l_discount * 10, l_tax * 10] AS features,
+       l_extendedprice / 1e5 AS label
+FROM lineitem
+WHERE isfinite(l_quantity) AND isfinite(l_discount) AND isfinite(l_tax)
+  AND isfinite(l_extendedprice)
+"""
+
+_BLOCKED_LINES = """
+WITH v AS (
+  SELECT (('0x' || substr(md5('42:' || l_orderkey), 1, 8))::BIGINT % 10)::INTEGER AS block_id,
+         1.0 AS x0, l_quantity / 50 AS x1, l_discount * 10 AS x2, l_tax * 10 AS x3,
+         l_extendedprice / 1e5 AS y
+  FROM lineitem
+  WHERE isfinite(l_quantity) AND isfinite(l_discount) AND isfinite(l_tax)
+    AND isfinite(l_extendedprice))
+"""
+
+BLOCK_ROW_COUNTS_SQL = _BLOCKED_LINES + """
+SELECT r.range::INTEGER AS block_id, count(v.block_id)::BIGINT AS n_rows
+FROM range(10) r LEFT JOIN v ON v.block_id = r.range
+GROUP BY 1
+"""
+
+BLOCK_GRADIENT_SUMS_AT_ZERO_SQL = _BLOCKED_LINES + """
+, s AS (SELECT block_id, sum(-2 * y * x0) g0, sum(-2 * y * x1) g1, sum(-2 * y * x2) g2,
+               sum(-2 * y * x3) g3 FROM v GROUP BY block_id)
+SELECT block_id, 0 AS dim, g0 AS grad_sum FROM s UNION ALL
+SELECT block_id, 1, g1 FROM s UNION ALL
+SELECT block_id, 2, g2 FROM s UNION ALL
+SELECT block_id, 3, g3 FROM s
+"""
+
+MEAN_GRADIENT_AT_ZERO_SQL = _BLOCKED_LINES + """
+, s AS (SELECT avg(-2 * y * x0) g0, avg(-2 * y * x1) g1, avg(-2 * y * x2) g2,
+               avg(-2 * y * x3) g3, count(*) n FROM v)
+SELECT 0 AS dim, g0 AS value, n FROM s UNION ALL
+SELECT 1, g1, n FROM s UNION ALL
+SELECT 2, g2, n FROM s UNION ALL
+SELECT 3, g3, n FROM s
+"""
+
+BLOCK_STEP_FROM_ZERO_SQL = _BLOCKED_LINES + """
+, s AS (SELECT block_id, avg(-2 * y * x0) g0, avg(-2 * y * x1) g1, avg(-2 * y * x2) g2,
+               avg(-2 * y * x3) g3 FROM v GROUP BY block_id)
+SELECT block_id, 0 AS dim, 0 - 0.1 * g0 AS weight FROM s UNION ALL
+SELECT block_id, 1, 0 - 0.1 * g1 FROM s UNION ALL
+SELECT block_id, 2, 0 - 0.1 * g2 FROM s UNION ALL
+SELECT block_id, 3, 0 - 0.1 * g3 FROM s
+"""
+
+# ten full-batch steps as a recursive query over the order-line moments
+BATCH_DESCENT_WEIGHTS_SQL = _BLOCKED_LINES + """
+, m AS (SELECT count(*)::DOUBLE n,
+  sum(x0*x0) s00, sum(x0*x1) s01, sum(x0*x2) s02, sum(x0*x3) s03,
+  sum(x1*x1) s11, sum(x1*x2) s12, sum(x1*x3) s13, sum(x2*x2) s22, sum(x2*x3) s23,
+  sum(x3*x3) s33, sum(x0*y) b0, sum(x1*y) b1, sum(x2*y) b2, sum(x3*y) b3 FROM v),
+it AS (
+  WITH RECURSIVE r(k, w0, w1, w2, w3) AS (
+    SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+    UNION ALL
+    SELECT k + 1,
+      w0 - 0.1 * 2 * (s00*w0 + s01*w1 + s02*w2 + s03*w3 - b0) / n,
+      w1 - 0.1 * 2 * (s01*w0 + s11*w1 + s12*w2 + s13*w3 - b1) / n,
+      w2 - 0.1 * 2 * (s02*w0 + s12*w1 + s22*w2 + s23*w3 - b2) / n,
+      w3 - 0.1 * 2 * (s03*w0 + s13*w1 + s23*w2 + s33*w3 - b3) / n
+    FROM r, m WHERE k < 10)
+  SELECT * FROM r WHERE k = 10)
+SELECT 0 AS dim, w0 AS weight FROM it UNION ALL SELECT 1, w1 FROM it
+UNION ALL SELECT 2, w2 FROM it UNION ALL SELECT 3, w3 FROM it
+"""

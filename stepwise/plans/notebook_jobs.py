@@ -103,3 +103,11 @@ def notebook_dataset_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+# Reference SQL (DuckDB) for the built table, over a view ``nation``.
+
+LINEAR_TABLE_SQL = """
+WITH k AS (SELECT DISTINCT n_nationkey AS v FROM nation WHERE n_nationkey BETWEEN 0 AND 9),
+i AS (SELECT 1 + 100 * a.v + 10 * b.v + c.v AS i FROM k a, k b, k c)
+SELECT i::BIGINT AS row_id, i::DOUBLE AS x1, (i + 5)::DOUBLE AS x2, (5 * i + 2)::DOUBLE AS y
+FROM i WHERE i <= 1000
+"""

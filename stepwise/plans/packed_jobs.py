@@ -100,3 +100,32 @@ def packed_blocks_minibatch(spark: SparkSession, base_dir: str,
     return explode_state(st.select("series_id", F.col("n_rows").alias("n_updates"), "weight"),
                          ["series_id"], ["weight"]).select("series_id", "dim", "weight",
                                                            "n_updates")
+
+
+# Reference SQL (DuckDB) for the relational jobs, over views ``packed_blocks``
+# and ``series``.
+
+UNPACKED_INNER_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT ON (block_id) * FROM packed_blocks),
+u AS (SELECT block_id, series_id, sent_ts, unnest(rows) AS r,
+             unnest(range(len(rows))) AS pos FROM d WHERE rows IS NOT NULL)
+SELECT r.row_id AS row_id, block_id, series_id, sent_ts, pos::INTEGER AS pos,
+       r.features AS features, r.label AS label FROM u
+"""
+
+BLOCK_AUDIT_SQL = """
+WITH c AS (SELECT block_id, count(*)::BIGINT AS n_copies FROM packed_blocks GROUP BY block_id),
+d AS (SELECT DISTINCT ON (block_id) * FROM packed_blocks),
+j AS (SELECT d.*, s.n_features, c.n_copies FROM d JOIN c USING (block_id)
+      LEFT JOIN series s ON s.series_id = d.series_id)
+SELECT block_id, series_id, n_copies,
+       coalesce(len(rows), 0)::BIGINT AS n_rows,
+       CASE WHEN rows IS NULL OR n_features IS NULL THEN 0
+            ELSE len(list_filter(rows, lambda r: r.features IS NOT NULL
+                   AND len(r.features) = n_features
+                   AND list_bool_and(list_transform(r.features, lambda e: e IS NOT NULL AND isfinite(e)))
+                   AND r.label IS NOT NULL AND isfinite(r.label))) END::BIGINT AS n_valid,
+       CASE WHEN rows IS NULL THEN 'null_rows' WHEN len(rows) = 0 THEN 'empty'
+            WHEN n_features IS NULL THEN 'unknown_series' ELSE 'ok' END AS status
+FROM j
+"""

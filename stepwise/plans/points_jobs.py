@@ -388,3 +388,53 @@ def runs_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_runs(read_runs(spark, base_dir)).select("run_id", "method_norm", "valid",
                                                            "reason")
 
+
+
+# Reference SQL (DuckDB) for the relational jobs, over views ``points`` and ``runs``.
+
+POINT_STATUS_COUNTS_SQL = """
+WITH per AS (
+  SELECT row_id, count(*) AS c,
+         any_value(CASE WHEN x1 IS NULL OR x2 IS NULL OR y IS NULL THEN 'null_value'
+                        WHEN NOT (isfinite(x1) AND isfinite(x2) AND isfinite(y)) THEN 'non_finite'
+                        ELSE 'valid' END) AS status
+  FROM points GROUP BY row_id),
+counts AS (
+  SELECT status, count(*) AS n FROM per GROUP BY status
+  UNION ALL SELECT 'repeated', sum(c - 1) FROM per)
+SELECT s.status, coalesce(sum(counts.n), 0)::BIGINT AS n_rows
+FROM (VALUES ('repeated'), ('null_value'), ('non_finite'), ('valid')) s(status)
+LEFT JOIN counts ON counts.status = s.status
+GROUP BY s.status
+"""
+
+CANONICAL_POINT_EXAMPLES_SQL = """
+SELECT DISTINCT row_id, [x1, x2] AS features, y AS label,
+       (('0x' || substr(md5('42:' || row_id), 1, 8))::BIGINT % 10)::INTEGER AS block_id,
+       ('0x' || substr(md5('42:' || row_id), 1, 8))::BIGINT AS ord
+FROM points
+WHERE isfinite(x1) AND isfinite(x2) AND isfinite(y)
+"""
+
+FIRST_TWENTY_POINTS_SQL = """
+SELECT row_id, any_value(x1) AS x1, any_value(x2) AS x2, any_value(y) AS y
+FROM points WHERE row_id IS NOT NULL
+GROUP BY row_id ORDER BY row_id LIMIT 20
+"""
+
+RUN_VERDICTS_SQL = """
+WITH r AS (SELECT *, lower(trim(method)) AS method_norm FROM runs),
+t AS (
+  SELECT run_id, method_norm,
+    CASE WHEN method_norm IS NULL OR method_norm NOT IN
+              ('batch', 'sgd', 'minibatch', 'minibatch_resampled', 'momentum', 'normalized')
+           THEN 'unknown_method'
+         WHEN alpha IS NULL OR NOT (alpha > 0) THEN 'bad_alpha'
+         WHEN epochs IS NULL OR epochs < 1 THEN 'bad_epochs'
+         WHEN n_blocks IS NULL OR n_blocks < 1 THEN 'bad_blocks'
+         WHEN method_norm = 'momentum' AND beta IS NULL THEN 'missing_beta'
+         WHEN method_norm = 'minibatch_resampled' AND NOT coalesce(rate > 0, false) THEN 'bad_rate'
+    END AS reason
+  FROM r)
+SELECT run_id, method_norm, reason IS NULL AS valid, reason FROM t
+"""

@@ -362,3 +362,64 @@ def compare_methods_by_series(spark: SparkSession, base_dir: str,
         "series_id", "method", "mse",
         F.coalesce(F.col("method") == F.col("best"), F.lit(False)).alias("is_best"))
     return out
+
+
+# Reference SQL (DuckDB) for the relational jobs, over views ``samples``,
+# ``series`` and ``models``.
+
+_TAGGED_SAMPLES = """
+WITH t AS (
+  SELECT s.*, r.n_features,
+    CASE WHEN r.n_features IS NULL THEN 'unknown_series'
+         WHEN s.features IS NULL THEN 'null_features'
+         WHEN len(s.features) <> r.n_features THEN 'wrong_length'
+         WHEN NOT list_bool_and(list_transform(s.features, lambda e: e IS NOT NULL AND isfinite(e)))
+           THEN 'bad_feature'
+         WHEN s.label IS NULL OR NOT isfinite(s.label) THEN 'bad_label'
+    END AS reason
+  FROM samples s LEFT JOIN series r ON r.series_id = s.series_id)
+"""
+
+SAMPLE_REJECTIONS_SQL = _TAGGED_SAMPLES + """
+SELECT sample_id, any_value(series_id) AS series_id, any_value(reason) AS reason,
+       count(*)::BIGINT AS n_copies
+FROM t WHERE reason IS NOT NULL GROUP BY sample_id
+"""
+
+CLEAN_SAMPLES_SQL = _TAGGED_SAMPLES + """
+SELECT sample_id, any_value(series_id) AS series_id, any_value(ts) AS ts,
+       any_value(features) AS features, any_value(label) AS label,
+       min(ingest_ts) AS first_ingest_ts
+FROM t WHERE reason IS NULL GROUP BY sample_id
+"""
+
+_TAGGED_SNAPSHOTS = """
+WITH t AS (
+  SELECT m.*, lower(trim(m.method)) AS method_norm, r.n_features,
+    CASE WHEN lower(trim(m.method)) NOT IN ('sgd', 'momentum', 'normalized') THEN 'unknown_method'
+         WHEN r.n_features IS NULL THEN 'unknown_series'
+         WHEN m.weights IS NULL OR len(m.weights) <> r.n_features
+              OR NOT list_bool_and(list_transform(m.weights, lambda e: e IS NOT NULL AND isfinite(e)))
+           THEN 'bad_weights'
+         WHEN m.velocity IS NOT NULL AND (len(m.velocity) <> r.n_features
+              OR NOT list_bool_and(list_transform(m.velocity, lambda e: e IS NOT NULL AND isfinite(e))))
+           THEN 'bad_velocity'
+    END AS reason
+  FROM models m LEFT JOIN series r ON r.series_id = m.series_id)
+"""
+
+UNUSABLE_SNAPSHOTS_SQL = _TAGGED_SNAPSHOTS + """
+SELECT snapshot_id, series_id, reason FROM t WHERE reason IS NOT NULL
+"""
+
+CURRENT_SNAPSHOTS_SQL = _TAGGED_SNAPSHOTS + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, method_norm
+                               ORDER BY version DESC, saved_ts DESC, snapshot_id DESC) AS rk
+  FROM t WHERE reason IS NULL)
+SELECT series_id, method_norm AS method, snapshot_id, version, weights,
+       CASE WHEN method_norm <> 'momentum' THEN NULL
+            ELSE coalesce(velocity, list_transform(range(n_features), lambda i: 0.0)) END AS velocity,
+       trained_through
+FROM ranked WHERE rk = 1
+"""
