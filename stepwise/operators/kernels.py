@@ -22,6 +22,10 @@ import math
 import numpy as np
 
 TREE_MAX_DIM = 16
+# Up to this width serial rules use plain left-to-right float arithmetic (as
+# SQL engines do); the normalised step is discontinuous where the residual
+# changes sign, so its trajectory depends on the last bit of every product.
+PLAIN_FLOAT_MAX_DIM = 8
 
 
 class AffineKernel:
@@ -193,7 +197,7 @@ class NormalizedKernel:
     def fold(self, s, X, y):
         a, eps = self.alpha, self.eps
         m, d = X.shape
-        if d <= 4:
+        if d <= PLAIN_FLOAT_MAX_DIM:
             w = [float(v) for v in s]
             rows = X.tolist()
             ys = y.tolist()
