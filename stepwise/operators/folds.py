@@ -187,19 +187,40 @@ def _compose_group_fn(key_cols):
     return run
 
 
+HOT_GROUP_BROADCAST_ROWS = 1_000_000
+
+
 def _chunk_column(examples: DataFrame, group_cols, lead: F.Column, rows_per_chunk: int):
+    """Adds ``chunk``: 0 for groups of at most ``rows_per_chunk`` rows; for a
+    bigger group, ``ceil(n / rows_per_chunk)`` equal ranges of its lead value
+    (contiguous in visit order because the lead is the leading order key).
+
+    Returns (chunked frame, largest number of chunks).  One aggregation over
+    the group and lead columns only; only hot groups carry chunk parameters,
+    and there are at most ``total rows / rows_per_chunk`` of them, which
+    bounds the table joined back (broadcast when that bound is small)."""
     stats = (examples.select(*group_cols, lead.cast("double").alias("_lead"))
              .groupBy(*group_cols)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_lead").alias("_lo"),
                   F.max("_lead").alias("_hi")))
+    stats = stats.persist()
+    top_row = stats.agg(F.max("_n").alias("top"), F.sum("_n").alias("total")).first()
+    top = int(top_row["top"] or 0)
+    total = int(top_row["total"] or 0)
+    if top <= rows_per_chunk:
+        stats.unpersist()
+        return examples.withColumn("chunk", F.lit(0).cast("bigint")), 1
+    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk))
+    if total // rows_per_chunk <= HOT_GROUP_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
     n_chunks = F.ceil(F.col("_n") / F.lit(float(rows_per_chunk)))
-    joined = examples.withColumn("_lead", lead.cast("double")).join(stats, list(group_cols))
+    joined = examples.withColumn("_lead", lead.cast("double")).join(hot, list(group_cols), "left")
     span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    chunk = F.when(F.col("_n") <= F.lit(rows_per_chunk), F.lit(0).cast("bigint")).otherwise(
+    chunk = F.when(F.col("_n").isNull(), F.lit(0).cast("bigint")).otherwise(
         F.least(F.floor((F.col("_lead") - F.col("_lo")) * n_chunks / span).cast("bigint"),
                 (n_chunks - F.lit(1)).cast("bigint")))
     out = joined.withColumn("chunk", chunk).drop("_lead", "_n", "_lo", "_hi")
-    return out, stats
+    return out, max(1, math.ceil(top / rows_per_chunk))
 
 
 def affine_fold(examples: DataFrame, group_cols, order_cols, kernel, *, lead=None,
@@ -219,10 +240,10 @@ def affine_fold(examples: DataFrame, group_cols, order_cols, kernel, *, lead=Non
         max_chunks = 1
     else:
         lead_col = F.col(lead) if isinstance(lead, str) else lead
-        chunked, stats = _chunk_column(examples, group_cols, lead_col, rows_per_chunk)
-        top = stats.agg(F.max("_n")).first()[0]
-        max_chunks = max(1, math.ceil((top or 0) / rows_per_chunk))
+        chunked, max_chunks = _chunk_column(examples, group_cols, lead_col, rows_per_chunk)
     maps = ordered_fold(chunked, group_cols + ["chunk"], order_cols, kernel)
+    if max_chunks <= 1:
+        return maps.drop("chunk")
     return compose_maps(maps, group_cols, max_chunks, fanout)
 
 

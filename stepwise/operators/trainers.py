@@ -81,11 +81,10 @@ def collect_moments(examples: DataFrame, d: int, group_cols=(), weight_col=None)
     return out
 
 
-def fit_batch(examples: DataFrame, d: int, alpha: float, iterations: int = 10, *,
-              carry_gradient: bool = False, float32_scale: bool = False, init=None) -> Fit:
-    """Full-batch gradient descent: ``w <- w - alpha * a`` with ``a`` the mean
-    row gradient (or, with ``carry_gradient``, ``a <- (a + sum g) / n``)."""
-    mom = collect_moments(examples, d)
+def batch_from_moments(mom: dict, d: int, alpha: float, iterations: int = 10, *,
+                       carry_gradient: bool = False, float32_scale: bool = False,
+                       init=None) -> Fit:
+    """Full-batch recurrence on collected whole-table moments."""
     w = np.zeros(d) if init is None else np.array(init, dtype=float)
     fit = Fit("batch", w.copy())
     if not mom or mom[()][0] == 0:
@@ -105,17 +104,26 @@ def fit_batch(examples: DataFrame, d: int, alpha: float, iterations: int = 10, *
     return fit
 
 
-def fit_minibatch(examples: DataFrame, d: int, alpha: float, epochs: int = 3,
-                  n_blocks: int = 10, *, float32_scale: bool = False, init=None) -> Fit:
-    """One update per whole block from the block's mean gradient at the
-    block's starting weights; blocks 0..n_blocks-1 in order every epoch."""
-    mom = collect_moments(examples, d, ["block_id"])
+def fit_batch(examples: DataFrame, d: int, alpha: float, iterations: int = 10, *,
+              carry_gradient: bool = False, float32_scale: bool = False, init=None) -> Fit:
+    """Full-batch gradient descent: ``w <- w - alpha * a`` with ``a`` the mean
+    row gradient (or, with ``carry_gradient``, ``a <- (a + sum g) / n``)."""
+    return batch_from_moments(collect_moments(examples, d), d, alpha, iterations,
+                              carry_gradient=carry_gradient, float32_scale=float32_scale,
+                              init=init)
+
+
+def blocks_from_moments(mom: dict, d: int, alpha: float, epochs: int, n_blocks: int, *,
+                        keyed_by_epoch: bool = False, float32_scale: bool = False,
+                        init=None, method: str = "minibatch") -> Fit:
+    """One mean-gradient step per block visit from collected block moments
+    (keyed by block, or by (epoch, block) for resampled visits)."""
     w = np.zeros(d) if init is None else np.array(init, dtype=float)
-    fit = Fit("minibatch", w.copy())
+    fit = Fit(method, w.copy())
     with np.errstate(all="ignore"):
         for e in range(1, epochs + 1):
             for b in range(n_blocks):
-                m = mom.get((b,))
+                m = mom.get((e, b) if keyed_by_epoch else (b,))
                 if m is not None and m[0] > 0:
                     n, xtx, xty, _ = m
                     w = w - alpha * _mean(2.0 * (xtx @ w - xty), n, float32_scale)
@@ -124,32 +132,38 @@ def fit_minibatch(examples: DataFrame, d: int, alpha: float, epochs: int = 3,
     return fit
 
 
-def fit_minibatch_resampled(examples: DataFrame, d: int, alpha: float, epochs: int = 3,
-                            n_blocks: int = 10, *, rate: float = 30.0, seed=42,
-                            id_col: str = "row_id", float32_scale: bool = False,
-                            init=None) -> Fit:
-    """One update per block visit on a fresh Poisson(rate) resample: in epoch
-    ``e`` a row counts ``m`` times, ``m`` from ``h(seed:e:id)``.  One weighted
-    moments aggregation grouped by (epoch, block) serves all visits."""
+def fit_minibatch(examples: DataFrame, d: int, alpha: float, epochs: int = 3,
+                  n_blocks: int = 10, *, float32_scale: bool = False, init=None) -> Fit:
+    """One update per whole block from the block's mean gradient at the
+    block's starting weights; blocks 0..n_blocks-1 in order every epoch."""
+    mom = collect_moments(examples, d, ["block_id"])
+    return blocks_from_moments(mom, d, alpha, epochs, n_blocks, float32_scale=float32_scale,
+                               init=init)
+
+
+def resampled_moments(examples: DataFrame, d: int, epochs: int, rate: float, seed=42,
+                      id_col: str = "row_id") -> dict:
+    """Multiplicity-weighted moments per (epoch, block): in epoch ``e`` a row
+    counts ``m`` times, ``m`` Poisson(rate) from ``h(seed:e:id)``."""
     per_epoch = (examples
                  .select("block_id", "features", "label", id_col,
                          F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch"))
                  .withColumn("multiplicity",
                              resample_multiplicity(F.col(id_col), rate, seed, F.col("epoch")))
                  .where(F.col("multiplicity") > 0))
-    mom = collect_moments(per_epoch, d, ["epoch", "block_id"], weight_col="multiplicity")
-    w = np.zeros(d) if init is None else np.array(init, dtype=float)
-    fit = Fit("minibatch_resampled", w.copy())
-    with np.errstate(all="ignore"):
-        for e in range(1, epochs + 1):
-            for b in range(n_blocks):
-                m = mom.get((e, b))
-                if m is not None and m[0] > 0:
-                    n, xtx, xty, _ = m
-                    w = w - alpha * _mean(2.0 * (xtx @ w - xty), n, float32_scale)
-                fit.record(e, b, w)
-    fit.weights = w
-    return fit
+    return collect_moments(per_epoch, d, ["epoch", "block_id"], weight_col="multiplicity")
+
+
+def fit_minibatch_resampled(examples: DataFrame, d: int, alpha: float, epochs: int = 3,
+                            n_blocks: int = 10, *, rate: float = 30.0, seed=42,
+                            id_col: str = "row_id", float32_scale: bool = False,
+                            init=None) -> Fit:
+    """One update per block visit on a fresh Poisson(rate) resample.  One
+    weighted moments aggregation grouped by (epoch, block) serves all visits."""
+    mom = resampled_moments(examples, d, epochs, rate, seed, id_col)
+    return blocks_from_moments(mom, d, alpha, epochs, n_blocks, keyed_by_epoch=True,
+                               float32_scale=float32_scale, init=init,
+                               method="minibatch_resampled")
 
 
 def block_maps(examples: DataFrame, kernel, id_col: str = "row_id",

@@ -11,6 +11,8 @@ when the session names an output folder (``stepwise.output.dir``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from stepwise.operators.blocks import assign_blocks, preview as top_rows
 from stepwise.operators.folds import ordered_fold
 from stepwise.operators.kernels import MomentumKernel, SGDKernel
-from stepwise.operators.trainers import (Fit, block_maps, collect_moments, fit_batch,
+from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps,
+                                         blocks_from_moments, collect_moments, fit_batch,
                                          fit_minibatch, fit_minibatch_resampled, fit_momentum,
                                          fit_normalized_serial, fit_sgd, mse_of_models,
                                          run_affine_epochs, trace_frame, weights_frame)
@@ -162,11 +165,18 @@ def _valid_runs(spark, base_dir):
     return runs, [r.asDict() for r in runs.where("valid").orderBy("run_id").collect()]
 
 
+CONCURRENT_FITS = 4
+
+
 def run_all(spark: SparkSession, base_dir: str):
-    """Fit every valid run; returns (runs frame, [(run, fit)], valid points)."""
+    """Fit every valid run; returns (runs frame, [(run, fit)], valid points).
+
+    Runs are independent jobs over the same cached valid points, submitted a
+    few at a time so their small stages overlap."""
     runs, valid = _valid_runs(spark, base_dir)
     vp = P.valid_points(_points(spark, base_dir)).persist()
-    fits = [(r, run_fit(vp, r)) for r in valid]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        fits = list(pool.map(lambda r: (r, run_fit(vp, r)), valid))
     return runs, fits, vp
 
 

@@ -21,7 +21,7 @@ from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply
 from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
 from stepwise.plans.common import write_table
-from stepwise.session import checkpoint_root, output_dir, scratch_path, ship_package
+from stepwise.session import output_dir, scratch_path, ship_package
 from stepwise.sources import models as M
 from stepwise.sources import samples as S
 
@@ -339,8 +339,7 @@ def compare_methods_by_series(spark: SparkSession, base_dir: str,
                               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per series: training MSE of the SGD, momentum and normalised models,
     and which one wins (lowest MSE, ties to the alphabetically first)."""
-    checkpoint_root(spark)
-    ex = clean(spark, base_dir).checkpoint(eager=True)
+    ex = clean(spark, base_dir).persist()
     sgd = _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk) \
         .select("series_id", F.lit("sgd").alias("method"), "weight")
     mom = _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA), rows_per_chunk) \
@@ -361,7 +360,12 @@ def compare_methods_by_series(spark: SparkSession, base_dir: str,
     out = scored.join(best, "series_id", "left").select(
         "series_id", "method", "mse",
         F.coalesce(F.col("method") == F.col("best"), F.lit(False)).alias("is_best"))
-    return out
+    path = scratch_path(spark, "compare_methods_by_series")
+    try:
+        out.write.parquet(path)
+    finally:
+        ex.unpersist()
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB) for the relational jobs, over views ``samples``,
