@@ -32,6 +32,9 @@ from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKern
 from stepwise.operators.moments import moments
 
 DIVERGENCE_BOUND = 1e6
+# widest model whose dot product is unrolled into scalar arithmetic; wider
+# ones use an array lambda, which keeps generated code small
+UNROLL_MAX_DIM = 8
 
 
 @dataclass
@@ -283,7 +286,12 @@ def mse_of_models(examples: DataFrame, models: dict) -> dict:
     for name, w in models.items():
         if w is None or not np.all(np.isfinite(np.asarray(w, dtype=float))):
             continue
-        r = vec_dot(F.col("features"), [float(v) for v in w]) - F.col("label")
+        lit_w = [float(v) for v in w]
+        if len(lit_w) <= UNROLL_MAX_DIM:
+            dot = vec_dot(F.col("features"), lit_w)
+        else:
+            dot = vec_dot(F.col("features"), F.array(*[F.lit(v) for v in lit_w]))
+        r = dot - F.col("label")
         exprs.append(F.avg(r * r).alias(f"m{len(names)}"))
         names.append(name)
     result = {name: None for name in models}
