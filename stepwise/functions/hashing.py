@@ -59,9 +59,18 @@ def poisson_cdf(rate: float) -> list[float]:
 def poisson_multiplicity(u: Column, rate: float) -> Column:
     """Least k >= 0 with P(X <= k) > u, for X Poisson of mean ``rate``.
 
-    The CDF is a literal array, so this stays a JVM expression."""
-    table = F.array(*[F.lit(v) for v in poisson_cdf(rate)])
-    return F.size(F.filter(table, lambda c: c <= u)).cast("int")
+    A binary search over the CDF written as nested CASE expressions (depth
+    log2 of the table size), so it compiles with whole-stage code generation."""
+    cdf = poisson_cdf(rate)
+
+    def search(lo: int, hi: int) -> Column:
+        # the answer lies in [lo, hi]; hi == len(cdf) means u is above every entry
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(u < F.lit(cdf[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(cdf)).cast("int")
 
 
 def uniform_from_hash(h: Column) -> Column:

@@ -117,8 +117,9 @@ def all_finite(x: Column) -> Column:
 
 
 def is_finite(c: Column) -> Column:
-    """True for a non-null finite double (false, never null)."""
-    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+    """True for a non-null finite double (false, never null).  Written with an
+    explicit null test so a filter on it pushes ``IsNotNull`` into the scan."""
+    return c.isNotNull() & (F.abs(c) < F.lit(float("inf")))
 
 
 def vector_report(cases: DataFrame) -> DataFrame:

@@ -35,18 +35,18 @@ def select_block(examples: DataFrame, block_id: int) -> DataFrame:
     return examples.where(F.col("block_id") == F.lit(int(block_id)))
 
 
-def resample_multiplicity(id_col: F.Column, rate: float, seed=42, epoch=1) -> F.Column:
-    """Poisson(rate) multiplicity of a row for one epoch, from
-    ``u = (h(seed:epoch:id) + 0.5) / 2^32``."""
+def resample_uniform(id_col: F.Column, seed=42, epoch=1) -> F.Column:
+    """``u = (h(seed:epoch:id) + 0.5) / 2^32`` of a row for one epoch."""
     epoch_part = epoch if isinstance(epoch, F.Column) else F.lit(str(epoch))
-    u = uniform_from_hash(seeded_hash(seed, epoch_part, id_col))
-    return poisson_multiplicity(u, rate)
+    return uniform_from_hash(seeded_hash(seed, epoch_part, id_col))
 
 
 def resample(examples: DataFrame, id_col: str, rate: float, seed=42, epoch=1) -> DataFrame:
     """Adds ``multiplicity``: a reproducible sample with replacement in which
-    each row appears Poisson(rate) times (zeros kept)."""
-    return examples.withColumn("multiplicity", resample_multiplicity(F.col(id_col), rate, seed, epoch))
+    each row appears Poisson(rate) times (zeros kept).  The uniform draw is
+    bound to a column first so the CDF search reads it once."""
+    with_u = examples.withColumn("_u", resample_uniform(F.col(id_col), seed, epoch))
+    return with_u.withColumn("multiplicity", poisson_multiplicity(F.col("_u"), rate)).drop("_u")
 
 
 def block_counts(examples: DataFrame, n_blocks: int) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.vectors import vec_dot
-from stepwise.operators.blocks import resample_multiplicity
+from stepwise.functions.hashing import poisson_multiplicity
+from stepwise.operators.blocks import resample_uniform
 from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, ordered_fold)
 from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
@@ -151,8 +152,8 @@ def resampled_moments(examples: DataFrame, d: int, epochs: int, rate: float, see
     per_epoch = (examples
                  .select("block_id", "features", "label", id_col,
                          F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch"))
-                 .withColumn("multiplicity",
-                             resample_multiplicity(F.col(id_col), rate, seed, F.col("epoch")))
+                 .withColumn("_u", resample_uniform(F.col(id_col), seed, F.col("epoch")))
+                 .withColumn("multiplicity", poisson_multiplicity(F.col("_u"), rate))
                  .where(F.col("multiplicity") > 0))
     return collect_moments(per_epoch, d, ["epoch", "block_id"], weight_col="multiplicity")
 
