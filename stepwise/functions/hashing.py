@@ -73,6 +73,11 @@ def poisson_multiplicity(u: Column, rate: float) -> Column:
     return search(0, len(cdf)).cast("int")
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def uniform_from_hash(h: Column) -> Column:
     """(h + 0.5) / 2^32, a uniform value strictly inside (0, 1)."""
     return (h.cast("double") + F.lit(0.5)) / F.lit(TWO_32)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stepwise.functions.hashing import utc_date
 from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps,
                                       explode_state, ordered_fold)
 from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKernel
@@ -28,7 +29,7 @@ from stepwise.sources import samples as S
 ORDER = ["ts", "sample_id"]
 SERIES_ALPHA = {"sgd": 0.01, "momentum": 0.001, "normalized": 0.0025}
 BETA = 0.9
-FORECAST_SPLIT = "2026-03-01 00:00:00"
+FORECAST_SPLIT_EPOCH_SECONDS = 1772323200       # 2026-03-01 00:00:00 UTC
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) ->
     Only the event dates present in ``new_rows`` are rewritten (dynamic
     partition overwrite), through a staging copy under the checkpoint folder,
     so re-running with rows already ingested changes nothing."""
-    new_rows = new_rows.select(*S.CLEAN_COLUMNS).withColumn("event_date", F.to_date("ts"))
+    new_rows = new_rows.select(*S.CLEAN_COLUMNS).withColumn("event_date", utc_date(F.col("ts")))
     try:
         existing = spark.read.parquet(path)
     except Exception:
@@ -236,7 +237,7 @@ def series_forecast_learned(spark: SparkSession, base_dir: str) -> DataFrame:
     with at least 20 training rows per feature and one later row."""
     ship_package(spark)
     ex = clean(spark, base_dir)
-    split = F.lit(FORECAST_SPLIT).cast("timestamp")
+    split = F.timestamp_seconds(F.lit(FORECAST_SPLIT_EPOCH_SECONDS))
     train = ex.where(F.col("ts") < split)
     counts = ex.groupBy("series_id").agg(
         F.sum(F.when(F.col("ts") < split, 1).otherwise(0)).alias("n_train"),

@@ -1,11 +1,12 @@
 """Structured Streaming over the packed mini-batch feed: one SGD model per
 series, updated block by block.
 
-Each micro-batch drops block ids already applied, unpacks the valid inner
-rows, builds one affine map per series over its new rows in
-``(sent_ts, block_id, pos)`` order and applies it to the series' current
-model.  Applied block ids, models and a commit log are kept per batch in a
-shared folder, so a restart applies no block twice.
+Blocks are collapsed per ``block_id`` in Spark's state store (update mode),
+so a repeated delivery is recognised without rereading history.  Each
+micro-batch unpacks the valid inner rows of its new blocks, builds one affine
+map per series over them in ``(sent_ts, block_id, pos)`` order and applies it
+to the series' current model.  Models and a commit log are kept per batch in
+a shared folder, so a restart applies no block twice.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from stepwise.session import scratch_path
 from stepwise.sources import packed as PK
 from stepwise.sources.samples import read_series
 from stepwise.sources.tables import SCHEMAS
-from stepwise.streaming.state import BatchState, run_to_end, stream_source
+from stepwise.streaming.state import (BatchState, first_arrivals, is_new, run_to_end,
+                                      stream_source)
 
 
 def stream_packed_blocks_sgd(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -32,11 +34,7 @@ def stream_packed_blocks_sgd(spark: SparkSession, base_dir: str, root: str | Non
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        blocks = batch.dropDuplicates(["block_id"])
-        seen = state.all_committed("seen")
-        if seen is not None:
-            blocks = blocks.join(seen.select("block_id"), "block_id", "left_anti")
-        blocks = blocks.persist()
+        blocks = is_new(batch).withColumnRenamed("first_sent_ts", "sent_ts").persist()
         try:
             prev = state.latest("models")
             init = None if prev is None else prev.select(
@@ -52,14 +50,14 @@ def stream_packed_blocks_sgd(spark: SparkSession, base_dir: str, root: str | Non
                                (F.col("n_rows") + F.coalesce("_old", F.lit(0))).alias("n_rows"))
                        .unionByName(kept))
             state.write("models", batch_id, upd)
-            state.write("seen", batch_id, blocks.select("block_id"))
         finally:
             blocks.unpersist()
         state.commit(batch_id)
 
     src = stream_source(spark, base_dir, "packed_blocks", SCHEMAS["packed_blocks"],
                         max_files_per_trigger)
-    run_to_end(src, process, f"{root}/_checkpoint")
+    arrivals = first_arrivals(src, "block_id", ["series_id", "rows"], "sent_ts")
+    run_to_end(arrivals, process, f"{root}/_checkpoint", output_mode="update")
     models = state.latest("models")
     if models is None:
         return spark.createDataFrame([], "series_id bigint, dim int, weight double, n_rows bigint")

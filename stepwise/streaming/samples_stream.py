@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the sample feed.
 
-Every job reads ``samples`` as a file stream with its declared schema and
-handles each micro-batch in ``foreachBatch`` with exactly-once state
-(:class:`stepwise.streaming.state.BatchState`): the sample ids already
-applied, the per-series model or sums, and a commit log.  A redelivered
-sample is applied once; late rows are applied when they arrive.  The
+Every job reads ``samples`` as a file stream with its declared schema.  Clean
+rows are collapsed per ``sample_id`` in Spark's state store (earliest arrival,
+update mode), so a redelivered sample is recognised without rereading
+history and applied once; late rows are applied when they arrive.  Each
+micro-batch is handled in ``foreachBatch`` with exactly-once side tables
+(:class:`stepwise.streaming.state.BatchState`): the per-series model or sums
+and a commit log.  The
 registered functions run the stream over everything available and return
 the final table.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.functions.hashing import utc_date
 from stepwise.operators.folds import affine_fold, apply_maps, explode_state, ordered_fold
 from stepwise.operators.kernels import PrequentialSGDKernel, SGDKernel
 from stepwise.operators.lateness import late_rows
@@ -22,7 +25,8 @@ from stepwise.plans.series_jobs import merge_clean_samples
 from stepwise.session import scratch_path
 from stepwise.sources import samples as S
 from stepwise.sources.tables import SCHEMAS
-from stepwise.streaming.state import BatchState, run_to_end, stream_source
+from stepwise.streaming.state import (BatchState, first_arrivals, is_new, run_to_end,
+                                      stream_source)
 
 ONLINE_ALPHA = 0.01
 ARRIVAL = ["first_ingest_ts", "sample_id"]
@@ -32,42 +36,49 @@ def _source(spark, base_dir, max_files_per_trigger=None):
     return stream_source(spark, base_dir, "samples", SCHEMAS["samples"], max_files_per_trigger)
 
 
-def batch_clean(batch: DataFrame, series: DataFrame) -> DataFrame:
-    """Clean samples of one micro-batch, one per sample_id with its earliest
-    arrival in the batch, plus ``n_features``."""
-    return S.clean_samples(batch, series, keep_dims=True)
+PAYLOAD = ["series_id", "ts", "features", "label", "n_features"]
 
 
-def new_samples(state: BatchState, cleaned: DataFrame, id_col: str = "sample_id") -> DataFrame:
-    """Drop ids applied by earlier committed batches."""
-    seen = state.all_committed("seen")
-    if seen is None:
-        return cleaned
-    return cleaned.join(seen.select(id_col), id_col, "left_anti")
+def clean_arrivals(spark: SparkSession, base_dir: str, series: DataFrame,
+                   max_files_per_trigger=None) -> DataFrame:
+    """The clean sample stream collapsed to one row per sample_id with its
+    earliest arrival ``first_ingest_ts`` (state kept by Spark, run in update
+    mode); :func:`stepwise.streaming.state.is_new` picks first arrivals."""
+    src = _source(spark, base_dir, max_files_per_trigger)
+    tagged = S.with_reason(src, series).where(F.col("reason").isNull())
+    return first_arrivals(tagged, "sample_id", PAYLOAD, "ingest_ts")
 
 
 def stream_samples_dedupe(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a clean sample table up to date from the feed: invalid rows go
-    to a quarantine table with their reason, redeliveries are dropped and each
-    clean sample keeps its earliest arrival time."""
+    to a quarantine table with their reason, redeliveries are dropped (the
+    per-id state lives in Spark's state store) and each clean sample keeps its
+    earliest arrival time."""
     root = root or scratch_path(spark, "stream_samples_dedupe")
     series = S.read_series(spark, base_dir)
     state = BatchState(spark, root)
     clean_path = f"{root}/clean"
 
-    def process(batch: DataFrame, batch_id: int):
+    def quarantine(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        tagged = S.with_reason(batch, series)
-        bad = (tagged.where(F.col("reason").isNotNull()).groupBy("sample_id")
+        bad = (S.with_reason(batch, series).where(F.col("reason").isNotNull())
+               .groupBy("sample_id")
                .agg(F.first("series_id").alias("series_id"), F.first("reason").alias("reason"),
                     F.count(F.lit(1)).alias("n_copies")))
         state.write("quarantine", batch_id, bad)
-        merge_clean_samples(spark, S.clean_samples(batch, series), clean_path)
         state.commit(batch_id)
 
-    run_to_end(_source(spark, base_dir, max_files_per_trigger), process, f"{root}/_checkpoint")
+    def upsert(batch: DataFrame, batch_id: int):
+        # a redelivery with an earlier arrival updates first_ingest_ts; the
+        # merge keeps the minimum, so replaying a batch changes nothing
+        merge_clean_samples(spark, batch, clean_path)
+
+    run_to_end(_source(spark, base_dir, max_files_per_trigger), quarantine,
+               f"{root}/_checkpoint_quarantine")
+    run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), upsert,
+               f"{root}/_checkpoint_clean", output_mode="update")
     try:
         return spark.read.parquet(clean_path).select(*S.CLEAN_COLUMNS)
     except Exception:
@@ -120,7 +131,7 @@ def stream_series_moments(spark: SparkSession, base_dir: str, root: str | None =
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        fresh = new_samples(state, batch_clean(batch, series)).persist()
+        fresh = is_new(batch).persist()
         try:
             add = moments(fresh, ["series_id"], dmax)
             prev = state.latest("moments")
@@ -136,12 +147,12 @@ def stream_series_moments(spark: SparkSession, base_dir: str, root: str | None =
                                  F.array(*[F.col(f"_b{i}") for i in range(dmax)]).alias("xty"),
                                  "yy")
             state.write("moments", batch_id, add)
-            state.write("seen", batch_id, fresh.select("sample_id"))
         finally:
             fresh.unpersist()
         state.commit(batch_id)
 
-    run_to_end(_source(spark, base_dir, max_files_per_trigger), process, f"{root}/_checkpoint")
+    run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
+               f"{root}/_checkpoint", output_mode="update")
     mom = state.latest("moments")
     dims = S.series_dims(series)
     d = F.col("n_features")
@@ -171,7 +182,7 @@ def stream_series_online_sgd(spark: SparkSession, base_dir: str, root: str | Non
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        fresh = new_samples(state, batch_clean(batch, series)).persist()
+        fresh = is_new(batch).persist()
         try:
             prev = state.latest("models")
             maps = affine_fold(fresh, ["series_id"], ARRIVAL, kernel,
@@ -186,12 +197,12 @@ def stream_series_online_sgd(spark: SparkSession, base_dir: str, root: str | Non
                                (F.col("n_applied") + F.coalesce("_old", F.lit(0))).alias("n_applied"))
                        .unionByName(kept))
             state.write("models", batch_id, upd)
-            state.write("seen", batch_id, fresh.select("sample_id"))
         finally:
             fresh.unpersist()
         state.commit(batch_id)
 
-    run_to_end(_source(spark, base_dir, max_files_per_trigger), process, f"{root}/_checkpoint")
+    run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
+               f"{root}/_checkpoint", output_mode="update")
     models = state.latest("models")
     return explode_state(models.select("series_id", "n_applied", "weight"), ["series_id"],
                          ["weight"]).select("series_id", "dim", "weight",
@@ -210,8 +221,7 @@ def stream_prequential_error(spark: SparkSession, base_dir: str, root: str | Non
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        fresh = new_samples(state, batch_clean(batch, series)) \
-            .withColumn("day", F.to_date("first_ingest_ts"))
+        fresh = is_new(batch).withColumn("day", utc_date(F.col("first_ingest_ts")))
         prev = state.latest("models")
         if prev is not None:
             fresh = fresh.join(prev.select("series_id", F.col("weight").alias("_init")),
@@ -232,13 +242,13 @@ def stream_prequential_error(spark: SparkSession, base_dir: str, root: str | Non
                 last = last.unionByName(prev.join(last.select("series_id"), "series_id",
                                                   "left_anti"))
             state.write("models", batch_id, last)
-            state.write("seen", batch_id, fresh.select("sample_id"))
             out.unpersist()
         finally:
             fresh.unpersist()
         state.commit(batch_id)
 
-    run_to_end(_source(spark, base_dir, max_files_per_trigger), process, f"{root}/_checkpoint")
+    run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
+               f"{root}/_checkpoint", output_mode="update")
     days = state.all_committed("days")
     return (days.groupBy("series_id", "day")
             .agg(F.sum("n").alias("n"), F.sum("sum_e").alias("sum_e"))
