@@ -50,6 +50,7 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine, init_col=N
         key_types = None
         cur_key = None
         cur_group = None
+        cur_kernel = kernel
         state = None
         run_n = 0
         run_d = None
@@ -103,22 +104,24 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine, init_col=N
                             yield flush_rows()
                     group = key[:n_group]
                     if group == cur_group and state is not None and not affine \
-                            and hasattr(kernel, "start_segment"):
-                        state = kernel.start_segment(state)
+                            and hasattr(cur_kernel, "start_segment"):
+                        state = cur_kernel.start_segment(state)
                     if group != cur_group or state is None:
+                        cur_kernel = kernel.for_group(group) if hasattr(kernel, "for_group") \
+                            else kernel
                         if affine:
-                            state = np.eye(kernel.dim(d))
+                            state = np.eye(cur_kernel.dim(d))
                         elif inits is not None and inits[a] is not None:
                             state = np.array(inits[a], dtype=float)
                         elif init_state is not None:
                             state = np.array(init_state, dtype=float)
                         else:
-                            state = kernel.initial_state(d)
+                            state = cur_kernel.initial_state(d)
                         cur_group = group
                     cur_key = key
                     run_n = 0
                     run_d = d
-                state = kernel.fold(state, X, labels[a:b])
+                state = cur_kernel.fold(state, X, labels[a:b])
                 run_n += b - a
         if cur_key is not None:
             emit(cur_key, state, run_n, run_d)

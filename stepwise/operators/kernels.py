@@ -357,3 +357,20 @@ class PrequentialSGDKernel:
 
     def split_state(self, s, d):
         return {"weight": s[:d], "sum_e": s[d], "n": s[d + 1]}
+
+
+class KernelByGroup:
+    """Different kernels for different groups of one fold: the kernel for a
+    group is looked up by the value of its first group column (for example
+    one optimiser configuration per run id).  All kernels share one kind."""
+
+    def __init__(self, kernels: dict):
+        self.kernels = dict(kernels)
+        kinds = {k.kind for k in self.kernels.values()}
+        if len(kinds) != 1:
+            raise ValueError("kernels of one fold must share a kind")
+        self.kind = kinds.pop()
+        self.name = "by_group"
+
+    def for_group(self, group: tuple):
+        return self.kernels[group[0]]

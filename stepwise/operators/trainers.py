@@ -171,16 +171,19 @@ def fit_minibatch_resampled(examples: DataFrame, d: int, alpha: float, epochs: i
 
 
 def block_maps(examples: DataFrame, kernel, id_col: str = "row_id",
-               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> dict:
+               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK, by=()) -> dict:
     """Affine map of every block's rows in ``(ord, id)`` order, on the driver
-    as ``{block_id: (n_rows, D x D array)}`` (model-sized)."""
-    maps = affine_fold(examples, ["block_id"], ["ord", id_col], kernel, lead="ord",
+    as ``{block_id: (n_rows, D x D array)}`` (model-sized).  With ``by``
+    (e.g. a run id) the keys are ``(by..., block_id)`` tuples."""
+    group = list(by) + ["block_id"]
+    maps = affine_fold(examples, group, ["ord", id_col], kernel, lead="ord",
                        rows_per_chunk=rows_per_chunk)
     out = {}
     for row in maps.collect():
         arr = np.asarray(row["state"], dtype=float)
         D = int(round(math.sqrt(arr.size)))
-        out[int(row["block_id"])] = (int(row["n_rows"]), arr.reshape(D, D))
+        key = tuple(row[c] for c in group) if by else int(row["block_id"])
+        out[key] = (int(row["n_rows"]), arr.reshape(D, D))
     return out
 
 

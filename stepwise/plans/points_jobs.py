@@ -11,15 +11,15 @@ when the session names an output folder (``stepwise.output.dir``).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.operators.blocks import assign_blocks, preview as top_rows
 from stepwise.operators.folds import ordered_fold
-from stepwise.operators.kernels import MomentumKernel, SGDKernel
+from stepwise.functions.hashing import poisson_multiplicity, seeded_hash
+from stepwise.operators.blocks import resample_uniform
+from stepwise.operators.kernels import KernelByGroup, MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps,
                                          blocks_from_moments, collect_moments, fit_batch,
                                          fit_minibatch, fit_minibatch_resampled, fit_momentum,
@@ -136,28 +136,100 @@ def points_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- optimiser runs -------------------------------------------------------
 
-def run_fit(valid_points: DataFrame, run: dict) -> Fit:
-    """Fit one validated run configuration on valid points."""
-    ex = assign_blocks(
-        valid_points.select("row_id", F.array("x1", "x2").alias("features"),
-                            F.col("y").alias("label")),
-        "row_id", int(run["seed"]), int(run["n_blocks"]))
-    m, a, e, nb = run["method_norm"], float(run["alpha"]), int(run["epochs"]), int(run["n_blocks"])
-    if m == "batch":
-        return fit_batch(ex, D, a, e, carry_gradient=bool(run["carry_gradient"]),
-                         float32_scale=bool(run["float32_scale"]))
-    if m == "sgd":
-        return fit_sgd(ex, D, a, e, nb)
-    if m == "minibatch":
-        return fit_minibatch(ex, D, a, e, nb)
-    if m == "minibatch_resampled":
-        return fit_minibatch_resampled(ex, D, a, e, nb, rate=float(run["rate"]),
-                                       seed=int(run["seed"]))
-    if m == "momentum":
-        return fit_momentum(ex, D, a, float(run["beta"]), e, nb)
-    if m == "normalized":
-        return fit_normalized_serial(ex, D, a, e, nb)
-    raise ValueError(f"unknown method {m}")
+def _per_run(examples: DataFrame, runs: list[dict], with_epochs: bool = False) -> DataFrame:
+    """Each example once per run (the run list is a small validated config
+    list expanded with a generator, no join), with that run's hash block,
+    order and, optionally, one copy per epoch."""
+    cfg = F.array(*[F.struct(F.lit(int(r["run_id"])).alias("run_id"),
+                             F.lit(int(r["seed"])).alias("seed"),
+                             F.lit(int(r["n_blocks"])).alias("n_blocks"),
+                             F.lit(int(r["epochs"])).alias("epochs")) for r in runs])
+    x = examples.select("row_id", "features", "label", F.explode(cfg).alias("cfg"))
+    ordc = seeded_hash(F.col("cfg.seed"), F.col("row_id"))
+    out = x.select("row_id", "features", "label", F.col("cfg.run_id").alias("run_id"),
+                   ordc.alias("ord"), F.col("cfg.n_blocks").alias("_nb"),
+                   F.col("cfg.seed").alias("_seed"), F.col("cfg.epochs").alias("_epochs"))
+    out = out.withColumn("block_id", F.pmod(F.col("ord"), F.col("_nb").cast("bigint")).cast("int"))
+    if with_epochs:
+        out = out.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_epochs"))))
+    return out
+
+
+def fit_runs(valid_points: DataFrame, runs: list[dict]) -> dict:
+    """Fit validated run configurations on valid points, one pass per method
+    family rather than one per run: batch runs share one moments aggregate;
+    mini-batch runs one aggregate keyed by (run, block); resampled runs one
+    keyed by (run, epoch, block); SGD and momentum runs one affine fold keyed
+    by (run, block); normalised runs one serial fold per run."""
+    ex = valid_points.select("row_id", F.array("x1", "x2").alias("features"),
+                             F.col("y").alias("label"))
+    fam = {}
+    for r in runs:
+        fam.setdefault(r["method_norm"], []).append(r)
+    fits = {}
+    if "batch" in fam:
+        mom = collect_moments(ex, D)
+        for r in fam["batch"]:
+            fits[r["run_id"]] = batch_from_moments(
+                mom, D, float(r["alpha"]), int(r["epochs"]),
+                carry_gradient=bool(r["carry_gradient"]), float32_scale=bool(r["float32_scale"]))
+    if "minibatch" in fam:
+        rs = fam["minibatch"]
+        mom = collect_moments(_per_run(ex, rs), D, ["run_id", "block_id"])
+        for r in rs:
+            sub = {(b,): v for (rid, b), v in mom.items() if rid == r["run_id"]}
+            fits[r["run_id"]] = blocks_from_moments(sub, D, float(r["alpha"]), int(r["epochs"]),
+                                                    int(r["n_blocks"]))
+    if "minibatch_resampled" in fam:
+        rs = fam["minibatch_resampled"]
+        per = _per_run(ex, rs, with_epochs=True)
+        per = per.withColumn("_u", resample_uniform(F.col("row_id"), F.col("_seed"),
+                                                    F.col("epoch")))
+        mult = None
+        for r in rs:
+            m = poisson_multiplicity(F.col("_u"), float(r["rate"]))
+            mult = (F.when(F.col("run_id") == int(r["run_id"]), m) if mult is None
+                    else mult.when(F.col("run_id") == int(r["run_id"]), m))
+        per = per.withColumn("multiplicity", mult).where(F.col("multiplicity") > 0)
+        mom = collect_moments(per, D, ["run_id", "epoch", "block_id"], weight_col="multiplicity")
+        for r in rs:
+            sub = {(e, b): v for (rid, e, b), v in mom.items() if rid == r["run_id"]}
+            fits[r["run_id"]] = blocks_from_moments(
+                sub, D, float(r["alpha"]), int(r["epochs"]), int(r["n_blocks"]),
+                keyed_by_epoch=True, method="minibatch_resampled")
+    affine = [r for m in ("sgd", "momentum") for r in fam.get(m, [])]
+    if affine:
+        kernels = {int(r["run_id"]): (SGDKernel(float(r["alpha"])) if r["method_norm"] == "sgd"
+                                      else MomentumKernel(float(r["alpha"]), float(r["beta"])))
+                   for r in affine}
+        maps = block_maps(_per_run(ex, affine), KernelByGroup(kernels), by=["run_id"])
+        for r in affine:
+            rid = int(r["run_id"])
+            sub = {b: v for (k, b), v in maps.items() if k == rid}
+            fits[r["run_id"]] = run_affine_epochs(sub, kernels[rid], D,
+                                                  range(1, int(r["epochs"]) + 1),
+                                                  int(r["n_blocks"]), method=r["method_norm"])
+    if "normalized" in fam:
+        rs = fam["normalized"]
+        kernels = {int(r["run_id"]): NormalizedKernel(float(r["alpha"])) for r in rs}
+        out = ordered_fold(_per_run(ex, rs, with_epochs=True), ["run_id"],
+                           ["epoch", "block_id", "ord", "row_id"], KernelByGroup(kernels),
+                           seg_cols=["epoch", "block_id"], init_state=[0.0] * D).collect()
+        ends = {}
+        for row in out:
+            ends[(int(row["run_id"]), int(row["epoch"]), int(row["block_id"]))] = \
+                np.asarray(row["state"], dtype=float)
+        for r in rs:
+            rid = int(r["run_id"])
+            fit = Fit("normalized", np.zeros(D))
+            w = np.zeros(D)
+            for e in range(1, int(r["epochs"]) + 1):
+                for b in range(int(r["n_blocks"])):
+                    w = ends.get((rid, e, b), w)
+                    fit.record(e, b, w)
+            fit.weights = w
+            fits[r["run_id"]] = fit
+    return fits
 
 
 def _valid_runs(spark, base_dir):
@@ -165,19 +237,12 @@ def _valid_runs(spark, base_dir):
     return runs, [r.asDict() for r in runs.where("valid").orderBy("run_id").collect()]
 
 
-CONCURRENT_FITS = 4
-
-
 def run_all(spark: SparkSession, base_dir: str):
-    """Fit every valid run; returns (runs frame, [(run, fit)], valid points).
-
-    Runs are independent jobs over the same cached valid points, submitted a
-    few at a time so their small stages overlap."""
+    """Fit every valid run; returns (runs frame, [(run, fit)], valid points)."""
     runs, valid = _valid_runs(spark, base_dir)
     vp = P.valid_points(_points(spark, base_dir)).persist()
-    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
-        fits = list(pool.map(lambda r: (r, run_fit(vp, r)), valid))
-    return runs, fits, vp
+    fits = fit_runs(vp, valid)
+    return runs, [(r, fits[r["run_id"]]) for r in valid], vp
 
 
 def points_compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,21 +289,26 @@ SWEEP_ALPHAS = (0.0001, 0.001, 0.01, 0.1, 1.0)
 
 def alpha_sweep_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every method at every step size: final training MSE and divergence.
-    Batch and mini-batch reuse one moments pass across all step sizes."""
-    ex = clean_examples(spark, base_dir).persist()
-    try:
-        fits = {}
+    The 25 configurations run as one job per method family (see
+    :func:`fit_runs`) and share one scoring pass."""
+    configs = []
+    for m in SWEEP_METHODS:
         for a in SWEEP_ALPHAS:
-            fits[("batch", a)] = fit_batch(ex, D, a, 10)
-            fits[("sgd", a)] = fit_sgd(ex, D, a, 3, N_BLOCKS)
-            fits[("minibatch", a)] = fit_minibatch(ex, D, a, 3, N_BLOCKS)
-            fits[("momentum", a)] = fit_momentum(ex, D, a, 0.9, 3, N_BLOCKS)
-            fits[("normalized", a)] = fit_normalized_serial(ex, D, a, 3, N_BLOCKS)
-        mse = mse_of_models(ex, {k: f.final_weights() for k, f in fits.items()})
+            configs.append({"run_id": len(configs), "method_norm": m, "alpha": a,
+                            "beta": 0.9 if m == "momentum" else None,
+                            "epochs": 10 if m == "batch" else 3, "n_blocks": N_BLOCKS,
+                            "seed": SEED, "rate": None, "carry_gradient": False,
+                            "float32_scale": False})
+    vp = P.valid_points(_points(spark, base_dir)).persist()
+    try:
+        fits = fit_runs(vp, configs)
+        ex = vp.select(F.array("x1", "x2").alias("features"), F.col("y").alias("label"))
+        mse = mse_of_models(ex, {c["run_id"]: fits[c["run_id"]].final_weights() for c in configs})
     finally:
-        ex.unpersist()
-    rows = [(m, float(a), None if fits[(m, a)].diverged else mse[(m, a)],
-             bool(fits[(m, a)].diverged)) for m in SWEEP_METHODS for a in SWEEP_ALPHAS]
+        vp.unpersist()
+    rows = [(c["method_norm"], float(c["alpha"]),
+             None if fits[c["run_id"]].diverged else mse[c["run_id"]],
+             bool(fits[c["run_id"]].diverged)) for c in configs]
     return spark.createDataFrame(rows, "method string, alpha double, mse double, diverged boolean")
 
 
