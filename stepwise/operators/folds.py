@@ -344,3 +344,59 @@ def explode_state(df: DataFrame, group_cols, value_cols, dim_name: str = "dim")
     for c in value_cols[1:]:
         out = out.withColumn(c, F.col(f"_arr_{c}")[F.col(dim_name)]).drop(f"_arr_{c}")
     return out.withColumn(dim_name, F.col(dim_name).cast("int"))
+
+
+def _prefix_states_fn(group_cols, kernel, with_init):
+    def run(pdf):
+        import pandas as pd
+        pdf = pdf.sort_values("chunk")
+        d = int(pdf["d"].iloc[0])
+        w0 = None
+        if with_init:
+            iw = pdf["init_weights"].iloc[0]
+            if iw is not None and not (isinstance(iw, float) and math.isnan(iw)):
+                w0 = np.asarray(iw, dtype=float)
+        s = kernel.initial_state(d, w0)
+        starts = []
+        for st in pdf["state"]:
+            starts.append(kernel.split_state(s, d)["weight"].tolist())
+            arr = np.asarray(st, dtype=float)
+            D = int(round(math.sqrt(arr.size)))
+            s = arr.reshape(D, D) @ s
+        out = {c: [pdf[c].iloc[0]] * len(pdf) for c in group_cols}
+        out["chunk"] = pdf["chunk"].tolist()
+        out["start_weights"] = starts
+        return pd.DataFrame(out)
+    return run
+
+
+def chunk_start_states(examples: DataFrame, group_cols, order_cols, kernel, *, lead,
+                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                       init: DataFrame | None = None):
+    """Cut big groups into chunks of their visit order and compute, for each
+    chunk, the SGD weights in force when its first row is reached (the
+    composed maps of all earlier chunks applied to the group's start).
+
+    Returns (examples with ``chunk`` and ``start_weights``, max chunks).  A
+    per-row scan that needs the running weights (e.g. scoring each row before
+    learning from it) can then run on every chunk in parallel from its start.
+    ``init`` holds ``group_cols + [init_weights]``; other groups start at 0."""
+    spark = examples.sparkSession
+    ship_package(spark)
+    group_cols = _col_names(group_cols)
+    lead_col = F.col(lead) if isinstance(lead, str) else lead
+    chunked, max_chunks = _chunk_column(examples, group_cols, lead_col, rows_per_chunk)
+    if max_chunks <= 1:
+        if init is None:
+            return chunked.withColumn("start_weights", F.lit(None).cast("array<double>")), 1
+        starts = init.select(*group_cols, F.col("init_weights").alias("start_weights"))
+        return chunked.join(starts, group_cols, "left"), 1
+    maps = ordered_fold(chunked, group_cols + ["chunk"], order_cols, kernel)
+    if init is not None:
+        maps = maps.join(init.select(*group_cols, "init_weights"), group_cols, "left")
+    fields = [maps.schema[c] for c in group_cols] + [
+        T.StructField("chunk", T.LongType()),
+        T.StructField("start_weights", T.ArrayType(T.DoubleType()))]
+    starts = maps.groupBy(*group_cols).applyInPandas(
+        _prefix_states_fn(group_cols, kernel, init is not None), T.StructType(fields))
+    return chunked.join(starts, group_cols + ["chunk"], "left"), max_chunks

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.hashing import utc_date
-from stepwise.operators.folds import affine_fold, apply_maps, explode_state, ordered_fold
+from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps,
+                                      chunk_start_states, explode_state, ordered_fold)
 from stepwise.operators.kernels import PrequentialSGDKernel, SGDKernel
 from stepwise.operators.lateness import late_rows
 from stepwise.operators.moments import moments
@@ -209,35 +210,51 @@ def stream_series_online_sgd(spark: SparkSession, base_dir: str, root: str | Non
                                             F.col("n_applied").cast("bigint").alias("n_applied"))
 
 
+def prequential_errors(fresh: DataFrame, prev: DataFrame | None, alpha: float = ONLINE_ALPHA,
+                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+    """Score each new clean sample with its series' online SGD model before
+    learning from it.
+
+    Returns (per (series, day) ``n`` and ``sum_e``, per-series final weights).
+    A series with more than ``rows_per_chunk`` new samples is cut into chunks
+    of arrival time; each chunk starts from the weights given by the composed
+    maps of the earlier chunks, so all chunks are scored in parallel and the
+    result equals the serial scan."""
+    init = None if prev is None else prev.select(
+        "series_id", F.col("weight").alias("init_weights"))
+    staged, _ = chunk_start_states(fresh, ["series_id"], ARRIVAL, SGDKernel(alpha),
+                                   lead=F.unix_micros("first_ingest_ts"),
+                                   rows_per_chunk=rows_per_chunk, init=init)
+    out = ordered_fold(staged, ["series_id", "chunk"], ["day"] + ARRIVAL,
+                       PrequentialSGDKernel(alpha), seg_cols=["day"],
+                       init_col="start_weights").persist()
+    d = F.col("d")
+    days = (out.select("series_id", "day", F.col("state")[d + F.lit(1)].alias("n"),
+                       F.col("state")[d].alias("sum_e"))
+            .groupBy("series_id", "day").agg(F.sum("n").alias("n"), F.sum("sum_e").alias("sum_e")))
+    last = (out.groupBy("series_id")
+            .agg(F.max(F.struct("chunk", "day", "state", "d")).alias("s"))
+            .select("series_id", F.slice("s.state", 1, F.col("s.d")).alias("weight")))
+    return days, last, out
+
+
 def stream_prequential_error(spark: SparkSession, base_dir: str, root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Score the online per-series SGD model on each clean sample before it
     learns from it; mean squared error per series and arrival day."""
     root = root or scratch_path(spark, "stream_prequential_error")
     series = S.read_series(spark, base_dir)
     state = BatchState(spark, root)
-    kernel = PrequentialSGDKernel(ONLINE_ALPHA)
 
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        fresh = is_new(batch).withColumn("day", utc_date(F.col("first_ingest_ts")))
+        fresh = is_new(batch).withColumn("day", utc_date(F.col("first_ingest_ts"))).persist()
         prev = state.latest("models")
-        if prev is not None:
-            fresh = fresh.join(prev.select("series_id", F.col("weight").alias("_init")),
-                               "series_id", "left")
-        else:
-            fresh = fresh.withColumn("_init", F.lit(None).cast("array<double>"))
-        fresh = fresh.persist()
         try:
-            out = ordered_fold(fresh, ["series_id"], ["day"] + ARRIVAL, kernel,
-                               seg_cols=["day"], init_col="_init").persist()
-            d = F.col("d")
-            days = out.select("series_id", "day", F.col("state")[d + F.lit(1)].alias("n"),
-                              F.col("state")[d].alias("sum_e"))
+            days, last, out = prequential_errors(fresh, prev, ONLINE_ALPHA, rows_per_chunk)
             state.write("days", batch_id, days)
-            last = (out.groupBy("series_id").agg(F.max(F.struct("day", "state", "d")).alias("s"))
-                    .select("series_id", F.slice("s.state", 1, F.col("s.d")).alias("weight")))
             if prev is not None:
                 last = last.unionByName(prev.join(last.select("series_id"), "series_id",
                                                   "left_anti"))

@@ -118,3 +118,24 @@ def test_resample_total_on_built_table(spark):
 
 
 
+
+
+def test_prequential_chunked_equals_serial(spark):
+    from pyspark.sql import functions as F
+    from stepwise.functions.hashing import utc_date
+    from stepwise.sources.samples import read_clean_samples
+    fresh = read_clean_samples(spark, data_dir(SCALE), keep_dims=True) \
+        .withColumn("day", utc_date(F.col("first_ingest_ts")))
+    days, last, _ = SS.prequential_errors(fresh, None, 0.01, rows_per_chunk=50)
+    got = {(r["series_id"], r["day"]): r for r in days.collect()}
+    weights = {r["series_id"]: r["weight"] for r in last.collect()}
+    for ser, rows in _arrival_order().items():
+        seq = [(f, y) for _, _, f, y in rows]
+        w, errs = serial.prequential(seq, np.zeros(len(seq[0][0])), 0.01)
+        assert np.allclose(weights[ser], w, rtol=1e-8, atol=1e-10)
+        per_day = {}
+        for (first, _, _, _), e in zip(rows, errs):
+            per_day.setdefault(first.date(), []).append(e)
+        for day, es in per_day.items():
+            assert got[(ser, day)]["n"] == len(es)
+            assert math.isclose(got[(ser, day)]["sum_e"], sum(es), rel_tol=1e-8, abs_tol=1e-10)
