@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from stepwise.functions.hashing import utc_date
 from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps,
                                       explode_state, ordered_fold)
-from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKernel
+from stepwise.operators.kernels import AdagradKernel, MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
 from stepwise.plans.common import write_table
 from stepwise.session import output_dir, scratch_path, ship_package
@@ -158,6 +158,21 @@ def series_normalized_models(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("series_id", "dim", "weight", F.col("n_rows").alias("n_samples"))
 
 
+ADAGRAD_ALPHA = 0.1
+
+
+def series_adagrad_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One per-coordinate AdaGrad model per series (step 0.1, one pass in time
+    order): the adaptive method the normalised step is often mistaken for,
+    trained on the same clean samples for comparison."""
+    ex = clean(spark, base_dir)
+    out = ordered_fold(ex, ["series_id"], ORDER, AdagradKernel(ADAGRAD_ALPHA))
+    st = out.select("series_id", "n_rows", F.slice("state", 1, F.col("d")).alias("weight"),
+                    F.slice("state", F.col("d") + 1, F.col("d")).alias("accumulator"))
+    return explode_state(st, ["series_id"], ["weight", "accumulator"]).select(
+        "series_id", "dim", "weight", "accumulator", F.col("n_rows").alias("n_samples"))
+
+
 def _max_dim(ex: DataFrame) -> int:
     got = ex.agg(F.max("n_features")).first()[0]
     return int(got or 0)

@@ -274,3 +274,16 @@ def test_packed_blocks_trainers_and_stream(spark):
             assert math.isclose(st[(ser, i)]["weight"], w[i], rel_tol=1e-9, abs_tol=1e-11)
             assert math.isclose(mb[(ser, i)]["weight"], wb[i], rel_tol=1e-9, abs_tol=1e-11)
             assert mb[(ser, i)]["n_updates"] == len(blocks)
+
+
+def test_series_adagrad(spark):
+    base = data_dir(SCALE)
+    by = _clean_series(duck(base))
+    got = {(r["series_id"], r["dim"]): r for r in S.series_adagrad_models(spark, base).collect()}
+    for ser, rs in by.items():
+        rows = [(f, y) for _, _, f, y, _ in sorted(rs)]
+        d = len(rows[0][0])
+        w = serial.adagrad(rows, np.zeros(d), 0.1)
+        for i in range(d):
+            assert math.isclose(got[(ser, i)]["weight"], w[i], rel_tol=1e-9, abs_tol=1e-12)
+            assert got[(ser, i)]["n_samples"] == len(rows)
