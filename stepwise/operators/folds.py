@@ -35,7 +35,9 @@ def _col_names(cols) -> list[str]:
     return [c for c in cols]
 
 
-def _features_matrix(col: pa.Array, a: int, b: int, offsets: np.ndarray, flat: np.ndarray):
+def _features_matrix(a: int, b: int, offsets: np.ndarray, flat: np.ndarray):
+    """Rows ``a..b-1`` of a batch's list column as an (m, d) matrix; all rows
+    of one run have the same length."""
     d = int(offsets[a + 1] - offsets[a]) if b > a else 0
     X = flat[offsets[a]:offsets[b]]
     return X.reshape(b - a, d), d
@@ -96,7 +98,7 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine, init_col=N
             for i in range(len(starts) - 1):
                 a, b = starts[i], starts[i + 1]
                 key = tuple(k[a].item() if hasattr(k[a], "item") else k[a] for k in keys)
-                X, d = _features_matrix(feats, a, b, offsets, flat)
+                X, d = _features_matrix(a, b, offsets, flat)
                 if key != cur_key:
                     if cur_key is not None:
                         emit(cur_key, state, run_n, run_d)

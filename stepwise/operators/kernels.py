@@ -269,10 +269,6 @@ class AdagradKernel:
         return {"weight": s[:d], "accumulator": s[d:2 * d]}
 
 
-def apply_map(M: np.ndarray, s: np.ndarray) -> np.ndarray:
-    return M @ s
-
-
 class BlockMapKernel(AffineKernel):
     """Composes precomputed per-row affine maps: each input row's ``features``
     is a flat ``D x D`` map (e.g. one whole mini-batch update), applied in

@@ -132,17 +132,6 @@ def _gram_moments(examples, group_cols, d, weight_col):
         F.slice(vals, 2 + dd, d).alias("xty"), vals[1 + dd + d].alias("yy"))
 
 
-def moments_to_numpy(row, d: int):
-    """(n, Sxx, Sxy, yy) from one collected moments row."""
-    xtx = np.asarray(row["xtx"], dtype=float).reshape(d, d)
-    return float(row["n"]), xtx, np.asarray(row["xty"], dtype=float), float(row["yy"])
-
-
-def gradient_sum_from_moments(w, xtx, xty):
-    """sum over rows of 2 (w.x - y) x."""
-    return 2.0 * (xtx @ w - xty)
-
-
 def block_gradient_sums(examples: DataFrame, weights, group_cols=("block_id",)) -> DataFrame:
     """Sum of row gradients per group at fixed weights, one row per
     (group, dim): a JVM-only aggregate over ``g = 2 (w.x - y) x``."""

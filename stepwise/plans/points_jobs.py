@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.operators.blocks import assign_blocks, preview as top_rows
+from stepwise.operators.blocks import preview as top_rows
 from stepwise.operators.folds import ordered_fold
 from stepwise.functions.hashing import poisson_multiplicity, seeded_hash
 from stepwise.operators.blocks import resample_uniform

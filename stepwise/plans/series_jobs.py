@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -443,3 +443,56 @@ SELECT series_id, method_norm AS method, snapshot_id, version, weights,
        trained_through
 FROM ranked WHERE rk = 1
 """
+
+
+def _weights_by_series(exploded: DataFrame, method: str) -> DataFrame:
+    """``(series_id, dim, weight)`` rows back to one weight array per series
+    (at most ``n_features`` values each)."""
+    return (exploded.groupBy("series_id")
+            .agg(F.array_sort(F.collect_list(F.struct("dim", "weight"))).alias("_w"))
+            .select("series_id", F.lit(method).alias("method"),
+                    F.transform("_w", lambda c: c["weight"]).alias("weight")))
+
+
+def series_holdout_by_method(spark: SparkSession, base_dir: str,
+                             rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Out-of-sample comparison of the per-series trainers: each method is
+    fitted on a series' clean samples before 2026-03-01 and scored on the
+    later ones.  One row per (series with both kinds of rows, method in batch,
+    sgd, momentum, normalized): training and hold-out counts, hold-out MSE
+    (null for a non-finite model) and the method's rank within the series
+    (1 = lowest MSE, ties by name)."""
+    ship_package(spark)
+    ex = clean(spark, base_dir).persist()
+    split = F.timestamp_seconds(F.lit(FORECAST_SPLIT_EPOCH_SECONDS))
+    train = ex.where(F.col("ts") < split)
+    hold = ex.where(F.col("ts") >= split)
+    sgd = _affine_models(train, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk) \
+        .select("series_id", F.lit("sgd").alias("method"), "weight")
+    mom = _affine_models(train, MomentumKernel(SERIES_ALPHA["momentum"], BETA), rows_per_chunk) \
+        .select("series_id", F.lit("momentum").alias("method"), "weight")
+    nor = _normalized_states(train).select("series_id", F.lit("normalized").alias("method"),
+                                           "weight")
+    bgd = _weights_by_series(_series_moments(train).mapInPandas(
+        _per_series_fn(_batch_solver()), PER_SERIES_SCHEMA), "batch")
+    models = bgd.unionByName(sgd).unionByName(mom).unionByName(nor)
+    counts = ex.groupBy("series_id").agg(
+        F.sum(F.when(F.col("ts") < split, 1).otherwise(0)).cast("bigint").alias("n_train"),
+        F.sum(F.when(F.col("ts") >= split, 1).otherwise(0)).cast("bigint").alias("n_holdout"))
+    finite = F.forall("weight", lambda v: F.abs(v) < F.lit(float("inf")))
+    err = _dot(F.col("weight"), F.col("features")) - F.col("label")
+    scored = (hold.select("series_id", "features", "label").join(models, "series_id")
+              .groupBy("series_id", "method")
+              .agg(F.avg(err * err).alias("mse"), F.first(finite).alias("ok"))
+              .select("series_id", "method", F.when(F.col("ok"), F.col("mse")).alias("mse")))
+    rank = F.row_number().over(Window.partitionBy("series_id")
+                               .orderBy(F.col("mse").asc_nulls_last(), "method"))
+    out = (scored.join(counts, "series_id")
+           .select("series_id", "method", "n_train", "n_holdout", "mse",
+                   rank.cast("int").alias("rank")))
+    path = scratch_path(spark, "series_holdout_by_method")
+    try:
+        out.write.parquet(path)
+    finally:
+        ex.unpersist()
+    return spark.read.parquet(path)

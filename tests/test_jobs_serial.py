@@ -287,3 +287,30 @@ def test_series_adagrad(spark):
         for i in range(d):
             assert math.isclose(got[(ser, i)]["weight"], w[i], rel_tol=1e-9, abs_tol=1e-12)
             assert got[(ser, i)]["n_samples"] == len(rows)
+
+
+def test_series_holdout_by_method(spark):
+    import datetime as dt
+    base = data_dir(SCALE)
+    by = _clean_series(duck(base))
+    split = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    got = {(r["series_id"], r["method"]): r for r in
+           S.series_holdout_by_method(spark, base).collect()}
+    checked = 0
+    for ser, rs in by.items():
+        rs = sorted(rs)
+        train = [(f, y) for ts, _, f, y, _ in rs if ts < split]
+        hold = [(f, y) for ts, _, f, y, _ in rs if ts >= split]
+        if not train or not hold:
+            assert (ser, "sgd") not in got
+            continue
+        d = len(train[0][0])
+        w = serial.sgd(train, np.zeros(d), 0.01)
+        mse = np.mean([(np.dot(w, f) - y) ** 2 for f, y in hold])
+        r = got[(ser, "sgd")]
+        assert r["n_train"] == len(train) and r["n_holdout"] == len(hold)
+        assert math.isclose(r["mse"], mse, rel_tol=1e-8, abs_tol=1e-12)
+        ranks = sorted(got[(ser, m)]["rank"] for m in ("batch", "sgd", "momentum", "normalized"))
+        assert ranks == [1, 2, 3, 4]
+        checked += 1
+    assert checked > 0
