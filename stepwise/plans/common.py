@@ -1,22 +1,43 @@
-"""Small helpers shared by the jobs: optional table writes and model frames."""
+"""Small helpers shared by the jobs: writing model, trace and quarantine
+tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.session import output_dir
+from stepwise.session import output_dir, scratch_path
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, mode: str = "overwrite",
-                partition_by=None) -> str | None:
-    """Write ``df`` as Parquet under the session's output folder
-    (``stepwise.output.dir``) when one is set; returns the path written."""
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where the side table ``name`` of a job goes: ``<stepwise.output.dir>/name``
+    when the session names an output folder (tables persist across runs, so
+    appends and merges see earlier runs), else a fresh folder under the shared
+    checkpoint folder for this run only."""
     base = output_dir(spark)
-    if not base:
-        return None
-    path = f"{base.rstrip('/')}/{name}"
+    if base:
+        return f"{base.rstrip('/')}/{name}"
+    return scratch_path(spark, f"out-{name}")
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str, mode: str = "overwrite",
+                partition_by=None) -> str:
+    """Write ``df`` as Parquet to the table location of ``name``; returns the
+    path written."""
+    path = table_location(spark, name)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_previous(spark: SparkSession, name: str) -> DataFrame | None:
+    """The side table ``name`` written by earlier runs, when the session names
+    a persistent output folder and the table exists."""
+    base = output_dir(spark)
+    if not base:
+        return None
+    try:
+        return spark.read.parquet(f"{base.rstrip('/')}/{name}")
+    except Exception:
+        return None

@@ -18,7 +18,6 @@ from stepwise.operators.trainers import (fit_batch, fit_minibatch, fit_minibatch
                                          fit_normalized_averaged, fit_sgd as train_sgd,
                                          mse_of_models, trace_frame, weights_frame)
 from stepwise.plans.common import write_table
-from stepwise.session import scratch_path
 from stepwise.sources.examples import EMBEDDING_DIM, read_embeddings_examples
 from stepwise.sources.tables import read_table
 
@@ -148,9 +147,6 @@ def warm_start(spark: SparkSession, base_dir: str) -> DataFrame:
     ex = blocked(spark, base_dir)
     first = train_sgd(ex, D, 0.01, 1, N_BLOCKS)
     path = write_table(spark, weights_frame(spark, first.weights), "warm_start_epoch1")
-    if path is None:
-        path = scratch_path(spark, "warm_start_epoch1")
-        weights_frame(spark, first.weights).write.parquet(path)
     model = spark.read.parquet(path)
     second = train_sgd(ex, D, 0.01, 2, N_BLOCKS, init=model_weights(model, D), first_epoch=2)
     return weights_frame(spark, second.weights)

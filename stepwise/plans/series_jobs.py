@@ -21,8 +21,8 @@ from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply
                                       explode_state, ordered_fold)
 from stepwise.operators.kernels import AdagradKernel, MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
-from stepwise.plans.common import write_table
-from stepwise.session import output_dir, scratch_path, ship_package
+from stepwise.plans.common import read_previous, table_location, write_table
+from stepwise.session import scratch_path, ship_package
 from stepwise.sources import models as M
 from stepwise.sources import samples as S
 
@@ -72,14 +72,12 @@ def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) ->
 
 def samples_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean samples, one per sample_id, with the earliest arrival time.
-    Writes the quarantine and merges into the clean table when an output
-    folder is set."""
+    Writes the quarantine and merges the clean rows into the clean table
+    (partitioned by event date, keyed on sample_id)."""
     raw, series = S.read_samples(spark, base_dir), S.read_series(spark, base_dir)
     cleaned = S.clean_samples(raw, series)
-    base = output_dir(spark)
-    if base:
-        write_table(spark, S.samples_quarantine(raw, series), "samples_quarantine")
-        merge_clean_samples(spark, cleaned, f"{base.rstrip('/')}/clean_samples")
+    write_table(spark, S.samples_quarantine(raw, series), "samples_quarantine")
+    merge_clean_samples(spark, cleaned, table_location(spark, "clean_samples"))
     return cleaned
 
 
@@ -90,24 +88,44 @@ def samples_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- per-series trainers ------------------------------------------------------
 
-def _append_snapshots(spark, base_dir, state: DataFrame, method: str, job: str,
-                      base_versions: DataFrame | None = None):
+SNAPSHOT_COLUMNS = ("snapshot_id", "series_id", "method", "version", "weights", "velocity",
+                    "trained_through", "saved_ts")
+
+
+def _append_snapshots(spark, base_dir, state: DataFrame, method: str, job: str):
     """Append one snapshot per series (next version, trained through the last
-    applied sample) to the job's snapshot table when an output folder is set."""
-    if not output_dir(spark):
-        return
-    if base_versions is None:
-        base_versions = (M.read_models(spark, base_dir)
-                         .where(M.normalized_method() == method)
+    applied sample) to the job's snapshot table, in the layout of the models
+    table.  ``state`` may carry the ``base_version`` it continued from;
+    otherwise the next version follows the highest saved one.  Nothing is
+    written when there is nothing to save."""
+    if "base_version" not in state.columns:
+        models = _models_with_previous(spark, base_dir, job)
+        base_versions = (models.where(M.normalized_method() == method)
                          .groupBy("series_id").agg(F.max("version").alias("base_version")))
-    snap = (state.join(base_versions, "series_id", "left")
-            .select("series_id", F.lit(method).alias("method"),
-                    (F.coalesce("base_version", F.lit(0)) + 1).cast("int").alias("version"),
+        state = state.join(base_versions, "series_id", "left")
+    version = (F.coalesce("base_version", F.lit(0)) + 1).cast("int")
+    snap = (state
+            .select("series_id", F.lit(method).alias("method"), version.alias("version"),
                     F.col("weight").alias("weights"),
                     (F.col("velocity") if "velocity" in state.columns
                      else F.lit(None).cast("array<double>")).alias("velocity"),
                     "trained_through", F.current_timestamp().alias("saved_ts")))
-    write_table(spark, snap, f"{job}_snapshots", mode="append")
+    snap = snap.withColumn("snapshot_id", F.xxhash64("series_id", "method", "version",
+                                                     "trained_through"))
+    snap = snap.select(*SNAPSHOT_COLUMNS).persist()
+    try:
+        if not snap.isEmpty():
+            write_table(spark, snap, f"{job}_snapshots", mode="append")
+    finally:
+        snap.unpersist()
+
+
+def _models_with_previous(spark, base_dir, job) -> DataFrame:
+    """The saved snapshots plus those this job appended in earlier runs (when
+    the session keeps a persistent output folder)."""
+    models = M.read_models(spark, base_dir).select(*SNAPSHOT_COLUMNS)
+    prev = read_previous(spark, f"{job}_snapshots")
+    return models if prev is None else models.unionByName(prev.select(*SNAPSHOT_COLUMNS))
 
 
 def _last_ts(ex: DataFrame) -> DataFrame:
@@ -308,9 +326,11 @@ def series_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "mse")
 
 
-def _warm_start(spark, base_dir, method, kernel, rows_per_chunk):
+def _warm_start(spark, base_dir, method, kernel, rows_per_chunk, job):
     ex = clean(spark, base_dir)
-    latest = latest_model_snapshots(spark, base_dir).where(F.col("method") == method)
+    models = _models_with_previous(spark, base_dir, job)
+    latest = M.latest_model_snapshots(models, S.read_series(spark, base_dir)) \
+        .where(F.col("method") == method)
     base = latest.select("series_id", "snapshot_id", "version", "weights", "velocity",
                          "trained_through")
     joined = ex.join(base.select("series_id", F.col("trained_through").alias("_cut")),
@@ -330,9 +350,9 @@ def series_warm_start_sgd(spark: SparkSession, base_dir: str,
                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Each series' SGD model continued from its latest usable snapshot on
     the clean samples after that snapshot (from zero when there is none)."""
-    st = _warm_start(spark, base_dir, "sgd", SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk)
-    _append_snapshots(spark, base_dir, st, "sgd", "series_warm_start_sgd",
-                      base_versions=st.select("series_id", "base_version"))
+    st = _warm_start(spark, base_dir, "sgd", SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk,
+                     "series_warm_start_sgd")
+    _append_snapshots(spark, base_dir, st, "sgd", "series_warm_start_sgd")
     return explode_state(st.select("series_id", "n_rows", "base_snapshot_id", "weight"),
                          ["series_id"], ["weight"]).select(
         "series_id", "dim", "weight", F.col("n_rows").alias("n_new"), "base_snapshot_id")
@@ -343,9 +363,8 @@ def series_warm_start_momentum(spark: SparkSession, base_dir: str,
     """Each series' momentum model continued from its latest usable snapshot,
     weights and velocity, on the clean samples after it."""
     st = _warm_start(spark, base_dir, "momentum", MomentumKernel(SERIES_ALPHA["momentum"], BETA),
-                     rows_per_chunk)
-    _append_snapshots(spark, base_dir, st, "momentum", "series_warm_start_momentum",
-                      base_versions=st.select("series_id", "base_version"))
+                     rows_per_chunk, "series_warm_start_momentum")
+    _append_snapshots(spark, base_dir, st, "momentum", "series_warm_start_momentum")
     return explode_state(st.select("series_id", "n_rows", "weight", "velocity"), ["series_id"],
                          ["weight", "velocity"]).select(
         "series_id", "dim", "weight", "velocity", F.col("n_rows").alias("n_new"))
