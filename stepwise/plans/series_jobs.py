@@ -55,7 +55,9 @@ def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) ->
     except Exception:
         existing = None
     if existing is None:
-        new_rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        # rebalance lets adaptive execution size the files of each date
+        (new_rows.hint("rebalance", "event_date").write.mode("overwrite")
+         .partitionBy("event_date").parquet(path))
         return
     dates = new_rows.select("event_date").distinct()
     touched = existing.join(dates, "event_date", "left_semi").select(*new_rows.columns)
@@ -65,20 +67,33 @@ def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) ->
                    F.min("first_ingest_ts").alias("first_ingest_ts"),
                    F.first("event_date").alias("event_date")))
     stage = scratch_path(spark, "clean-samples-stage")
-    merged.write.mode("overwrite").partitionBy("event_date").parquet(stage)
+    merged.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date") \
+        .parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 
 def samples_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean samples, one per sample_id, with the earliest arrival time.
-    Writes the quarantine and merges the clean rows into the clean table
-    (partitioned by event date, keyed on sample_id)."""
+    """Ingest the feed: quarantine invalid rows with their reason and merge the
+    clean rows (one per sample_id, earliest arrival) into the clean table,
+    partitioned by event date.  Validation runs once for both outputs; the
+    result is the clean table as written."""
     raw, series = S.read_samples(spark, base_dir), S.read_series(spark, base_dir)
-    cleaned = S.clean_samples(raw, series)
-    write_table(spark, S.samples_quarantine(raw, series), "samples_quarantine")
-    merge_clean_samples(spark, cleaned, table_location(spark, "clean_samples"))
-    return cleaned
+    tagged = S.with_reason(raw, series).persist()
+    try:
+        bad = (tagged.where(F.col("reason").isNotNull()).groupBy("sample_id")
+               .agg(F.first("series_id").alias("series_id"), F.first("reason").alias("reason"),
+                    F.count(F.lit(1)).alias("n_copies")))
+        write_table(spark, bad, "samples_quarantine")
+        good = (tagged.where(F.col("reason").isNull()).groupBy("sample_id")
+                .agg(F.min("ingest_ts").alias("first_ingest_ts"),
+                     F.first("series_id").alias("series_id"), F.first("ts").alias("ts"),
+                     F.first("features").alias("features"), F.first("label").alias("label")))
+        path = table_location(spark, "clean_samples")
+        merge_clean_samples(spark, good, path)
+    finally:
+        tagged.unpersist()
+    return spark.read.parquet(path).select(*S.CLEAN_COLUMNS)
 
 
 def samples_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
