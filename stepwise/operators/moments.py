@@ -160,3 +160,24 @@ def mean_gradient(examples: DataFrame, weights) -> DataFrame:
     out = agg.select("n", F.posexplode(F.array(*[F.col(f"g{i}") for i in range(d)]))
                      .alias("dim", "value"))
     return out.select(F.col("dim").cast("int"), "value", "n")
+
+
+def block_steps(examples: DataFrame, weights, alpha: float, group_cols=("block_id",),
+                weight_col=None) -> DataFrame:
+    """One gradient step per group from the same start: ``w0 - alpha *
+    (mean row gradient of the group at w0)``, the mean weighted by
+    ``weight_col`` (e.g. resampling multiplicities) when given.  One row per
+    (group, dim); a JVM-only grouped aggregate."""
+    from stepwise.functions.vectors import residual
+    w = [float(v) for v in weights]
+    d = len(w)
+    r = residual(F.col("features"), F.col("label"), w)
+    m = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
+    with_r = examples.select(*group_cols, "features", r.alias("_r"), m.alias("_m"))
+    aggs = [F.sum(F.col("_m") * F.lit(2.0) * F.col("_r") * F.col("features")[i]).alias(f"g{i}")
+            for i in range(d)]
+    agg = with_r.groupBy(*group_cols).agg(F.sum("_m").alias("_n"), *aggs).where(F.col("_n") > 0)
+    steps = F.array(*[F.lit(w[i]) - F.lit(float(alpha)) * (F.col(f"g{i}") / F.col("_n"))
+                      for i in range(d)])
+    out = agg.select(*group_cols, F.posexplode(steps).alias("dim", "weight"))
+    return out.select(*group_cols, F.col("dim").cast("int"), "weight")

@@ -10,10 +10,9 @@ blocks), so all lines of an order share a block.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stepwise.operators.blocks import assign_blocks, block_counts as count_blocks
-from stepwise.operators.moments import block_gradient_sums, mean_gradient as mean_grad
+from stepwise.operators.moments import block_gradient_sums, block_steps, mean_gradient as mean_grad
 from stepwise.operators.trainers import fit_batch, fit_minibatch, trace_frame, weights_frame
 from stepwise.plans.common import write_table
 from stepwise.sources.examples import read_lineitem_examples
@@ -53,15 +52,8 @@ def mean_gradient(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def minibatch_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """One step from w0 = 0 per block on that block's mean gradient."""
-    ex = blocked_lineitem(spark, base_dir)
-    from stepwise.functions.vectors import residual
-    r = residual(F.col("features"), F.col("label"), ZERO)
-    with_r = ex.select("block_id", "features", r.alias("_r"))
-    aggs = [F.avg(F.lit(2.0) * F.col("_r") * F.col("features")[i]).alias(f"g{i}") for i in range(D)]
-    agg = with_r.groupBy("block_id").agg(*aggs)
-    steps = F.array(*[F.lit(ZERO[i]) - F.lit(ALPHA) * F.col(f"g{i}") for i in range(D)])
-    out = agg.select("block_id", F.posexplode(steps).alias("dim", "weight"))
-    return out.select("block_id", F.col("dim").cast("int"), "weight")
+    return block_steps(blocked_lineitem(spark, base_dir), ZERO, ALPHA).select(
+        "block_id", "dim", "weight")
 
 
 SAMPLE_TARGET_ROWS = 2_000_000
