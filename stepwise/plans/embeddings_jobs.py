@@ -231,3 +231,25 @@ SELECT vec_id,
                                                           lambda a, b: a + b) + 1e-8)) AS step
 FROM g
 """
+
+PACKED_BLOCKS_SQL = _VALID_EMBEDDINGS + """
+, b AS (SELECT ('0x' || substr(md5('42:' || vec_id), 1, 8))::BIGINT AS ord, vec_id, x, y FROM v)
+SELECT (ord % 10)::INTEGER AS block_id,
+       list({'ord': ord, 'row_id': vec_id, 'features': x, 'label': y} ORDER BY ord, vec_id) AS rows
+FROM b GROUP BY ord % 10
+"""
+
+# Poisson(30) CDF built term by term (pmf_k = pmf_{k-1} * 30 / k), then the
+# multiplicity of a row is the number of CDF entries at or below its draw u
+POISSON_MULTIPLICITIES_SQL = _VALID_EMBEDDINGS + """
+, cdf AS (
+  WITH RECURSIVE c(k, pmf, cum) AS (
+    SELECT 0, exp(-30.0), exp(-30.0)
+    UNION ALL
+    SELECT k + 1, pmf * 30.0 / (k + 1), cum + pmf * 30.0 / (k + 1) FROM c WHERE k < 200)
+  SELECT cum FROM c),
+u AS (SELECT vec_id,
+             (('0x' || substr(md5('42:1:' || vec_id), 1, 8))::BIGINT + 0.5) / 4294967296.0 AS u
+      FROM v)
+SELECT vec_id, (SELECT count(*) FROM cdf WHERE cum <= u.u)::INTEGER AS multiplicity FROM u
+"""

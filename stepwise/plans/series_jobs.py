@@ -530,3 +530,45 @@ def series_holdout_by_method(spark: SparkSession, base_dir: str,
     finally:
         ex.unpersist()
     return spark.read.parquet(path)
+
+SCORES_UNDER_CURRENT_MODELS_SQL = _TAGGED_SAMPLES.rstrip() + """
+, m AS (
+  SELECT mm.*, lower(trim(mm.method)) AS method_norm, r.n_features AS nf,
+    CASE WHEN lower(trim(mm.method)) NOT IN ('sgd', 'momentum', 'normalized') THEN 'x'
+         WHEN r.n_features IS NULL THEN 'x'
+         WHEN mm.weights IS NULL OR len(mm.weights) <> r.n_features
+              OR NOT list_bool_and(list_transform(mm.weights, lambda e: e IS NOT NULL AND isfinite(e)))
+           THEN 'x'
+         WHEN mm.velocity IS NOT NULL AND (len(mm.velocity) <> r.n_features
+              OR NOT list_bool_and(list_transform(mm.velocity, lambda e: e IS NOT NULL AND isfinite(e))))
+           THEN 'x'
+    END AS bad
+  FROM models mm LEFT JOIN series r ON r.series_id = mm.series_id),
+latest AS (
+  SELECT series_id, method_norm AS method, snapshot_id, weights, trained_through FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, method_norm
+                                 ORDER BY version DESC, saved_ts DESC, snapshot_id DESC) AS rk
+    FROM m WHERE bad IS NULL) WHERE rk = 1),
+c AS (
+  SELECT sample_id, any_value(series_id) AS series_id, any_value(ts) AS ts,
+         any_value(features) AS features, any_value(label) AS label
+  FROM t WHERE reason IS NULL GROUP BY sample_id),
+p AS (
+  SELECT c.sample_id, l.method, l.snapshot_id, c.ts, l.trained_through, c.series_id, c.label,
+         0.0 + list_reduce(list_transform(range(len(c.features)),
+                                          lambda i: l.weights[i + 1] * c.features[i + 1]),
+                           lambda a, b: a + b) AS prediction
+  FROM c JOIN latest l ON l.series_id = c.series_id)
+"""
+
+SAMPLE_SCORES_SQL = SCORES_UNDER_CURRENT_MODELS_SQL + """
+SELECT sample_id, method, snapshot_id, prediction, prediction - label AS residual FROM p
+"""
+
+HOLDOUT_SCORES_SQL = SCORES_UNDER_CURRENT_MODELS_SQL + """
+SELECT l.series_id, l.method, count(p.sample_id)::BIGINT AS n_holdout,
+       avg((p.prediction - p.label) * (p.prediction - p.label)) AS mse
+FROM latest l LEFT JOIN p ON p.series_id = l.series_id AND p.method = l.method
+                          AND p.ts > p.trained_through
+GROUP BY l.series_id, l.method
+"""

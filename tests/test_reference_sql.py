@@ -35,6 +35,10 @@ CASES = [
     (PK.packed_blocks_unpack, PK.UNPACKED_INNER_ROWS_SQL),
     (PK.packed_blocks_audit, PK.BLOCK_AUDIT_SQL),
     (N.synth_linear, N.LINEAR_TABLE_SQL),
+    (S.score_samples_latest_models, S.SAMPLE_SCORES_SQL),
+    (S.series_model_scores, S.HOLDOUT_SCORES_SQL),
+    (E.pack_blocks, E.PACKED_BLOCKS_SQL),
+    (E.resample, E.POISSON_MULTIPLICITIES_SQL),
     (lambda spark, d: lateness.late_rows(
         spark.read.parquet(f"{d}/samples.parquet")), lateness.LATE_FEED_ROWS_SQL),
 ]
