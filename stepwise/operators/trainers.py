@@ -205,6 +205,89 @@ def run_affine_epochs(maps: dict, kernel, d: int, epochs, n_blocks: int, init_w=
     return fit
 
 
+class ReplayKernel:
+    """Replays an affine rule (SGD or momentum) row by row from a known start
+    and records whether a weight left the divergence bound.  The state is the
+    optimiser state without its trailing 1, plus a 0/1 flag."""
+
+    kind = "serial"
+    name = "replay"
+
+    def __init__(self, kernel):
+        self.kernel = kernel
+
+    def fold(self, s, X, y):
+        s = np.array(s, dtype=float)
+        if s[-1] > 0:
+            return s
+        k = self.kernel
+        d = X.shape[1]
+        w = s[:d].copy()
+        momentum = isinstance(k, MomentumKernel)
+        v = s[d:2 * d].copy() if momentum else None
+        a2 = 2.0 * k.alpha
+        with np.errstate(all="ignore"):
+            for i in range(X.shape[0]):
+                x = X[i]
+                r = w @ x - y[i]
+                if momentum:
+                    v = k.beta * v + a2 * r * x
+                    w = w - v
+                else:
+                    w = w - a2 * r * x
+                if not bounded(w):
+                    s[-1] = 1.0
+                    break
+        s[:d] = w
+        if momentum:
+            s[d:2 * d] = v
+        return s
+
+
+def first_divergence(examples: DataFrame, kernel, maps: dict, d: int, epochs, n_blocks: int,
+                     start, last: tuple, id_col: str = "row_id"):
+    """The first (epoch, block) whose rows take a weight out of the
+    divergence bound, checked row by row up to ``last`` (the first block whose
+    end state is out of bounds).
+
+    Block start states come from the composed block maps, so all candidate
+    blocks replay in parallel, each from its own start.  The table of starts
+    has one row per candidate block (at most epochs x n_blocks)."""
+    spark = examples.sparkSession
+    s = np.array(start, dtype=float)
+    rows = []
+    with np.errstate(all="ignore"):
+        for e in epochs:
+            for b in range(n_blocks):
+                if (e, b) > last:
+                    break
+                rows.append((int(e), int(b), s[:-1].tolist() + [0.0]))
+                if b in maps:
+                    s = maps[b][1] @ s
+    if not rows:
+        return last
+    starts = spark.createDataFrame(rows, "epoch int, block_id int, _start array<double>")
+    per_epoch = examples.select("block_id", "ord", id_col, "features", "label",
+                                F.explode(F.sequence(F.lit(int(min(epochs))),
+                                                     F.lit(int(last[0])))).alias("epoch"))
+    data = per_epoch.join(F.broadcast(starts), ["epoch", "block_id"])
+    out = ordered_fold(data, ["epoch", "block_id"], ["ord", id_col], ReplayKernel(kernel),
+                       init_col="_start").collect()
+    flagged = sorted((int(r["epoch"]), int(r["block_id"])) for r in out if r["state"][-1] > 0)
+    return flagged[0] if flagged else last
+
+
+def refine_divergence(fit: Fit, examples: DataFrame, kernel, maps: dict, d: int, epochs,
+                      n_blocks: int, init_w=None, init_v=None, id_col: str = "row_id") -> Fit:
+    """For a run whose block ends left the bound, locate the first block in
+    which a single row update did (a second pass over the blocks up to it)."""
+    if fit.diverged and fit.diverged_at is not None and fit.diverged_at[1] is not None:
+        start = kernel.initial_state(d, init_w, init_v)
+        fit.diverged_at = first_divergence(examples, kernel, maps, d, epochs, n_blocks, start,
+                                           fit.diverged_at, id_col)
+    return fit
+
+
 def fit_sgd(examples: DataFrame, d: int, alpha: float, epochs: int = 3, n_blocks: int = 10,
             *, id_col: str = "row_id", init=None, first_epoch: int = 1,
             rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> Fit:
@@ -212,8 +295,10 @@ def fit_sgd(examples: DataFrame, d: int, alpha: float, epochs: int = 3, n_blocks
     continues from the previous block's weights."""
     kernel = SGDKernel(alpha)
     maps = block_maps(examples, kernel, id_col, rows_per_chunk)
-    return run_affine_epochs(maps, kernel, d, range(first_epoch, first_epoch + epochs),
-                             n_blocks, init)
+    epoch_range = range(first_epoch, first_epoch + epochs)
+    fit = run_affine_epochs(maps, kernel, d, epoch_range, n_blocks, init)
+    return refine_divergence(fit, examples, kernel, maps, d, epoch_range, n_blocks, init,
+                             id_col=id_col)
 
 
 def fit_momentum(examples: DataFrame, d: int, alpha: float, beta: float = 0.9,
@@ -224,8 +309,10 @@ def fit_momentum(examples: DataFrame, d: int, alpha: float, beta: float = 0.9,
     carries across blocks and epochs."""
     kernel = MomentumKernel(alpha, beta)
     maps = block_maps(examples, kernel, id_col, rows_per_chunk)
-    return run_affine_epochs(maps, kernel, d, range(first_epoch, first_epoch + epochs),
-                             n_blocks, init, init_velocity)
+    epoch_range = range(first_epoch, first_epoch + epochs)
+    fit = run_affine_epochs(maps, kernel, d, epoch_range, n_blocks, init, init_velocity)
+    return refine_divergence(fit, examples, kernel, maps, d, epoch_range, n_blocks, init,
+                             init_velocity, id_col)
 
 
 def fit_normalized_averaged(examples: DataFrame, d: int, alpha: float, epochs: int = 3,

@@ -20,7 +20,7 @@ from stepwise.operators.folds import ordered_fold
 from stepwise.functions.hashing import poisson_multiplicity, seeded_hash
 from stepwise.operators.blocks import resample_uniform
 from stepwise.operators.kernels import KernelByGroup, MomentumKernel, NormalizedKernel, SGDKernel
-from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps,
+from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps, refine_divergence,
                                          blocks_from_moments, collect_moments, fit_batch,
                                          fit_minibatch, fit_minibatch_resampled, fit_momentum,
                                          fit_normalized_serial, fit_sgd, mse_of_models,
@@ -206,9 +206,14 @@ def fit_runs(valid_points: DataFrame, runs: list[dict]) -> dict:
         for r in affine:
             rid = int(r["run_id"])
             sub = {b: v for (k, b), v in maps.items() if k == rid}
-            fits[r["run_id"]] = run_affine_epochs(sub, kernels[rid], D,
-                                                  range(1, int(r["epochs"]) + 1),
-                                                  int(r["n_blocks"]), method=r["method_norm"])
+            epoch_range = range(1, int(r["epochs"]) + 1)
+            fit = run_affine_epochs(sub, kernels[rid], D, epoch_range, int(r["n_blocks"]),
+                                    method=r["method_norm"])
+            if fit.diverged:
+                blocked = _per_run(ex, [r]).drop("run_id")
+                fit = refine_divergence(fit, blocked, kernels[rid], sub, D, epoch_range,
+                                        int(r["n_blocks"]))
+            fits[r["run_id"]] = fit
     if "normalized" in fam:
         rs = fam["normalized"]
         kernels = {int(r["run_id"]): NormalizedKernel(float(r["alpha"])) for r in rs}
