@@ -133,9 +133,23 @@ def _fold_partition_fn(key_cols, n_group, kernel, init_state, affine, init_col=N
     return run
 
 
+def arrange_for_fold(examples: DataFrame, group_cols, order_cols,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by group and sort each partition by (group, order):
+    the layout :func:`ordered_fold` folds.  Persist the result to fold the
+    same rows several times (one pass per epoch) with a single shuffle."""
+    group_cols = _col_names(group_cols)
+    if group_cols:
+        data = (examples.repartition(num_partitions, *group_cols) if num_partitions
+                else examples.repartition(*group_cols))
+    else:
+        data = examples.repartition(1)
+    return data.sortWithinPartitions(*group_cols, *order_cols)
+
+
 def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_cols=(),
                  init_state=None, init_col: str | None = None,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, arranged: bool = False) -> DataFrame:
     """Fold each group's rows in ``order_cols`` order through ``kernel``.
 
     ``examples`` needs ``features array<double>`` and ``label double``.
@@ -146,6 +160,9 @@ def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_col
     from the group's ``init_col`` value when given and not null, else from
     ``init_state`` (zeros when omitted).
 
+    ``arranged=True`` means the rows already come from
+    :func:`arrange_for_fold` with the same group and order columns.
+
     Returns ``group_cols + seg_cols + [n_rows, d, state]``.
     """
     spark = examples.sparkSession
@@ -157,12 +174,8 @@ def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_col
     cols = list(dict.fromkeys(key_cols + order + ["features", "label"]
                               + ([init_col] if init_col else [])))
     data = examples.select(*cols)
-    if group_cols:
-        data = (data.repartition(num_partitions, *group_cols) if num_partitions
-                else data.repartition(*group_cols))
-    else:
-        data = data.repartition(1)
-    data = data.sortWithinPartitions(*group_cols, *order_cols)
+    if not arranged:
+        data = arrange_for_fold(data, group_cols, order_cols, num_partitions)
     affine = getattr(kernel, "kind", "") == "affine"
     fn = _fold_partition_fn(key_cols, len(group_cols), kernel, init_state, affine, init_col)
     in_schema = {f.name: f.dataType for f in examples.schema.fields}

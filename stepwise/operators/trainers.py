@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from stepwise.functions.vectors import vec_dot
 from stepwise.functions.hashing import poisson_multiplicity
 from stepwise.operators.blocks import resample_uniform
-from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, ordered_fold)
+from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, arrange_for_fold,
+                                      ordered_fold)
 from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
 
@@ -321,15 +322,17 @@ def fit_normalized_averaged(examples: DataFrame, d: int, alpha: float, epochs: i
     """Normalised steps with blocks trained side by side: every block starts
     from the epoch's weights, folds its rows serially, and the next epoch
     starts from the row-weighted mean of the blocks' end weights (model
-    averaging, Zinkevich et al. 2010).  One ordered pass per epoch."""
+    averaging, Zinkevich et al. 2010).  The rows are shuffled and sorted once
+    and kept; each epoch is one pass over them."""
     kernel = NormalizedKernel(alpha)
-    ex = examples.select("block_id", "ord", id_col, "features", "label").persist()
+    ex = arrange_for_fold(examples.select("block_id", "ord", id_col, "features", "label"),
+                          ["block_id"], ["ord", id_col]).persist()
     w = np.zeros(d) if init is None else np.array(init, dtype=float)
     fit = Fit("normalized", w.copy())
     try:
         for e in range(1, epochs + 1):
             out = ordered_fold(ex, ["block_id"], ["ord", id_col], kernel,
-                               init_state=w.tolist()).collect()
+                               init_state=w.tolist(), arranged=True).collect()
             total = sum(int(r["n_rows"]) for r in out)
             if total > 0:
                 acc = np.zeros(d)
