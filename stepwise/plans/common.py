@@ -41,3 +41,12 @@ def read_previous(spark: SparkSession, name: str) -> DataFrame | None:
         return spark.read.parquet(f"{base.rstrip('/')}/{name}")
     except Exception:
         return None
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and read it back, so several consumers (a snapshot append and the job's
+    result) share one computation and the lineage is cut."""
+    path = scratch_path(spark, f"stage-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

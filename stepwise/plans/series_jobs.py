@@ -21,7 +21,7 @@ from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply
                                       explode_state, ordered_fold)
 from stepwise.operators.kernels import AdagradKernel, MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
-from stepwise.plans.common import read_previous, table_location, write_table
+from stepwise.plans.common import materialize, read_previous, table_location, write_table
 from stepwise.session import scratch_path, ship_package
 from stepwise.sources import models as M
 from stepwise.sources import samples as S
@@ -127,12 +127,9 @@ def _append_snapshots(spark, base_dir, state: DataFrame, method: str, job: str):
                     "trained_through", F.current_timestamp().alias("saved_ts")))
     snap = snap.withColumn("snapshot_id", F.xxhash64("series_id", "method", "version",
                                                      "trained_through"))
-    snap = snap.select(*SNAPSHOT_COLUMNS).persist()
-    try:
-        if not snap.isEmpty():
-            write_table(spark, snap, f"{job}_snapshots", mode="append")
-    finally:
-        snap.unpersist()
+    snap = snap.select(*SNAPSHOT_COLUMNS)
+    if not snap.isEmpty():
+        write_table(spark, snap, f"{job}_snapshots", mode="append")
 
 
 def _models_with_previous(spark, base_dir, job) -> DataFrame:
@@ -157,9 +154,9 @@ def series_sgd_models(spark: SparkSession, base_dir: str,
                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """One SGD model per series (step 0.01, one pass in time order)."""
     ex = clean(spark, base_dir)
-    st = _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk)
-    _append_snapshots(spark, base_dir, st.join(_last_ts(ex), "series_id"), "sgd",
-                      "series_sgd_models")
+    st = materialize(spark, _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk)
+                     .join(_last_ts(ex), "series_id"), "series_sgd_models")
+    _append_snapshots(spark, base_dir, st, "sgd", "series_sgd_models")
     return explode_state(st.select("series_id", "n_rows", "weight"), ["series_id"], ["weight"]) \
         .select("series_id", "dim", "weight", F.col("n_rows").alias("n_samples"))
 
@@ -168,9 +165,10 @@ def series_momentum_models(spark: SparkSession, base_dir: str,
                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """One momentum model per series (step 0.001, beta 0.9), with velocity."""
     ex = clean(spark, base_dir)
-    st = _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA), rows_per_chunk)
-    _append_snapshots(spark, base_dir, st.join(_last_ts(ex), "series_id"), "momentum",
-                      "series_momentum_models")
+    st = materialize(spark, _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA),
+                                           rows_per_chunk).join(_last_ts(ex), "series_id"),
+                     "series_momentum_models")
+    _append_snapshots(spark, base_dir, st, "momentum", "series_momentum_models")
     return explode_state(st.select("series_id", "n_rows", "weight", "velocity"), ["series_id"],
                          ["weight", "velocity"]) \
         .select("series_id", "dim", "weight", F.col("n_rows").alias("n_samples"), "velocity")
@@ -184,10 +182,10 @@ def _normalized_states(ex: DataFrame) -> DataFrame:
 def series_normalized_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """One normalised-step model per series (step 0.0025), folded serially."""
     ex = clean(spark, base_dir)
-    st = _normalized_states(ex)
-    _append_snapshots(spark, base_dir, st.join(_last_ts(ex), "series_id"), "normalized",
-                      "series_normalized_models")
-    return explode_state(st, ["series_id"], ["weight"]) \
+    st = materialize(spark, _normalized_states(ex).join(_last_ts(ex), "series_id"),
+                     "series_normalized_models")
+    _append_snapshots(spark, base_dir, st, "normalized", "series_normalized_models")
+    return explode_state(st.select("series_id", "n_rows", "weight"), ["series_id"], ["weight"]) \
         .select("series_id", "dim", "weight", F.col("n_rows").alias("n_samples"))
 
 
@@ -365,7 +363,8 @@ def series_warm_start_sgd(spark: SparkSession, base_dir: str,
                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Each series' SGD model continued from its latest usable snapshot on
     the clean samples after that snapshot (from zero when there is none)."""
-    st = _warm_start(spark, base_dir, "sgd", SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk,
+    st = materialize(spark, _warm_start(spark, base_dir, "sgd", SGDKernel(SERIES_ALPHA["sgd"]),
+                                        rows_per_chunk, "series_warm_start_sgd"),
                      "series_warm_start_sgd")
     _append_snapshots(spark, base_dir, st, "sgd", "series_warm_start_sgd")
     return explode_state(st.select("series_id", "n_rows", "base_snapshot_id", "weight"),
@@ -377,8 +376,10 @@ def series_warm_start_momentum(spark: SparkSession, base_dir: str,
                                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Each series' momentum model continued from its latest usable snapshot,
     weights and velocity, on the clean samples after it."""
-    st = _warm_start(spark, base_dir, "momentum", MomentumKernel(SERIES_ALPHA["momentum"], BETA),
-                     rows_per_chunk, "series_warm_start_momentum")
+    st = materialize(spark, _warm_start(spark, base_dir, "momentum",
+                                        MomentumKernel(SERIES_ALPHA["momentum"], BETA),
+                                        rows_per_chunk, "series_warm_start_momentum"),
+                     "series_warm_start_momentum")
     _append_snapshots(spark, base_dir, st, "momentum", "series_warm_start_momentum")
     return explode_state(st.select("series_id", "n_rows", "weight", "velocity"), ["series_id"],
                          ["weight", "velocity"]).select(
