@@ -51,8 +51,8 @@ def points_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The canonical example table of valid points with hash block and order."""
     ex = clean_examples(spark, base_dir)
     _quarantine(spark, base_dir, "points_ingest_clean")
-    write_table(spark, ex, "points_examples")
-    return ex
+    path = write_table(spark, ex, "points_examples")
+    return spark.read.parquet(path)
 
 
 def points_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
