@@ -1,0 +1,2 @@
+"""Blocking and resampling, moment aggregations, ordered folds (serial and
+affine-map), whole-table trainers and event-time lateness."""

@@ -1,0 +1,2 @@
+"""Readers with declared schemas, and validation, de-duplication and
+quarantine for every input table."""
