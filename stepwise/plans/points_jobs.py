@@ -155,12 +155,14 @@ def _per_run(examples: DataFrame, runs: list[dict], with_epochs: bool = False) -
     return out
 
 
-def fit_runs(valid_points: DataFrame, runs: list[dict]) -> dict:
+def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool = False) -> dict:
     """Fit validated run configurations on valid points, one pass per method
     family rather than one per run: batch runs share one moments aggregate;
     mini-batch runs one aggregate keyed by (run, block); resampled runs one
     keyed by (run, epoch, block); SGD and momentum runs one affine fold keyed
-    by (run, block); normalised runs one serial fold per run."""
+    by (run, block); normalised runs one serial fold per run.  With
+    ``locate_divergence`` a diverged SGD or momentum run is replayed to find
+    the first block in which a single row update left the bound."""
     ex = valid_points.select("row_id", F.array("x1", "x2").alias("features"),
                              F.col("y").alias("label"))
     fam = {}
@@ -209,7 +211,7 @@ def fit_runs(valid_points: DataFrame, runs: list[dict]) -> dict:
             epoch_range = range(1, int(r["epochs"]) + 1)
             fit = run_affine_epochs(sub, kernels[rid], D, epoch_range, int(r["n_blocks"]),
                                     method=r["method_norm"])
-            if fit.diverged:
+            if fit.diverged and locate_divergence:
                 blocked = _per_run(ex, [r]).drop("run_id")
                 fit = refine_divergence(fit, blocked, kernels[rid], sub, D, epoch_range,
                                         int(r["n_blocks"]))
@@ -242,11 +244,11 @@ def _valid_runs(spark, base_dir):
     return runs, [r.asDict() for r in runs.where("valid").orderBy("run_id").collect()]
 
 
-def run_all(spark: SparkSession, base_dir: str):
+def run_all(spark: SparkSession, base_dir: str, locate_divergence: bool = False):
     """Fit every valid run; returns (runs frame, [(run, fit)], valid points)."""
     runs, valid = _valid_runs(spark, base_dir)
     vp = P.valid_points(_points(spark, base_dir)).persist()
-    fits = fit_runs(vp, valid)
+    fits = fit_runs(vp, valid, locate_divergence)
     return runs, [(r, fits[r["run_id"]]) for r in valid], vp
 
 
@@ -280,7 +282,7 @@ def points_compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def divergence_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every diverging run, the first epoch and block after which a
     weight was non-finite or above 1e6 in magnitude."""
-    _, fits, vp = run_all(spark, base_dir)
+    _, fits, vp = run_all(spark, base_dir, locate_divergence=True)
     vp.unpersist()
     rows = [(int(r["run_id"]), int(f.diverged_at[0]),
              None if f.diverged_at[1] is None else int(f.diverged_at[1]))

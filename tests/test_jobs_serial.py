@@ -339,3 +339,29 @@ def test_first_diverging_block(spark, clean_points, method, alpha):
     assert fit.diverged == (first is not None)
     if first is not None:
         assert fit.diverged_at == first
+
+
+def test_run_table_locates_divergence(spark, clean_points):
+    from stepwise.operators import trainers as T
+    from stepwise.sources import points as PT
+    run = {"run_id": 1, "method_norm": "sgd", "alpha": 0.5, "beta": None, "epochs": 2,
+           "n_blocks": 5, "seed": 7, "rate": None, "carry_gradient": False,
+           "float32_scale": False}
+    blocks = serial.blocked_order(list(clean_points), seed=7, n_blocks=5)
+    w, first = np.zeros(2), None
+    with np.errstate(all="ignore"):
+        for e in (1, 2):
+            for b in range(5):
+                for i in blocks.get(b, []):
+                    x, y = clean_points[i]
+                    x = np.asarray(x)
+                    w = w - 0.5 * (2.0 * (w @ x - y) * x)
+                    if first is None and not T.bounded(w):
+                        first = (e, b)
+    vp = PT.valid_points(PT.read_points(spark, data_dir(SCALE)))
+    fit = P.fit_runs(vp, [run], locate_divergence=True)[1]
+    assert fit.diverged == (first is not None)
+    if first is not None:
+        assert fit.diverged_at == first
+    else:
+        assert np.allclose(fit.weights, w, rtol=1e-9)
