@@ -334,29 +334,47 @@ def training_loss_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(e, mse[e]) for e in sorted(per_epoch)], "epoch int, mse double")
 
 
+# the points jobs' own settings, as run configurations
+STANDARD_RUNS = [
+    {"method_norm": "batch", "alpha": 0.1, "epochs": 10},
+    {"method_norm": "sgd", "alpha": 0.01, "epochs": 3},
+    {"method_norm": "minibatch", "alpha": 0.1, "epochs": 3},
+    {"method_norm": "minibatch_resampled", "alpha": 0.1, "epochs": 3, "rate": 30.0},
+    {"method_norm": "momentum", "alpha": 0.001, "epochs": 3, "beta": 0.9},
+    {"method_norm": "normalized", "alpha": 0.0025, "epochs": 3},
+]
+
+
+def standard_runs() -> list[dict]:
+    """The six points trainers with their own step sizes, seed 42, 10 blocks."""
+    out = []
+    for i, r in enumerate(STANDARD_RUNS):
+        cfg = {"run_id": i, "beta": None, "rate": None, "n_blocks": N_BLOCKS, "seed": SEED,
+               "carry_gradient": False, "float32_scale": False}
+        cfg.update(r)
+        out.append(cfg)
+    return out
+
+
 def convergence_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance of each trainer's final weights from the least-squares
-    optimum, and its excess training MSE."""
-    ex = clean_examples(spark, base_dir).persist()
+    optimum, and its excess training MSE.  The six trainers run as one job
+    per method family and share one scoring pass with the optimum."""
+    vp = P.valid_points(_points(spark, base_dir)).persist()
     try:
+        ex = vp.select(F.array("x1", "x2").alias("features"), F.col("y").alias("label"))
         w_star = least_squares(ex)
-        fits = {
-            "batch": fit_batch(ex, D, 0.1, 10),
-            "sgd": fit_sgd(ex, D, 0.01, 3, N_BLOCKS),
-            "minibatch": fit_minibatch(ex, D, 0.1, 3, N_BLOCKS),
-            "minibatch_resampled": fit_minibatch_resampled(ex, D, 0.1, 3, N_BLOCKS, rate=30.0,
-                                                           seed=SEED),
-            "momentum": fit_momentum(ex, D, 0.001, 0.9, 3, N_BLOCKS),
-            "normalized": fit_normalized_serial(ex, D, 0.0025, 3, N_BLOCKS),
-        }
-        models = {k: f.weights for k, f in fits.items()}
+        runs = standard_runs()
+        fits = fit_runs(vp, runs)
+        models = {r["method_norm"]: fits[r["run_id"]].weights for r in runs}
         models["_star"] = w_star
         mse = mse_of_models(ex, models)
     finally:
-        ex.unpersist()
+        vp.unpersist()
     rows = []
-    for k, f in fits.items():
-        gap = float(np.linalg.norm(np.asarray(f.weights) - w_star))
+    for r in runs:
+        k = r["method_norm"]
+        gap = float(np.linalg.norm(np.asarray(models[k]) - w_star))
         excess = None if mse[k] is None else mse[k] - mse["_star"]
         rows.append((k, gap, excess))
     return spark.createDataFrame(rows, "method string, gap double, excess_mse double")
