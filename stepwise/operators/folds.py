@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepwise.operators.kernels import compose
-from stepwise.session import ship_package
+from stepwise.session import scratch_path, ship_package
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 DEFAULT_FANOUT = 64
@@ -228,7 +228,13 @@ def _chunk_column(examples: DataFrame, group_cols, lead: F.Column, rows_per_chun
     if top <= rows_per_chunk:
         stats.unpersist()
         return examples.withColumn("chunk", F.lit(0).cast("bigint")), 1
-    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk))
+    # the hot groups' parameters go to a small table in the shared folder, so
+    # the cached statistics can be released now
+    spark = examples.sparkSession
+    hot_path = scratch_path(spark, "hot-groups")
+    stats.where(F.col("_n") > F.lit(rows_per_chunk)).write.parquet(hot_path)
+    stats.unpersist()
+    hot = spark.read.parquet(hot_path)
     if total // rows_per_chunk <= HOT_GROUP_BROADCAST_ROWS:
         hot = F.broadcast(hot)
     n_chunks = F.ceil(F.col("_n") / F.lit(float(rows_per_chunk)))

@@ -321,18 +321,19 @@ def test_first_diverging_block(spark, clean_points, method, alpha):
     from stepwise.operators import trainers as T
     w, v = np.zeros(2), np.zeros(2)
     first = None
-    for e in range(1, 4):
-        for b, rows in enumerate(_visit(clean_points)):
-            for x, y in rows:
-                x = np.asarray(x)
-                g = 2.0 * (w @ x - y) * x
-                if method == "sgd":
-                    w = w - alpha * g
-                else:
-                    v = 0.9 * v + alpha * g
-                    w = w - v
-                if first is None and not T.bounded(w):
-                    first = (e, b)
+    with np.errstate(all="ignore"):
+        for e in range(1, 4):
+            for b, rows in enumerate(_visit(clean_points)):
+                for x, y in rows:
+                    x = np.asarray(x)
+                    g = 2.0 * (w @ x - y) * x
+                    if method == "sgd":
+                        w = w - alpha * g
+                    else:
+                        v = 0.9 * v + alpha * g
+                        w = w - v
+                    if first is None and not T.bounded(w):
+                        first = (e, b)
     ex = P.clean_examples(spark, data_dir(SCALE))
     fit = (T.fit_sgd(ex, 2, alpha, 3, 10) if method == "sgd"
            else T.fit_momentum(ex, 2, alpha, 0.9, 3, 10))
