@@ -155,6 +155,9 @@ def stream_series_moments(spark: SparkSession, base_dir: str, root: str | None =
     run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
                f"{root}/_checkpoint", output_mode="update")
     mom = state.latest("moments")
+    if mom is None:
+        return spark.createDataFrame([], "series_id bigint, n bigint, xtx array<double>, "
+                                         "xty array<double>, yy double")
     dims = S.series_dims(series)
     d = F.col("n_features")
     xtx = F.transform(F.sequence(F.lit(0), d * d - F.lit(1)),
@@ -205,6 +208,9 @@ def stream_series_online_sgd(spark: SparkSession, base_dir: str, root: str | Non
     run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
                f"{root}/_checkpoint", output_mode="update")
     models = state.latest("models")
+    if models is None:
+        return spark.createDataFrame([], "series_id bigint, dim int, weight double, "
+                                         "n_applied bigint")
     return explode_state(models.select("series_id", "n_applied", "weight"), ["series_id"],
                          ["weight"]).select("series_id", "dim", "weight",
                                             F.col("n_applied").cast("bigint").alias("n_applied"))
@@ -267,6 +273,9 @@ def stream_prequential_error(spark: SparkSession, base_dir: str, root: str | Non
     run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
                f"{root}/_checkpoint", output_mode="update")
     days = state.all_committed("days")
+    if days is None:
+        return spark.createDataFrame([], "series_id bigint, day date, n bigint, "
+                                         "mean_sq_error double")
     return (days.groupBy("series_id", "day")
             .agg(F.sum("n").alias("n"), F.sum("sum_e").alias("sum_e"))
             .select("series_id", "day", F.col("n").cast("bigint").alias("n"),

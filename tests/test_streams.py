@@ -139,3 +139,12 @@ def test_prequential_chunked_equals_serial(spark):
         for day, es in per_day.items():
             assert got[(ser, day)]["n"] == len(es)
             assert math.isclose(got[(ser, day)]["sum_e"], sum(es), rel_tol=1e-8, abs_tol=1e-10)
+
+
+def test_streams_on_an_empty_feed(spark):
+    base = tempfile.mkdtemp(prefix="stepwise-empty-")
+    os.makedirs(os.path.join(base, "samples.parquet"))
+    shutil.copy(os.path.join(data_dir(SCALE), "series.parquet"), os.path.join(base, "series.parquet"))
+    for job in (SS.stream_series_online_sgd, SS.stream_series_moments,
+                SS.stream_prequential_error, SS.stream_late_samples, SS.stream_samples_dedupe):
+        assert job(spark, base).collect() == []
