@@ -11,6 +11,8 @@ when the session names an output folder (``stepwise.output.dir``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +157,9 @@ def _per_run(examples: DataFrame, runs: list[dict], with_epochs: bool = False) -
     return out
 
 
+FAMILY_JOBS = 3
+
+
 def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool = False) -> dict:
     """Fit validated run configurations on valid points, one pass per method
     family rather than one per run: batch runs share one moments aggregate;
@@ -162,27 +167,36 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
     keyed by (run, epoch, block); SGD and momentum runs one affine fold keyed
     by (run, block); normalised runs one serial fold per run.  With
     ``locate_divergence`` a diverged SGD or momentum run is replayed to find
-    the first block in which a single row update left the bound."""
+    the first block in which a single row update left the bound.  The family
+    jobs are independent and are submitted a few at a time."""
     ex = valid_points.select("row_id", F.array("x1", "x2").alias("features"),
                              F.col("y").alias("label"))
     fam = {}
     for r in runs:
         fam.setdefault(r["method_norm"], []).append(r)
-    fits = {}
-    if "batch" in fam:
+    affine = [r for m in ("sgd", "momentum") for r in fam.get(m, [])]
+
+    def batch_runs():
+        fits = {}
         mom = collect_moments(ex, D)
         for r in fam["batch"]:
             fits[r["run_id"]] = batch_from_moments(
                 mom, D, float(r["alpha"]), int(r["epochs"]),
                 carry_gradient=bool(r["carry_gradient"]), float32_scale=bool(r["float32_scale"]))
-    if "minibatch" in fam:
+        return fits
+
+    def minibatch_runs():
+        fits = {}
         rs = fam["minibatch"]
         mom = collect_moments(_per_run(ex, rs), D, ["run_id", "block_id"])
         for r in rs:
             sub = {(b,): v for (rid, b), v in mom.items() if rid == r["run_id"]}
             fits[r["run_id"]] = blocks_from_moments(sub, D, float(r["alpha"]), int(r["epochs"]),
                                                     int(r["n_blocks"]))
-    if "minibatch_resampled" in fam:
+        return fits
+
+    def resampled_runs():
+        fits = {}
         rs = fam["minibatch_resampled"]
         per = _per_run(ex, rs, with_epochs=True)
         per = per.withColumn("_u", resample_uniform(F.col("row_id"), F.col("_seed"),
@@ -199,8 +213,10 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
             fits[r["run_id"]] = blocks_from_moments(
                 sub, D, float(r["alpha"]), int(r["epochs"]), int(r["n_blocks"]),
                 keyed_by_epoch=True, method="minibatch_resampled")
-    affine = [r for m in ("sgd", "momentum") for r in fam.get(m, [])]
-    if affine:
+        return fits
+
+    def affine_runs():
+        fits = {}
         kernels = {int(r["run_id"]): (SGDKernel(float(r["alpha"])) if r["method_norm"] == "sgd"
                                       else MomentumKernel(float(r["alpha"]), float(r["beta"])))
                    for r in affine}
@@ -216,7 +232,10 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
                 fit = refine_divergence(fit, blocked, kernels[rid], sub, D, epoch_range,
                                         int(r["n_blocks"]))
             fits[r["run_id"]] = fit
-    if "normalized" in fam:
+        return fits
+
+    def normalized_runs():
+        fits = {}
         rs = fam["normalized"]
         kernels = {int(r["run_id"]): NormalizedKernel(float(r["alpha"])) for r in rs}
         out = ordered_fold(_per_run(ex, rs, with_epochs=True), ["run_id"],
@@ -236,6 +255,23 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
                     fit.record(e, b, w)
             fit.weights = w
             fits[r["run_id"]] = fit
+        return fits
+
+    jobs = []
+    if "batch" in fam:
+        jobs.append(batch_runs)
+    if "minibatch" in fam:
+        jobs.append(minibatch_runs)
+    if "minibatch_resampled" in fam:
+        jobs.append(resampled_runs)
+    if affine:
+        jobs.append(affine_runs)
+    if "normalized" in fam:
+        jobs.append(normalized_runs)
+    fits = {}
+    with ThreadPoolExecutor(max_workers=FAMILY_JOBS) as pool:
+        for part in pool.map(lambda job: job(), jobs):
+            fits.update(part)
     return fits
 
 
