@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from stepwise.llm.common import in_batches, stored, text_bytes
 from stepwise.session import ship_package
 
 SHORT_BYTES = 24
-RUN_SEGMENTS = 100_000
+RUN_SEGMENTS = 30_000
 #: A table of at most so many bytes is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = 32 << 20
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -127,16 +128,18 @@ def decoded(block: bytes) -> Iterator[tuple[int, Entry]]:
     raw = zlib.decompress(block)
     n, width = np.frombuffer(raw, np.int64, 2).tolist()
     at = 16
-    shared = np.frombuffer(raw, np.uint16, n, at).tolist()
+    shared = np.frombuffer(raw, np.uint16, n, at)
     at += 2 * n
-    columns = np.frombuffer(raw, np.int64, 3 * n, at).reshape(3, n).tolist()
+    columns = np.frombuffer(raw, np.int64, 3 * n, at).reshape(3, n)
     at += 24 * n
     text = b""
-    for common, doc, key, place in zip(shared, *columns):
-        end = at + width - common
-        text = text[:common] + raw[at:end]
-        at = end
-        yield common, (text, doc, key, place)
+    for first in range(0, n, 256):
+        some = slice(first, first + 256)
+        for common, doc, key, place in zip(shared[some].tolist(), *columns[:, some].tolist()):
+            end = at + width - common
+            text = text[:common] + raw[at:end]
+            at = end
+            yield common, (text, doc, key, place)
 
 
 def _compare(a: bytes, b: bytes, known: int) -> tuple[bool, int]:
@@ -298,9 +301,10 @@ def _repeated_spans(runs: DataFrame, length: int) -> DataFrame:
             group.append(entry)
         yield from _repeats_in_group(group, length)
 
-    def packed(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        keys, spans = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.record_batch([pa.array(keys), pa.array(spans)], names=["key", "span"])
+    def packed(blocks: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for found in batched(spans_of(blocks), 50_000):
+            keys, spans = np.array(found, np.int64).T
+            yield pa.record_batch([pa.array(keys), pa.array(spans)], names=["key", "span"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, blocks = None, []
@@ -311,11 +315,11 @@ def _repeated_spans(runs: DataFrame, length: int) -> DataFrame:
                     continue
                 if at.as_py() != part:
                     if blocks:
-                        yield packed(list(spans_of(blocks)))
+                        yield from packed(blocks)
                     part, blocks = at.as_py(), []
                 blocks.append(block.as_py())
         if blocks:
-            yield packed(list(spans_of(blocks)))
+            yield from packed(blocks)
 
     def unite(batch: pa.RecordBatch) -> pa.RecordBatch:
         united = [_merged_spans(s.values.to_numpy(zero_copy_only=False)) for s in batch.column(1)]
