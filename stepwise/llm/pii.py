@@ -125,8 +125,7 @@ def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float)
         .where(F.col("contexts") >= least_contexts), "data-terms")
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    frequency = terms.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("term_docs"))
+    frequency = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
     total = docs.agg(F.count("*").alias("n")).first()["n"]
     share = (F.log2(F.lit(float(total)) * F.col("both_docs") / F.col("datum_docs") / F.col("term_docs"))
              / F.log2(F.lit(float(total)) / F.col("datum_docs")))
