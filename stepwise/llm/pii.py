@@ -91,14 +91,10 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in PATTERNS]))
 
 
-def _context(text: Column, span: Column) -> Column:
-    """The words around a span, with their place in the text."""
-    before = F.greatest(span["first"] - CONTEXT_CHARS, F.lit(0))
-    sides = [(before, span["first"] - before), (span["end"], F.lit(CONTEXT_CHARS))]
-    words = [F.transform(_matches(F.substring(text, at + 1, size), _WORD), lambda w, at=at: F.struct(
+def _words_at(text: Column, at: Column, size: Column) -> Column:
+    """The words in a part of the text, with their place in the whole."""
+    return F.transform(_matches(F.substring(text, at + 1, size), _WORD), lambda w: F.struct(
         F.lower(w["value"]).alias("term"), (w["first"] + at).alias("first"), (w["end"] + at).alias("end")))
-        for at, size in sides]
-    return F.concat(*words)
 
 
 def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float) -> DataFrame:
@@ -107,14 +103,17 @@ def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float)
     For a datum e and a word t near it, ``pmi(e; t) / -log2 p(e)`` is the share
     of e's information that t gives away, with probabilities over documents.
     Words from ``generalise_at`` on count if they stand near the datum in at
-    least ``least_contexts`` different contexts, so that copies of one passage
-    don't vouch for each other.
+    least ``least_contexts`` contexts (the words right before and after it), and
+    in half as many as there are documents with both, so that copies of one
+    passage don't vouch for each other.
     """
-    near = docs.where(F.size("spans") > 0).select(
-        "key", "text", F.explode("spans").alias("span")).select(
+    before = F.greatest(F.col("span.first") - CONTEXT_CHARS, F.lit(0))
+    near = docs.where(F.size("spans") > 0).select("key", "text", F.explode("spans").alias("span")).select(
         "key", F.concat_ws(":", "span.kind", "span.value").alias("datum"),
-        _context(F.col("text"), F.col("span")).alias("words"))
-    near = stored(near.withColumn("context", F.xxhash64("words.term")), "data-contexts")
+        _words_at(F.col("text"), before, F.col("span.first") - before).alias("left"),
+        _words_at(F.col("text"), F.col("span.end"), F.lit(CONTEXT_CHARS)).alias("right"))
+    near = stored(near.select("key", "datum", F.concat("left", "right").alias("words"), F.xxhash64(
+        F.try_element_at("left", F.lit(-1))["term"], F.get("right", 0)["term"]).alias("context")), "data-contexts")
     repeated = near.groupBy("datum").agg(
         F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("datum_docs")
         ).where(F.col("contexts") >= least_contexts)
@@ -122,7 +121,7 @@ def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float)
         "key", "datum", "datum_docs", "context", F.explode("words").alias("word"))
     together = stored(words.groupBy("datum", "datum_docs", F.col("word.term").alias("term")).agg(
         F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("both_docs"))
-        .where(F.col("contexts") >= least_contexts), "data-terms")
+        .where((F.col("contexts") >= least_contexts) & (2 * F.col("contexts") >= F.col("both_docs"))), "data-terms")
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
     frequency = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
