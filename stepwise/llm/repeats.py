@@ -32,8 +32,6 @@ from stepwise.session import ship_package
 
 SHORT_BYTES = 24
 RUN_SEGMENTS = 30_000
-#: A table of at most so many bytes is broadcast; a larger one is shuffled.
-BROADCAST_BYTES = 32 << 20
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 Span = tuple[int, int]
@@ -105,12 +103,6 @@ def _repeated_segments(texts: DataFrame, length: int) -> DataFrame:
     return found.groupBy("key").agg(F.collect_list(F.struct("hash", "place")).alias("segments"))
 
 
-def _joined(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join on ``key``; ``found`` is broadcast if its measured size allows."""
-    held = found.agg(F.sum(F.size(found.columns[1]) * 16 + 32)).first()[0] or 0
-    return texts.join(F.broadcast(found) if held <= BROADCAST_BYTES else found, "key", how)
-
-
 def front_coded(rows: np.ndarray, *columns: np.ndarray) -> bytes:
     """Sorted strings of equal width, each without the prefix that it shares
     with the one before it, and the columns that go with them."""
@@ -347,7 +339,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     found = stored(_repeated_segments(texts, length), "repeated-segments")
     total = found.agg(F.sum(F.size("segments"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RUN_SEGMENTS)
-    spans = stored(_repeated_spans(_sorted_runs(_joined(texts, found, "inner"), length, parts), length), "repeated-spans")
+    spans = stored(_repeated_spans(_sorted_runs(texts.join(found, "key"), length, parts), length), "repeated-spans")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         doc, text, spans = batch.columns
@@ -362,5 +354,5 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                                 pa.array(removed, pa.list_(pa.list_(pa.int64())))],
                                names=["doc_id", "kept", "n_bytes", "spans"])
 
-    return in_batches(_joined(texts, spans, "left").select("doc_id", "text", "spans"), work,
+    return in_batches(texts.join(spans, "key", "left").select("doc_id", "text", "spans"), work,
                       "doc_id bigint, kept binary, n_bytes bigint, spans array<array<bigint>>")
