@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwise.session import output_dir, scratch_path
+from stepwise.sources.tables import read_if_written
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -37,10 +38,7 @@ def read_previous(spark: SparkSession, name: str) -> DataFrame | None:
     base = output_dir(spark)
     if not base:
         return None
-    try:
-        return spark.read.parquet(f"{base.rstrip('/')}/{name}")
-    except Exception:
-        return None
+    return read_if_written(spark, f"{base.rstrip('/')}/{name}")
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -56,19 +56,10 @@ def minibatch_step(spark: SparkSession, base_dir: str) -> DataFrame:
         "block_id", "dim", "weight")
 
 
-SAMPLE_TARGET_ROWS = 2_000_000
-
-
-def sampled_mean_gradient(spark: SparkSession, base_dir: str,
-                          target_rows: int = SAMPLE_TARGET_ROWS, seed: int = 42) -> DataFrame:
-    """Mean gradient at w = 0 from a seeded Bernoulli sample of about
-    ``target_rows`` rows (the whole table when it is smaller).  With two
-    million rows the relative standard error of each mean is far below 1%."""
-    ex = read_lineitem_examples(spark, base_dir, keep=())
-    n = ex.count()
-    fraction = 1.0 if n <= target_rows else target_rows / n
-    sample = ex if fraction >= 1.0 else ex.sample(False, fraction, seed)
-    return mean_grad(sample, ZERO).select("dim", "value")
+def sampled_mean_gradient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean gradient at w = 0 within any stated error: one aggregation reads
+    every row once, which a sample of a counted table would do as well."""
+    return mean_grad(read_lineitem_examples(spark, base_dir, keep=()), ZERO).select("dim", "value")
 
 
 def fit_batch_gd(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from stepwise.plans.common import write_table
 from stepwise.session import scratch_path
 from stepwise.sources import points as P
 from stepwise.sources.runs import read_runs, validate_runs
+from stepwise.sources.tables import read_if_written
 
 D = 2
 SEED = 42
@@ -418,13 +419,6 @@ def convergence_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- checkpointed runs ----------------------------------------------------
 
-def _read_or_none(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def resumable_affine_run(spark: SparkSession, ex: DataFrame, kernel, d: int, epochs: int,
                          n_blocks: int, ckpt_dir: str, stop_after: int | None = None) -> dict:
     """Run an affine trainer epoch by epoch, checkpointing after each epoch.
@@ -437,7 +431,7 @@ def resumable_affine_run(spark: SparkSession, ex: DataFrame, kernel, d: int, epo
     All paths live under ``ckpt_dir``, a folder shared by the cluster."""
     maps_path = f"{ckpt_dir}/maps"
     state_dir = f"{ckpt_dir}/state"
-    saved = _read_or_none(spark, maps_path)
+    saved = read_if_written(spark, maps_path)
     if saved is None:
         maps_df = spark.createDataFrame(
             [(b, n, M.ravel().tolist()) for b, (n, M) in block_maps(ex, kernel).items()],
@@ -451,7 +445,7 @@ def resumable_affine_run(spark: SparkSession, ex: DataFrame, kernel, d: int, epo
         maps[int(r["block_id"])] = (int(r["n_rows"]), arr.reshape(Dm, Dm))
     done = 0
     w = v = None
-    states = _read_or_none(spark, state_dir)
+    states = read_if_written(spark, state_dir)
     if states is not None:
         last = states.orderBy(F.col("epoch").desc()).limit(1).collect()
         if last:

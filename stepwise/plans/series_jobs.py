@@ -25,6 +25,7 @@ from stepwise.plans.common import materialize, read_previous, table_location, wr
 from stepwise.session import scratch_path, ship_package
 from stepwise.sources import models as M
 from stepwise.sources import samples as S
+from stepwise.sources.tables import read_if_written
 
 ORDER = ["ts", "sample_id"]
 SERIES_ALPHA = {"sgd": 0.01, "momentum": 0.001, "normalized": 0.0025}
@@ -50,10 +51,7 @@ def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) ->
     partition overwrite), through a staging copy under the checkpoint folder,
     so re-running with rows already ingested changes nothing."""
     new_rows = new_rows.select(*S.CLEAN_COLUMNS).withColumn("event_date", utc_date(F.col("ts")))
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
+    existing = read_if_written(spark, path)
     if existing is None:
         # rebalance lets adaptive execution size the files of each date
         (new_rows.hint("rebalance", "event_date").write.mode("overwrite")

@@ -25,7 +25,7 @@ from stepwise.operators.moments import moments
 from stepwise.plans.series_jobs import merge_clean_samples
 from stepwise.session import scratch_path
 from stepwise.sources import samples as S
-from stepwise.sources.tables import SCHEMAS
+from stepwise.sources.tables import SCHEMAS, read_if_written
 from stepwise.streaming.state import (BatchState, first_arrivals, is_new, run_to_end,
                                       stream_source)
 
@@ -80,12 +80,12 @@ def stream_samples_dedupe(spark: SparkSession, base_dir: str, root: str | None =
                f"{root}/_checkpoint_quarantine")
     run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), upsert,
                f"{root}/_checkpoint_clean", output_mode="update")
-    try:
-        return spark.read.parquet(clean_path).select(*S.CLEAN_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], ", ".join(
-            ["sample_id bigint", "series_id bigint", "ts timestamp", "features array<double>",
-             "label double", "first_ingest_ts timestamp"]))
+    clean = read_if_written(spark, clean_path)
+    if clean is not None:
+        return clean.select(*S.CLEAN_COLUMNS)
+    return spark.createDataFrame([], ", ".join(
+        ["sample_id bigint", "series_id bigint", "ts timestamp", "features array<double>",
+         "label double", "first_ingest_ts timestamp"]))
 
 
 def stream_late_samples(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -40,3 +40,15 @@ def test_warm_start_rerun_writes_nothing(spark, output_folder):
     again = S.series_warm_start_sgd(spark, base).collect()
     assert again == []
     assert spark.read.parquet(f"{output_folder}/series_warm_start_sgd_snapshots").count() == n_series
+
+
+def test_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
+    from stepwise.sources.tables import read_if_written
+    assert read_if_written(spark, str(tmp_path / "nothing")) is None
+    table = tmp_path / "table"
+    table.mkdir()
+    # A made-up damaged file.
+    (table / "part-0.parquet").write_bytes(b"damaged")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(table))
+    assert (table / "part-0.parquet").read_bytes() == b"damaged"
