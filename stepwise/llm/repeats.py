@@ -66,40 +66,52 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return least[first], first, np.diff(np.r_[first, len(least)])
 
 
+def _copies_in(hashes: np.ndarray) -> np.ndarray:
+    """For each hash 0 if it occurs once, 1 at its first place and 2 at later ones."""
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    copies = np.zeros(len(hashes), np.int8)
+    copies[order] = np.where(np.r_[False, same], 2, np.r_[same, False][:len(hashes)])
+    return copies
+
+
 def _repeated_segments(texts: DataFrame, length: int) -> DataFrame:
     """Per document the segments whose hash occurs elsewhere too, as packed
-    rows of hash, start and number of windows."""
+    rows of hash, start and number of windows.
+
+    Rows meet by hash.  Where a batch holds a hash more than once, only its first
+    row goes there, to vouch for those of other batches; the rest are known to be
+    repeated and are dealt out evenly, so a very common passage is no hot key."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [segments(t, length) for t in batch.column(1).to_pylist()]
         sizes = [len(f[0]) for f in found]
         hashes, start, n = (np.concatenate(x) for x in zip(*found))
         keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), sizes)
-        return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(keys), pa.array(start << 8 | n)],
-                               names=["hash", "key", "place"])
+        return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(keys), pa.array(start << 8 | n),
+                                pa.array(_copies_in(hashes))], names=["hash", "key", "place", "copies"])
 
-    every = in_batches(texts.select("key", "text"), cut, "hash bigint, key bigint, place bigint")
+    every = in_batches(texts.select("key", "text"), cut, "hash bigint, key bigint, place bigint, copies tinyint")
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             if last is not None:
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            hashes = batch.column(0).to_numpy()
+            hashes, copies = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             same = hashes[1:] == hashes[:-1]
-            twice = np.r_[False, same] | np.r_[same, False]
-            # The last row waits for the next batch; with an equal one before it,
-            # the one before it comes along to vouch for it.
-            sent = twice.copy()
-            sent[-1] = False
-            if last is not None and last.num_rows == 2:
-                sent[0] = False
-            yield batch.filter(pa.array(sent))
-            last = batch.slice(len(hashes) - (2 if twice[-1] else 1))
-        if last is not None and last.num_rows == 2:
-            yield last.slice(1)
-
-    found = every.repartition("hash").sortWithinPartitions("hash").mapInArrow(repeated, every.schema)
+            twice = np.r_[False, same] | np.r_[same, False] | (copies > 0)
+            yield batch.slice(0, len(twice) - 1).filter(pa.array(twice[:-1]))
+            # The last row waits for the next batch and remembers what is known of it.
+            last = pa.record_batch([*batch.slice(len(twice) - 1).columns[:3], pa.array(twice[-1:].astype(np.int8))],
+                                   schema=batch.schema)
+        if last is not None and last.column(3)[0].as_py():
+            yield last
+
+    place = F.when(F.col("copies") == 2, F.xxhash64("key", "place")).otherwise(F.col("hash"))
+    found = every.repartition(place).sortWithinPartitions("hash").mapInArrow(repeated, every.schema)
     return found.groupBy("key").agg(F.collect_list(F.struct("hash", "place")).alias("segments"))
 
 
