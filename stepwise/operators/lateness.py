@@ -4,48 +4,54 @@ For each row the watermark is the largest event time ``ts`` among rows that
 arrived strictly earlier (smaller ``ingest_ts``), minus an allowed delay; a
 row is late when its ``ts`` is before its watermark.
 
-The prefix maximum is computed without a global sort: rows are bucketed by
-arrival time, the maximum of all earlier buckets comes from a small table of
-per-bucket maxima, and only rows within one bucket are ordered together (a
-range window on ``ingest_ts`` microseconds excluding equal arrival times).
+The prefix maximum is computed without a global sort: the feed is reduced to the
+largest event time of each arrival time, and running maxima are taken within
+minutes, over the minutes of a day and over days.  Rows then look up the watermark
+of their arrival time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepwise.functions.hashing import utc_date
+
 HOUR_US = 3_600_000_000
-BUCKET_US = 60_000_000
+MINUTE_US = 60_000_000
+
+
+def day_maxima(feed: DataFrame) -> DataFrame:
+    """The largest event time ``ev`` (microseconds) of the rows that arrived on
+    each ``day``."""
+    return feed.groupBy(utc_date(F.col("ingest_ts")).alias("day")).agg(F.max(F.unix_micros("ts")).alias("ev"))
+
+
+def _before(order: str, *within: str) -> Column:
+    """The largest ``ev`` of rows that come strictly earlier."""
+    return F.max("ev").over(Window.partitionBy(*within).orderBy(order)
+                            .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def late_rows(feed: DataFrame, delay_us: int = HOUR_US, carry_ts=None,
-              bucket_us: int = BUCKET_US) -> DataFrame:
+def late_rows(feed: DataFrame, delay_us: int = HOUR_US, days: DataFrame | None = None) -> DataFrame:
     """Rows of ``feed`` (``sample_id, ingest_ts, series_id, ts``) that are late,
     one per distinct ``(sample_id, ingest_ts)``, with ``behind_us``.
 
-    ``carry_ts`` is the largest ``ts`` of rows that arrived before all of
-    ``feed`` (for incremental use), or None."""
-    rows = feed.select("sample_id", "ingest_ts", "series_id", "ts",
-                       F.unix_micros("ingest_ts").alias("_arr"),
-                       F.unix_micros("ts").alias("_ev"))
-    rows = rows.withColumn("_bucket", F.floor(F.col("_arr") / F.lit(bucket_us)).cast("bigint"))
-    per_bucket = rows.groupBy("_bucket").agg(F.max("_ev").alias("_bmax"))
-    prior = per_bucket.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket")
-                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
-    within = F.max("_ev").over(Window.partitionBy("_bucket").orderBy("_arr")
-                               .rangeBetween(Window.unboundedPreceding, -1))
-    scored = rows.join(prior, "_bucket").withColumn("_within", within)
-    best = F.greatest(F.col("_prior"), F.col("_within"))
-    if carry_ts is not None:
-        best = F.greatest(best, F.lit(int(carry_ts)))
-    wm = best - F.lit(int(delay_us))
-    late = scored.withColumn("_wm", wm).where(F.col("_ev") < F.col("_wm"))
-    out = late.select("sample_id", "ingest_ts", "series_id", "ts",
-                      (F.col("_wm") - F.col("_ev")).alias("behind_us"))
-    return out.dropDuplicates(["sample_id", "ingest_ts"])
+    ``days`` holds the :func:`day_maxima` of a longer feed of which ``feed`` has
+    whole days; by default ``feed`` is all there is."""
+    arrivals = (feed.groupBy("ingest_ts").agg(F.max(F.unix_micros("ts")).alias("ev"))
+                .withColumn("day", utc_date(F.col("ingest_ts")))
+                .withColumn("minute", F.floor(F.unix_micros("ingest_ts") / F.lit(MINUTE_US))))
+    minutes = arrivals.groupBy("day", "minute").agg(F.max("ev").alias("ev"))
+    days = day_maxima(feed) if days is None else days
+    marks = (arrivals.withColumn("in_minute", _before("ingest_ts", "minute"))
+             .join(minutes.select("minute", _before("minute", "day").alias("in_day")), "minute")
+             .join(days.select("day", _before("day").alias("in_feed")), "day")
+             .select("ingest_ts", (F.greatest("in_minute", "in_day", "in_feed") - F.lit(int(delay_us))).alias("mark")))
+    behind = F.col("mark") - F.unix_micros("ts")
+    return (feed.join(marks, "ingest_ts").where(behind > 0)
+            .select("sample_id", "ingest_ts", "series_id", "ts", behind.alias("behind_us"))
+            .dropDuplicates(["sample_id", "ingest_ts"]))
 
 
 # Reference SQL (DuckDB) for late feed rows, over a view ``samples``.

@@ -13,14 +13,16 @@ the final table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.hashing import utc_date
 from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps,
                                       chunk_start_states, explode_state, ordered_fold)
 from stepwise.operators.kernels import PrequentialSGDKernel, SGDKernel
-from stepwise.operators.lateness import late_rows
+from stepwise.operators.lateness import day_maxima, late_rows
 from stepwise.operators.moments import moments
 from stepwise.plans.series_jobs import merge_clean_samples
 from stepwise.session import scratch_path
@@ -88,23 +90,51 @@ def stream_samples_dedupe(spark: SparkSession, base_dir: str, root: str | None =
          "label double", "first_ingest_ts timestamp"]))
 
 
+def days_to_judge(before: dict, added: dict) -> list:
+    """Days of the feed whose watermarks change when ``added`` arrives: those with
+    new rows, and later ones that a new event time reaches over.
+
+    Both map a day to the largest event time among its arrivals."""
+    found, old, new = [], -math.inf, -math.inf
+    for day in sorted(before.keys() | added.keys()):
+        if day in added or new > old:
+            found.append(day)
+        old = max(old, before.get(day, old))
+        new = max(new, old, added.get(day, new))
+    return found
+
+
 def stream_late_samples(spark: SparkSession, base_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed rows that arrive more than an hour behind the event-time
-    watermark (the largest event time among earlier arrivals)."""
+    watermark (the largest event time among earlier arrivals).
+
+    Files may come in any order.  Arrivals are kept by day, and a batch judges the
+    days it touches or whose watermarks it raises; on a feed in order that is the
+    current day.  More arrivals only raise a watermark, so the largest distance
+    found for a row is the final one."""
     root = root or scratch_path(spark, "stream_late_samples")
     state = BatchState(spark, root)
 
+    def largest(table: DataFrame | None) -> dict:
+        """One number for each day, however many rows arrived."""
+        if table is None:
+            return {}
+        known = table.where("day IS NOT NULL AND ev IS NOT NULL").groupBy("day").agg(F.max("ev").alias("ev"))
+        return {r["day"]: r["ev"] for r in known.collect()}
+
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        prev = state.latest("maxts")
-        carry = None if prev is None else prev.first()["max_ts"]
+        before = largest(state.all_committed("day_maxima"))
         rows = batch.select("sample_id", "ingest_ts", "series_id", "ts")
-        state.write("late", batch_id, late_rows(rows, carry_ts=carry))
-        top = rows.agg(F.max(F.unix_micros("ts")).alias("m")).first()["m"]
-        best = max(v for v in (carry, top) if v is not None) if (carry or top) else None
-        state.write("maxts", batch_id, spark.createDataFrame([(best,)], "max_ts long"))
+        state.write("arrivals", batch_id, rows.withColumn("day", utc_date(F.col("ingest_ts"))), ("day",))
+        state.write("day_maxima", batch_id, day_maxima(rows))
+        maxima = state.written_through("day_maxima", batch_id)
+        judged = days_to_judge(before, largest(maxima.where(F.col("batch") == batch_id)))
+        feed = state.written_through("arrivals", batch_id).where(F.col("day").isin(judged))
+        days = maxima.groupBy("day").agg(F.max("ev").alias("ev"))
+        state.write("late", batch_id, late_rows(feed.select(*rows.columns), days=days))
         state.commit(batch_id)
 
     run_to_end(_source(spark, base_dir, max_files_per_trigger), process, f"{root}/_checkpoint")
@@ -112,7 +142,9 @@ def stream_late_samples(spark: SparkSession, base_dir: str, root: str | None = N
     if late is None:
         return spark.createDataFrame([], "sample_id bigint, ingest_ts timestamp, series_id bigint, "
                                          "ts timestamp, behind_us bigint")
-    return late.drop("batch").dropDuplicates(["sample_id", "ingest_ts"])
+    return late.groupBy("sample_id", "ingest_ts").agg(
+        F.max(F.struct("behind_us", "series_id", "ts")).alias("last")).select(
+        "sample_id", "ingest_ts", "last.series_id", "last.ts", "last.behind_us")
 
 
 def _series_dmax(series: DataFrame) -> int:
@@ -120,36 +152,45 @@ def _series_dmax(series: DataFrame) -> int:
     return int(got or 1)
 
 
+SUMS_KEY = ["series_id", "n_features"]
+
+
+def added_sums(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Sums of two tables of series moments; a series may be in either."""
+    def both(name: str) -> Column:
+        return F.coalesce(F.col(f"l.{name}") + F.col(f"r.{name}"), f"l.{name}", f"r.{name}").alias(name)
+
+    def each(name: str) -> Column:
+        return F.coalesce(F.zip_with(f"l.{name}", f"r.{name}", lambda a, b: a + b),
+                          f"l.{name}", f"r.{name}").alias(name)
+
+    return left.alias("l").join(right.alias("r"), SUMS_KEY, "full").select(
+        *SUMS_KEY, both("n"), each("xtx"), each("xty"), both("yy"))
+
+
 def stream_series_moments(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-series sufficient statistics of the clean stream (count, sum of
-    x x^T, sum of y x, sum of y^2); a redelivery counts once."""
+    x x^T, sum of y x, sum of y^2); a redelivery counts once.
+
+    Sums are kept at each series' own width, so series of any width may be
+    registered between runs."""
     root = root or scratch_path(spark, "stream_series_moments")
     series = S.read_series(spark, base_dir)
     dmax = _series_dmax(series)
     state = BatchState(spark, root)
 
+    d = F.col("n_features")
+    cells = F.transform(F.sequence(F.lit(0), d * d - F.lit(1)),
+                        lambda k: F.col("xtx")[(k / d).cast("int") * F.lit(dmax) + k % d])
+
     def process(batch: DataFrame, batch_id: int):
         if batch_id <= state.committed():
             return
-        fresh = is_new(batch).persist()
-        try:
-            add = moments(fresh, ["series_id"], dmax)
-            prev = state.latest("moments")
-            if prev is not None:
-                both = prev.unionByName(add)
-                add = both.groupBy("series_id").agg(
-                    F.sum("n").alias("n"),
-                    *[F.sum(F.col("xtx")[i]).alias(f"_s{i}") for i in range(dmax * dmax)],
-                    *[F.sum(F.col("xty")[i]).alias(f"_b{i}") for i in range(dmax)],
-                    F.sum("yy").alias("yy"))
-                add = add.select("series_id", "n",
-                                 F.array(*[F.col(f"_s{i}") for i in range(dmax * dmax)]).alias("xtx"),
-                                 F.array(*[F.col(f"_b{i}") for i in range(dmax)]).alias("xty"),
-                                 "yy")
-            state.write("moments", batch_id, add)
-        finally:
-            fresh.unpersist()
+        sums = moments(is_new(batch), SUMS_KEY, dmax).select(
+            *SUMS_KEY, F.col("n").cast("bigint").alias("n"), cells.alias("xtx"), F.slice("xty", 1, d).alias("xty"), "yy")
+        prev = state.latest("moments")
+        state.write("moments", batch_id, sums if prev is None else added_sums(prev, sums))
         state.commit(batch_id)
 
     run_to_end(clean_arrivals(spark, base_dir, series, max_files_per_trigger), process,
@@ -158,13 +199,7 @@ def stream_series_moments(spark: SparkSession, base_dir: str, root: str | None =
     if mom is None:
         return spark.createDataFrame([], "series_id bigint, n bigint, xtx array<double>, "
                                          "xty array<double>, yy double")
-    dims = S.series_dims(series)
-    d = F.col("n_features")
-    xtx = F.transform(F.sequence(F.lit(0), d * d - F.lit(1)),
-                      lambda k: F.col("xtx")[(k / d).cast("int") * F.lit(dmax) + k % d])
-    return mom.join(dims, "series_id").select(
-        "series_id", F.col("n").cast("bigint").alias("n"), xtx.alias("xtx"),
-        F.slice("xty", 1, d).alias("xty"), "yy")
+    return mom.join(S.series_dims(series), SUMS_KEY).select("series_id", "n", "xtx", "xty", "yy")
 
 
 def _model_init(prev: DataFrame | None):

@@ -6,9 +6,10 @@ import math
 import os
 import shutil
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
-
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -60,6 +61,44 @@ def test_late_rows_stream_equals_reference(spark, split_feed):
     assert_same_rows(got.collect(), want, got.columns)
 
 
+@pytest.mark.parametrize("order", [(3, 1, 2, 0), (1, 0, 3, 2)])
+def test_late_rows_of_files_out_of_order(spark, split_feed, order):
+    from stepwise.operators.lateness import LATE_FEED_ROWS_SQL
+    got = _restarted(spark, SS.stream_late_samples, [split_feed[i] for i in order])
+    want = duck(data_dir(SCALE)).execute(LATE_FEED_ROWS_SQL).fetchall()
+    assert_same_rows(got.collect(), want, got.columns)
+
+
+def test_rows_of_one_arrival_time_in_two_files(spark, split_feed):
+    """Neither row is late: none of them arrived before the other."""
+    row = split_feed[0].slice(0, 1).to_pylist()[0]
+    early = row | {"sample_id": 1, "ts": row["ts"] - timedelta(days=1)}
+    pieces = [pa.Table.from_pylist(rows, split_feed[0].schema) for rows in ([row], [early], [], [])]
+    assert _restarted(spark, SS.stream_late_samples, pieces).collect() == []
+
+
+def test_moments_stream_takes_a_wider_series_after_restart(spark):
+    base = tempfile.mkdtemp(prefix="stepwise-wider-")
+    os.makedirs(os.path.join(base, "samples.parquet"))
+    source = data_dir(SCALE)
+    series_type = pq.read_schema(os.path.join(source, "series.parquet"))
+    sample_type = pq.read_schema(os.path.join(source, "samples.parquet"))
+    root, at = scratch_path(spark, "test-wider"), datetime(2026, 1, 5, tzinfo=timezone.utc)
+    series, want = [], {}
+    for run, (sid, x) in enumerate([(7, [1.0, 2.0]), (8, [1.0, 2.0, 3.0, 4.0])]):
+        series.append({"series_id": sid, "n_features": len(x)})
+        pq.write_table(pa.Table.from_pylist(series, series_type), os.path.join(base, "series.parquet"))
+        rows = [{"sample_id": 10 * run + i, "series_id": s["series_id"], "ts": at, "ingest_ts": at,
+                 "features": [1.0, 2.0, 3.0, 4.0][:s["n_features"]], "label": 2.0} for i, s in enumerate(series)]
+        pq.write_table(pa.Table.from_pylist(rows, sample_type), os.path.join(base, "samples.parquet", f"{run}.parquet"))
+        for r in rows:
+            n, xtx = want.get(r["series_id"], (0, 0.0))
+            want[r["series_id"]] = n + 1, xtx + np.outer(r["features"], r["features"])
+        got = {r["series_id"]: r for r in SS.stream_series_moments(spark, base, root=root).collect()}
+        assert {k: (r["n"], r["xtx"]) for k, r in got.items()} == {
+            k: (n, xtx.ravel().tolist()) for k, (n, xtx) in want.items()}
+
+
 def _arrival_order():
     rows = duck(data_dir(SCALE)).execute(S.CLEAN_SAMPLES_SQL).fetchall()
     by = {}
