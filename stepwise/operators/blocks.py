@@ -20,23 +20,15 @@ def assign_blocks(df: DataFrame, id_col: str, seed=42, n_blocks=10) -> DataFrame
     return df.withColumn("ord", ord_col).withColumn("block_id", block_of(F.col("ord"), n_blocks))
 
 
-MAX_PACKED_ROWS = 1_000_000
+def pack_block_pages(examples: DataFrame, id_col: str = "row_id", page_bits: int = 8) -> DataFrame:
+    """One record per page of a block, holding its rows sorted by ``(ord, row_id)``.
 
-
-def pack_blocks(examples: DataFrame, id_col: str = "row_id",
-                max_rows_per_block: int = MAX_PACKED_ROWS) -> DataFrame:
-    """One record per block holding its rows sorted by ``(ord, row_id)``.
-
-    Each block becomes a single value held by one task, so this is for
-    bounded blocks only (previews, export, small tables); trainers never
-    pack.  Block sizes are counted first (a map-side aggregate) and a block
-    over ``max_rows_per_block`` rows is refused rather than gathered."""
-    biggest = examples.groupBy("block_id").count().agg(F.max("count")).first()[0] or 0
-    if biggest > max_rows_per_block:
-        raise ValueError(f"a block holds {biggest} rows, more than {max_rows_per_block}; "
-                         "train on the unpacked rows instead")
+    A page is a range of ``ord``: its top ``page_bits`` of 32 bits.  Pages in order
+    give the block in visit order, and hashing fills them evenly, so ``page_bits``
+    sets how many rows a record holds: one bit more for twice the table."""
+    page = F.shiftright("ord", 32 - page_bits).cast("int").alias("page")
     rows = F.struct(F.col("ord"), F.col(id_col).alias("row_id"), F.col("features"), F.col("label"))
-    return examples.groupBy("block_id").agg(F.array_sort(F.collect_list(rows)).alias("rows"))
+    return examples.groupBy("block_id", page).agg(F.array_sort(F.collect_list(rows)).alias("rows"))
 
 
 def select_block(examples: DataFrame, block_id: int) -> DataFrame:

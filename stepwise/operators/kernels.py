@@ -22,10 +22,8 @@ import math
 import numpy as np
 
 TREE_MAX_DIM = 16
-# Up to this width serial rules use plain left-to-right float arithmetic (as
-# SQL engines do); the normalised step is discontinuous where the residual
-# changes sign, so its trajectory depends on the last bit of every product.
-PLAIN_FLOAT_MAX_DIM = 8
+# Rows whose residuals are solved for together in wide models.
+SOLVED_ROWS = 64
 
 
 class AffineKernel:
@@ -59,6 +57,18 @@ class AffineKernel:
         raise NotImplementedError
 
 
+def successive_residuals(X: np.ndarray, start: np.ndarray, step: float, reach: np.ndarray) -> np.ndarray:
+    """Residual of each row under the weights that the rows before it leave.
+
+    ``start`` holds the residuals without those updates.  Row ``k`` takes
+    ``step * reach[i - k - 1] * (x_i . x_k)`` times its own residual off that of a
+    later row ``i``, which is a triangular system."""
+    m = len(X)
+    lag = np.arange(m)[:, None] - np.arange(m)
+    taken = np.where(lag > 0, reach[np.maximum(lag - 1, 0)] * (X @ X.T), 0.0)
+    return np.linalg.solve(np.eye(m) + step * taken, start)
+
+
 class SGDKernel(AffineKernel):
     name = "sgd"
 
@@ -79,13 +89,11 @@ class SGDKernel(AffineKernel):
 
     def fold_sequential(self, M, X, y):
         M = M.copy()
-        d = X.shape[1]
-        top, last = M[:d], M[d]
-        a2 = 2.0 * self.alpha
-        for i in range(X.shape[0]):
-            x = X[i]
-            r = x @ top - y[i] * last
-            top -= a2 * np.outer(x, r)
+        d, a2 = X.shape[1], 2.0 * self.alpha
+        for first in range(0, len(X), SOLVED_ROWS):
+            x, t = X[first:first + SOLVED_ROWS], y[first:first + SOLVED_ROWS]
+            r = successive_residuals(x, x @ M[:d] - np.outer(t, M[d]), a2, np.ones(len(x)))
+            M[:d] -= a2 * (x.T @ r)
         return M
 
     def initial_state(self, d, weights=None, velocity=None):
@@ -128,15 +136,17 @@ class MomentumKernel(AffineKernel):
 
     def fold_sequential(self, M, X, y):
         M = M.copy()
-        d = X.shape[1]
-        a2 = 2.0 * self.alpha
-        b = self.beta
-        for i in range(X.shape[0]):
-            x = X[i]
-            r = x @ M[:d] - y[i] * M[2 * d]
-            vnew = b * M[d:2 * d] + a2 * np.outer(x, r)
-            M[d:2 * d] = vnew
-            M[:d] -= vnew
+        d, a2 = X.shape[1], 2.0 * self.alpha
+        for first in range(0, len(X), SOLVED_ROWS):
+            x, t = X[first:first + SOLVED_ROWS], y[first:first + SOLVED_ROWS]
+            w, v = M[:d], M[d:2 * d]
+            power = self.beta ** np.arange(len(x) + 1)
+            reach = np.cumsum(power)             # what a velocity moves in 1, 2, ... rows
+            coasted = self.beta * np.r_[0.0, reach[:-1]]
+            start = x @ w - coasted[:-1, None] * (x @ v) - np.outer(t, M[2 * d])
+            r = successive_residuals(x, start, a2, reach[:-1])
+            M[:d] = w - coasted[-1] * v - a2 * (x.T @ (reach[:-1][::-1, None] * r))
+            M[d:2 * d] = power[-1] * v + a2 * (x.T @ (power[:-1][::-1, None] * r))
         return M
 
     def initial_state(self, d, weights=None, velocity=None):
@@ -195,32 +205,21 @@ class NormalizedKernel:
         return s
 
     def fold(self, s, X, y):
-        a, eps = self.alpha, self.eps
-        m, d = X.shape
-        if d <= PLAIN_FLOAT_MAX_DIM:
-            w = [float(v) for v in s]
-            rows = X.tolist()
-            ys = y.tolist()
-            for i in range(m):
-                x = rows[i]
-                r = w[0] * x[0]
-                for j in range(1, d):
-                    r += w[j] * x[j]
-                r -= ys[i]
-                g = [2.0 * r * xj for xj in x]
-                gg = g[0] * g[0]
-                for gj in g[1:]:
-                    gg += gj * gj
-                root = math.sqrt(gg + eps)
-                for j in range(d):
-                    w[j] -= a * g[j] / root
-            return np.array(w)
-        w = s.copy()
-        for i in range(m):
-            x = X[i]
-            g = 2.0 * (w @ x - y[i]) * x
-            w -= a * g / math.sqrt(g @ g + eps)
-        return w
+        """Sums run from left to right at every width, as in SQL: the rule jumps
+        where the residual changes sign, so the last bit of a product matters."""
+        w = [float(v) for v in s]
+        for x, target in zip(X.tolist(), y.tolist()):
+            r = 0.0
+            for wj, xj in zip(w, x):
+                r += wj * xj
+            slope = 2.0 * (r - target)
+            g = [slope * xj for xj in x]
+            gg = 0.0
+            for gj in g:
+                gg += gj * gj
+            root = math.sqrt(gg + self.eps)
+            w = [wj - self.alpha * gj / root for wj, gj in zip(w, g)]
+        return np.array(w)
 
     def split_state(self, s, d):
         return {"weight": s[:d]}

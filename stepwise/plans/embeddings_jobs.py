@@ -44,9 +44,9 @@ def assign_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.assign_blocks(raw, "vec_id", SEED, N_BLOCKS).select("vec_id", "block_id", "ord")
 
 
-def pack_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each block's valid rows in one record, sorted by (ord, row_id)."""
-    return B.pack_blocks(blocked(spark, base_dir)).select("block_id", "rows")
+def pack_block_pages(spark: SparkSession, base_dir: str, page_bits: int = 8) -> DataFrame:
+    """Each block's valid rows in visit order, packed into one record per page."""
+    return B.pack_block_pages(blocked(spark, base_dir), page_bits=page_bits)
 
 
 def select_block(spark: SparkSession, base_dir: str, block_id: int = 3) -> DataFrame:
@@ -232,11 +232,11 @@ SELECT vec_id,
 FROM g
 """
 
-PACKED_BLOCKS_SQL = _VALID_EMBEDDINGS + """
+PACKED_PAGES_SQL = _VALID_EMBEDDINGS + """
 , b AS (SELECT ('0x' || substr(md5('42:' || vec_id), 1, 8))::BIGINT AS ord, vec_id, x, y FROM v)
-SELECT (ord % 10)::INTEGER AS block_id,
+SELECT (ord % 10)::INTEGER AS block_id, (ord >> 24)::INTEGER AS page,
        list({'ord': ord, 'row_id': vec_id, 'features': x, 'label': y} ORDER BY ord, vec_id) AS rows
-FROM b GROUP BY ord % 10
+FROM b GROUP BY ord % 10, ord >> 24
 """
 
 # Poisson(30) CDF built term by term (pmf_k = pmf_{k-1} * 30 / k), then the

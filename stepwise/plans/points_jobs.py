@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.operators.blocks import preview as top_rows
-from stepwise.operators.folds import ordered_fold
+from stepwise.operators.folds import arrange_for_fold, ordered_fold
 from stepwise.functions.hashing import poisson_multiplicity, seeded_hash
 from stepwise.operators.blocks import resample_uniform
 from stepwise.operators.kernels import KernelByGroup, MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps, refine_divergence,
                                          blocks_from_moments, collect_moments, fit_batch,
                                          fit_minibatch, fit_minibatch_resampled, fit_momentum,
-                                         fit_normalized_serial, fit_sgd, mse_of_models,
+                                         fit_normalized_averaged, fit_sgd, mse_of_models,
                                          run_affine_epochs, trace_frame, weights_frame)
 from stepwise.plans.common import write_table
 from stepwise.session import scratch_path
@@ -131,10 +131,11 @@ def points_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     return _finish(spark, base_dir, "points_momentum", fit, velocity=True)
 
 
-def points_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The normalised step 0.0025 as one serial chain through all blocks."""
-    fit = fit_normalized_serial(clean_examples(spark, base_dir), D, 0.0025, 3, N_BLOCKS)
-    return _finish(spark, base_dir, "points_normalized", fit)
+def points_normalized_averaged(spark: SparkSession, base_dir: str, n_blocks: int = N_BLOCKS) -> DataFrame:
+    """The normalised step 0.0025 with blocks trained side by side and averaged
+    after each of three epochs."""
+    fit = fit_normalized_averaged(clean_examples(spark, base_dir, n_blocks=n_blocks), D, 0.0025, 3, n_blocks)
+    return _finish(spark, base_dir, "points_normalized_averaged", fit, with_block=False)
 
 
 # --- optimiser runs -------------------------------------------------------
@@ -166,7 +167,8 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
     family rather than one per run: batch runs share one moments aggregate;
     mini-batch runs one aggregate keyed by (run, block); resampled runs one
     keyed by (run, epoch, block); SGD and momentum runs one affine fold keyed
-    by (run, block); normalised runs one serial fold per run.  With
+    by (run, block); normalised runs one serial fold per (run, block) and epoch,
+    whose end weights are averaged.  With
     ``locate_divergence`` a diverged SGD or momentum run is replayed to find
     the first block in which a single row update left the bound.  The family
     jobs are independent and are submitted a few at a time."""
@@ -236,26 +238,26 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
         return fits
 
     def normalized_runs():
-        fits = {}
         rs = fam["normalized"]
         kernels = {int(r["run_id"]): NormalizedKernel(float(r["alpha"])) for r in rs}
-        out = ordered_fold(_per_run(ex, rs, with_epochs=True), ["run_id"],
-                           ["epoch", "block_id", "ord", "row_id"], KernelByGroup(kernels),
-                           seg_cols=["epoch", "block_id"], init_state=[0.0] * D).collect()
-        ends = {}
-        for row in out:
-            ends[(int(row["run_id"]), int(row["epoch"]), int(row["block_id"]))] = \
-                np.asarray(row["state"], dtype=float)
-        for r in rs:
-            rid = int(r["run_id"])
-            fit = Fit("normalized", np.zeros(D))
-            w = np.zeros(D)
-            for e in range(1, int(r["epochs"]) + 1):
-                for b in range(int(r["n_blocks"])):
-                    w = ends.get((rid, e, b), w)
-                    fit.record(e, b, w)
-            fit.weights = w
-            fits[r["run_id"]] = fit
+        fits = {r: Fit("normalized", np.zeros(D)) for r in kernels}
+        group, order = ["run_id", "block_id"], ["ord", "row_id"]
+        arranged = arrange_for_fold(_per_run(ex, rs), group, order).persist()
+        try:
+            for e in range(1, max(int(r["epochs"]) for r in rs) + 1):
+                training = [int(r["run_id"]) for r in rs if int(r["epochs"]) >= e]
+                start = F.create_map(*[F.lit(v) for r in training for v in (r, fits[r].weights.tolist())])
+                rows = arranged.where(F.col("run_id").isin(training)).withColumn("start", start[F.col("run_id")])
+                ends = ordered_fold(rows, group, order, KernelByGroup(kernels), init_col="start",
+                                    arranged=True).orderBy(*group).collect()
+                for r in training:
+                    blocks = [b for b in ends if b["run_id"] == r]
+                    if blocks:
+                        fits[r].weights = (sum(b["n_rows"] * np.array(b["state"]) for b in blocks)
+                                           / sum(b["n_rows"] for b in blocks))
+                    fits[r].record(e, None, fits[r].weights)
+        finally:
+            arranged.unpersist()
         return fits
 
     jobs = []
@@ -285,11 +287,15 @@ def run_all(spark: SparkSession, base_dir: str, locate_divergence: bool = False)
     """Fit every valid run; returns (runs frame, [(run, fit)], valid points)."""
     runs, valid = _valid_runs(spark, base_dir)
     vp = P.valid_points(_points(spark, base_dir)).persist()
-    fits = fit_runs(vp, valid, locate_divergence)
+    try:
+        fits = fit_runs(vp, valid, locate_divergence)
+    except BaseException:
+        vp.unpersist()
+        raise
     return runs, [(r, fits[r["run_id"]]) for r in valid], vp
 
 
-def points_compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+def points_compare_runs_averaged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final weights, training MSE and divergence of every valid run."""
     runs, fits, vp = run_all(spark, base_dir)
     try:
@@ -316,7 +322,7 @@ def points_compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def divergence_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def divergence_report_averaged(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every diverging run, the first epoch and block after which a
     weight was non-finite or above 1e6 in magnitude."""
     _, fits, vp = run_all(spark, base_dir, locate_divergence=True)
@@ -331,7 +337,7 @@ SWEEP_METHODS = ("batch", "sgd", "minibatch", "momentum", "normalized")
 SWEEP_ALPHAS = (0.0001, 0.001, 0.01, 0.1, 1.0)
 
 
-def alpha_sweep_points(spark: SparkSession, base_dir: str) -> DataFrame:
+def alpha_sweep_points_averaged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every method at every step size: final training MSE and divergence.
     The 25 configurations run as one job per method family (see
     :func:`fit_runs`) and share one scoring pass."""
@@ -393,7 +399,7 @@ def standard_runs() -> list[dict]:
     return out
 
 
-def convergence_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+def convergence_gap_averaged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance of each trainer's final weights from the least-squares
     optimum, and its excess training MSE.  The six trainers run as one job
     per method family and share one scoring pass with the optimum."""

@@ -57,15 +57,84 @@ def test_points_momentum_and_resume(spark, clean_points):
     assert np.allclose(_weights(resumed, "velocity"), v, rtol=1e-8, atol=1e-12)
 
 
-def test_points_normalized(spark, clean_points):
-    w = np.zeros(2)
-    for _ in range(3):
-        for rows in _visit(clean_points):
-            w = serial.normalized(rows, w, 0.0025)
-    got = _weights(P.points_normalized(spark, data_dir(SCALE)))
+def _serial_run(blocks, method, alpha, epochs, beta=0.0):
+    """Final weights of a run, or the (epoch, block) in which it left the bound."""
+    w, v = np.zeros(2), np.zeros(2)
+    for e in range(1, epochs + 1):
+        if method == "batch":
+            w = serial.mean_gradient_step([r for rows in blocks for r in rows], w, alpha)
+        elif method == "normalized":
+            w = sum(len(rows) * serial.normalized(rows, w, alpha) for rows in blocks) / sum(map(len, blocks))
+        for b, rows in enumerate(blocks if method in ("sgd", "minibatch", "momentum") else []):
+            if method == "minibatch":
+                w = serial.mean_gradient_step(rows, w, alpha)
+            for row in rows if method != "minibatch" else []:
+                if method == "sgd":
+                    w = serial.sgd([row], w, alpha)
+                else:
+                    w, v = serial.momentum([row], w, v, alpha, beta)
+                if not (np.abs(w) <= 1e6).all():
+                    return None, (e, b)
+            if not (np.abs(w) <= 1e6).all():
+                return None, (e, b)
+        if not (np.abs(w) <= 1e6).all():
+            return None, (e, None)
+    return w, None
+
+
+def _mse(points, w):
+    return float(np.mean([(np.dot(w, x) - y) ** 2 for x, y in points.values()]))
+
+
+def test_points_normalized_averaged(spark, clean_points):
+    w, _ = _serial_run(_visit(clean_points), "normalized", 0.0025, 3)
+    got = _weights(P.points_normalized_averaged(spark, data_dir(SCALE)))
     assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
 
 
+def test_step_size_sweep(spark, clean_points):
+    rows = P.alpha_sweep_points_averaged(spark, data_dir(SCALE)).collect()
+    assert len(rows) == 25
+    for r in rows:
+        w, left = _serial_run(_visit(clean_points), r["method"], r["alpha"],
+                              10 if r["method"] == "batch" else 3, 0.9)
+        assert r["diverged"] == (left is not None), r
+        assert r["mse"] is None if left else math.isclose(r["mse"], _mse(clean_points, w), rel_tol=1e-7), r
+
+
+def test_gap_to_the_optimum(spark, clean_points):
+    X, y = (np.array(c) for c in zip(*clean_points.values()))
+    best = np.linalg.lstsq(X, y, rcond=None)[0]
+    got = {r["method"]: r for r in P.convergence_gap_averaged(spark, data_dir(SCALE)).collect()}
+    assert len(got) == 6
+    for run in P.standard_runs():
+        if run["method_norm"] == "minibatch_resampled":
+            continue
+        w, _ = _serial_run(_visit(clean_points), run["method_norm"], run["alpha"], run["epochs"], run["beta"])
+        r = got[run["method_norm"]]
+        assert math.isclose(r["gap"], np.linalg.norm(w - best), rel_tol=1e-5), r
+        assert math.isclose(r["excess_mse"], _mse(clean_points, w) - _mse(clean_points, best),
+                            rel_tol=1e-4, abs_tol=1e-9), r
+
+
+def test_runs_and_where_they_diverge(spark, clean_points):
+    """Runs of all kinds, two of which leave the bound."""
+    base = {"beta": 0.5, "rate": None, "n_blocks": 10, "seed": 42, "carry_gradient": False, "float32_scale": False}
+    runs = [base | {"run_id": i, "method_norm": m, "alpha": a, "epochs": e} for i, (m, a, e) in enumerate(
+        [("sgd", 0.01, 2), ("sgd", 2.0, 2), ("momentum", 1.0, 1), ("normalized", 0.01, 1), ("normalized", 0.001, 3)])]
+    points = spark.createDataFrame([(i, *x, y) for i, (x, y) in clean_points.items()],
+                                   "row_id bigint, x1 double, x2 double, y double")
+    fits = P.fit_runs(points, runs, locate_divergence=True)
+    left = 0
+    for r in runs:
+        w, at = _serial_run(_visit(clean_points), r["method_norm"], r["alpha"], r["epochs"], r["beta"])
+        fit = fits[r["run_id"]]
+        assert fit.diverged == (at is not None)
+        assert fit.diverged_at == at if at else np.allclose(fit.weights, w, rtol=1e-9)
+        left += at is not None
+    assert left == 2
+
+
 def test_points_minibatch_and_batch(spark, clean_points):
     w = np.zeros(2)
     for _ in range(3):

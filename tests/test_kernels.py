@@ -145,3 +145,23 @@ def test_chunked_block_sgd_equals_unchunked(spark):
     a = T.fit_sgd(ex, 2, 0.05, 3, 4, rows_per_chunk=None).weights
     b = T.fit_sgd(ex, 2, 0.05, 3, 4, rows_per_chunk=5).weights
     assert np.allclose(a, b, rtol=1e-11, atol=1e-13)
+
+
+@pytest.mark.parametrize("n_rows", [1, 64, 200])
+@pytest.mark.parametrize("kernel", [SGDKernel(0.003), MomentumKernel(0.0005, 0.9), MomentumKernel(0.003, 0.0)])
+def test_wide_rows_are_solved_in_groups(kernel, n_rows):
+    rng = np.random.default_rng(5)
+    X, y = rng.normal(size=(n_rows, 30)), rng.normal(size=n_rows)
+    state = kernel.initial_state(30, rng.normal(size=30))
+    one_by_one = state
+    for row in kernel.row_matrices(X, y):
+        one_by_one = row @ one_by_one
+    assert np.allclose(kernel.fold_sequential(np.eye(len(state)), X, y) @ state, one_by_one, rtol=1e-9, atol=1e-12)
+
+
+def test_normalized_steps_do_not_depend_on_width():
+    rng = np.random.default_rng(6)
+    X, y = rng.normal(size=(500, 3)), rng.normal(size=500)
+    narrow = NormalizedKernel(0.01).fold(np.zeros(3), X, y)
+    wide = NormalizedKernel(0.01).fold(np.zeros(20), np.hstack([X, np.zeros((500, 17))]), y)
+    assert narrow.tolist() == wide[:3].tolist()

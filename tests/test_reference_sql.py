@@ -37,7 +37,7 @@ CASES = [
     (N.synth_linear, N.LINEAR_TABLE_SQL),
     (S.score_samples_latest_models, S.SAMPLE_SCORES_SQL),
     (S.series_model_scores, S.HOLDOUT_SCORES_SQL),
-    (E.pack_blocks, E.PACKED_BLOCKS_SQL),
+    (E.pack_block_pages, E.PACKED_PAGES_SQL),
     (E.resample, E.POISSON_MULTIPLICITIES_SQL),
     (lambda spark, d: lateness.late_rows(
         spark.read.parquet(f"{d}/samples.parquet")), lateness.LATE_FEED_ROWS_SQL),
