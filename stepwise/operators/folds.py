@@ -5,12 +5,11 @@
 ``mapInArrow``: memory per task is one Arrow batch plus the kernel state, so a
 group never has to fit in memory, and Spark's sort spills as needed.
 
-``affine_fold`` is the parallel form for affine kernels (SGD, momentum).  A
-group with more than ``rows_per_chunk`` rows is cut into contiguous chunks of
-its visit order (by the leading order column), each chunk is folded into an
-affine map in its own task, and the chunk maps are composed in order with a
-bounded fan-in tree.  A hot group therefore spreads over many tasks while the
-result stays exactly that of the serial loop.
+``affine_fold`` is the parallel form for affine kernels (SGD, momentum).  Rows are
+range-partitioned by (group, order), so partitions are even whatever the groups'
+sizes, and a hot group spreads over as many of them as it needs.  Each partition
+folds its part of a group into an affine map, and a group's maps are composed in
+order, which gives exactly the result of the serial loop.
 """
 
 from __future__ import annotations
@@ -24,10 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepwise.operators.kernels import compose
-from stepwise.session import scratch_path, ship_package
+from stepwise.session import ship_package
 
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
-DEFAULT_FANOUT = 64
 OUT_BATCH = 4096
 
 
@@ -185,119 +182,75 @@ def ordered_fold(examples: DataFrame, group_cols, order_cols, kernel, *, seg_col
     return data.mapInArrow(fn, T.StructType(out_fields))
 
 
-def _compose_group_fn(key_cols):
-    def run(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values("chunk")
-        d = int(pdf["d"].iloc[0])
-        maps = []
-        for st in pdf["state"]:
-            arr = np.asarray(st, dtype=float)
-            D = int(round(math.sqrt(arr.size)))
-            maps.append(arr.reshape(D, D))
-        M = compose(maps)
-        row = {c: [pdf[c].iloc[0]] for c in key_cols}
-        row["chunk"] = [int(pdf["chunk"].iloc[0])]
-        row["n_rows"] = [int(pdf["n_rows"].sum())]
-        row["d"] = [d]
-        row["state"] = [M.ravel().tolist()]
-        return pd.DataFrame(row)
-    return run
+def arrange_by_range(examples: DataFrame, group_cols, order_cols, parts: int | None = None) -> DataFrame:
+    """Rows in (group, order) order over even partitions, with the partition's
+    number as ``chunk``: a group's chunks follow each other in visit order."""
+    order = list(dict.fromkeys([*group_cols, *order_cols]))
+    dealt = examples.repartitionByRange(*([parts] if parts else []), *order)
+    return dealt.sortWithinPartitions(*order).withColumn("chunk", F.spark_partition_id().cast("bigint"))
 
 
-HOT_GROUP_BROADCAST_ROWS = 1_000_000
-
-
-def _chunk_column(examples: DataFrame, group_cols, lead: F.Column, rows_per_chunk: int):
-    """Adds ``chunk``: 0 for groups of at most ``rows_per_chunk`` rows; for a
-    bigger group, ``ceil(n / rows_per_chunk)`` equal ranges of its lead value
-    (contiguous in visit order because the lead is the leading order key).
-
-    Returns (chunked frame, largest number of chunks).  One aggregation over
-    the group and lead columns only; only hot groups carry chunk parameters,
-    and there are at most ``total rows / rows_per_chunk`` of them, which
-    bounds the table joined back (broadcast when that bound is small)."""
-    stats = (examples.select(*group_cols, lead.cast("double").alias("_lead"))
-             .groupBy(*group_cols)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_lead").alias("_lo"),
-                  F.max("_lead").alias("_hi")))
-    stats = stats.persist()
-    top_row = stats.agg(F.max("_n").alias("top"), F.sum("_n").alias("total")).first()
-    top = int(top_row["top"] or 0)
-    total = int(top_row["total"] or 0)
-    if top <= rows_per_chunk:
-        stats.unpersist()
-        return examples.withColumn("chunk", F.lit(0).cast("bigint")), 1
-    # the hot groups' parameters go to a small table in the shared folder, so
-    # the cached statistics can be released now
-    spark = examples.sparkSession
-    hot_path = scratch_path(spark, "hot-groups")
-    stats.where(F.col("_n") > F.lit(rows_per_chunk)).write.parquet(hot_path)
-    stats.unpersist()
-    hot = spark.read.parquet(hot_path)
-    if total // rows_per_chunk <= HOT_GROUP_BROADCAST_ROWS:
-        hot = F.broadcast(hot)
-    n_chunks = F.ceil(F.col("_n") / F.lit(float(rows_per_chunk)))
-    joined = examples.withColumn("_lead", lead.cast("double")).join(hot, list(group_cols), "left")
-    span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    chunk = F.when(F.col("_n").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.least(F.floor((F.col("_lead") - F.col("_lo")) * n_chunks / span).cast("bigint"),
-                (n_chunks - F.lit(1)).cast("bigint")))
-    out = joined.withColumn("chunk", chunk).drop("_lead", "_n", "_lo", "_hi")
-    return out, max(1, math.ceil(top / rows_per_chunk))
-
-
-def affine_fold(examples: DataFrame, group_cols, order_cols, kernel, *, lead=None,
-                rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
-                fanout: int = DEFAULT_FANOUT) -> DataFrame:
+def _in_chunk_order(maps: DataFrame, group_cols) -> DataFrame:
+    dealt = maps.repartition(*group_cols) if group_cols else maps.repartition(1)
+    return dealt.sortWithinPartitions(*group_cols, "chunk")
+
+
+def _as_map(flat) -> np.ndarray:
+    side = math.isqrt(len(flat))
+    return np.asarray(flat, dtype=float).reshape(side, side)
+
+
+def _keys(batch: pa.RecordBatch, group_cols) -> list[tuple]:
+    return list(zip(*[batch.column(c).to_pylist() for c in group_cols])) if group_cols else [()] * batch.num_rows
+
+
+def _united(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The consecutive maps of one group as one row."""
+    whole = compose([_as_map(m) for m in rows.column("state").to_pylist()]).ravel().tolist()
+    new = {"n_rows": sum(rows.column("n_rows").to_pylist()), "state": whole}
+    return pa.RecordBatch.from_arrays(
+        [pa.array([new[f.name]], f.type) if f.name in new else rows.column(f.name).slice(0, 1)
+         for f in rows.schema], schema=rows.schema)
+
+
+def compose_maps(maps: DataFrame, group_cols) -> DataFrame:
+    """One map per group from those of its chunks; groups of one chunk pass."""
+    ship_package(maps.sparkSession)
+
+    def run(batches):
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if last is not None:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            keys = _keys(batch, group_cols)
+            first = [i for i, key in enumerate(keys) if i == 0 or key != keys[i - 1]] + [len(keys)]
+            runs = list(zip(first, first[1:]))
+            alone = np.zeros(len(keys), dtype=bool)
+            alone[[a for a, b in runs[:-1] if b == a + 1]] = True
+            yield batch.filter(pa.array(alone))
+            for a, b in runs[:-1]:
+                if b > a + 1:
+                    yield _united(batch.slice(a, b - a))
+            # The last group may go on in the next batch.
+            last = _united(batch.slice(runs[-1][0]))
+        if last is not None:
+            yield last
+
+    return _in_chunk_order(maps, group_cols).mapInArrow(run, maps.schema).drop("chunk")
+
+
+def affine_fold(examples: DataFrame, group_cols, order_cols, kernel, *, parts: int | None = None) -> DataFrame:
     """One affine map per group for an affine kernel, exactly equal to
     folding the group's rows serially in ``order_cols`` order.
 
-    ``lead`` is the leading order column (numeric or timestamp); when given,
-    groups with more than ``rows_per_chunk`` rows are cut into chunks of the
-    lead's range, folded in parallel and composed.  Returns
-    ``group_cols + [n_rows, d, state]`` where ``state`` is the flat map.
-    """
+    ``parts`` is the number of tasks, by default the session's number of shuffle
+    partitions.  Returns ``group_cols + [n_rows, d, state]`` where ``state`` is the
+    flat map."""
     group_cols = _col_names(group_cols)
-    if lead is None or rows_per_chunk is None:
-        chunked = examples.withColumn("chunk", F.lit(0).cast("bigint"))
-        max_chunks = 1
-    else:
-        lead_col = F.col(lead) if isinstance(lead, str) else lead
-        chunked, max_chunks = _chunk_column(examples, group_cols, lead_col, rows_per_chunk)
-    maps = ordered_fold(chunked, group_cols + ["chunk"], order_cols, kernel)
-    if max_chunks <= 1:
-        return maps.drop("chunk")
-    return compose_maps(maps, group_cols, max_chunks, fanout)
-
-
-def compose_maps(maps: DataFrame, group_cols, max_chunks: int, fanout: int = DEFAULT_FANOUT):
-    """Compose chunk maps per group in chunk order with a tree of fan-in
-    ``fanout``; every grouped step holds at most ``fanout`` maps."""
-    spark = maps.sparkSession
-    ship_package(spark)
-    schema = maps.schema
-    level = maps
-    remaining = max_chunks
-    while remaining > fanout:
-        level = level.withColumn("_parent", F.floor(F.col("chunk") / F.lit(fanout)).cast("bigint"))
-        fn = _compose_group_fn(group_cols + ["_parent"])
-        out_schema = T.StructType([schema[c] for c in group_cols]
-                                  + [T.StructField("_parent", T.LongType()),
-                                     T.StructField("chunk", T.LongType()),
-                                     schema["n_rows"], schema["d"], schema["state"]])
-        level = (level.groupBy(*group_cols, "_parent").applyInPandas(fn, out_schema)
-                 .withColumn("chunk", F.col("_parent")).drop("_parent"))
-        remaining = math.ceil(remaining / fanout)
-    fn = _compose_group_fn(group_cols)
-    out_schema = T.StructType([schema[c] for c in group_cols]
-                              + [T.StructField("chunk", T.LongType()),
-                                 schema["n_rows"], schema["d"], schema["state"]])
-    if group_cols:
-        final = level.groupBy(*group_cols).applyInPandas(fn, out_schema)
-    else:
-        final = level.groupBy(F.lit(0).alias("_all")).applyInPandas(fn, out_schema)
-    return final.drop("chunk")
+    arranged = arrange_by_range(examples, group_cols, order_cols, parts)
+    return compose_maps(ordered_fold(arranged, group_cols + ["chunk"], order_cols, kernel, arranged=True), group_cols)
 
 
 def _apply_fn(group_cols, kernel, state_cols, with_init):
@@ -367,57 +320,40 @@ def explode_state(df: DataFrame, group_cols, value_cols, dim_name: str = "dim")
     return out.withColumn(dim_name, F.col(dim_name).cast("int"))
 
 
-def _prefix_states_fn(group_cols, kernel, with_init):
-    def run(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values("chunk")
-        d = int(pdf["d"].iloc[0])
-        w0 = None
-        if with_init:
-            iw = pdf["init_weights"].iloc[0]
-            if iw is not None and not (isinstance(iw, float) and math.isnan(iw)):
-                w0 = np.asarray(iw, dtype=float)
-        s = kernel.initial_state(d, w0)
-        starts = []
-        for st in pdf["state"]:
-            starts.append(kernel.split_state(s, d)["weight"].tolist())
-            arr = np.asarray(st, dtype=float)
-            D = int(round(math.sqrt(arr.size)))
-            s = arr.reshape(D, D) @ s
-        out = {c: [pdf[c].iloc[0]] * len(pdf) for c in group_cols}
-        out["chunk"] = pdf["chunk"].tolist()
-        out["start_weights"] = starts
-        return pd.DataFrame(out)
-    return run
-
-
-def chunk_start_states(examples: DataFrame, group_cols, order_cols, kernel, *, lead,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                       init: DataFrame | None = None):
-    """Cut big groups into chunks of their visit order and compute, for each
+def chunk_start_states(examples: DataFrame, group_cols, order_cols, kernel, *,
+                       parts: int | None = None, init: DataFrame | None = None):
+    """Cut groups into chunks of their visit order and compute, for each
     chunk, the SGD weights in force when its first row is reached (the
     composed maps of all earlier chunks applied to the group's start).
 
-    Returns (examples with ``chunk`` and ``start_weights``, max chunks).  A
-    per-row scan that needs the running weights (e.g. scoring each row before
-    learning from it) can then run on every chunk in parallel from its start.
+    Returns the examples with ``chunk`` and ``start_weights``, and the persisted
+    table behind them, for the caller to release.  A per-row scan that needs the
+    running weights (e.g. scoring each row before learning from it) can then run on
+    every chunk in parallel from its start.
     ``init`` holds ``group_cols + [init_weights]``; other groups start at 0."""
-    spark = examples.sparkSession
-    ship_package(spark)
+    ship_package(examples.sparkSession)
     group_cols = _col_names(group_cols)
-    lead_col = F.col(lead) if isinstance(lead, str) else lead
-    chunked, max_chunks = _chunk_column(examples, group_cols, lead_col, rows_per_chunk)
-    if max_chunks <= 1:
-        if init is None:
-            return chunked.withColumn("start_weights", F.lit(None).cast("array<double>")), 1
-        starts = init.select(*group_cols, F.col("init_weights").alias("start_weights"))
-        return chunked.join(starts, group_cols, "left"), 1
-    maps = ordered_fold(chunked, group_cols + ["chunk"], order_cols, kernel)
-    if init is not None:
+    arranged = arrange_by_range(examples, group_cols, order_cols, parts).persist()
+    maps = ordered_fold(arranged, group_cols + ["chunk"], order_cols, kernel, arranged=True)
+    if init is None:
+        maps = maps.withColumn("init_weights", F.lit(None).cast("array<double>"))
+    else:
         maps = maps.join(init.select(*group_cols, "init_weights"), group_cols, "left")
-    fields = [maps.schema[c] for c in group_cols] + [
-        T.StructField("chunk", T.LongType()),
-        T.StructField("start_weights", T.ArrayType(T.DoubleType()))]
-    starts = maps.groupBy(*group_cols).applyInPandas(
-        _prefix_states_fn(group_cols, kernel, init is not None), T.StructType(fields))
-    return chunked.join(starts, group_cols + ["chunk"], "left"), max_chunks
+    schema = T.StructType([maps.schema[c] for c in group_cols + ["chunk"]]
+                          + [T.StructField("start_weights", T.ArrayType(T.DoubleType()))])
+
+    def run(batches):
+        current, state = None, None
+        for batch in batches:
+            starts = []
+            columns = (batch.column(c).to_pylist() for c in ("d", "state", "init_weights"))
+            for key, d, flat, begin in zip(_keys(batch, group_cols), *columns):
+                if key != current:
+                    current, state = key, kernel.initial_state(d, begin)
+                starts.append(kernel.split_state(state, d)["weight"].tolist())
+                state = _as_map(flat) @ state
+            yield pa.record_batch([*[batch.column(c) for c in group_cols + ["chunk"]],
+                                   pa.array(starts, pa.list_(pa.float64()))], names=schema.names)
+
+    starts = _in_chunk_order(maps, group_cols).mapInArrow(run, schema)
+    return arranged.join(starts, group_cols + ["chunk"], "left"), arranged

@@ -6,8 +6,8 @@ with the number of iterations or blocks:
 * batch and block mini-batch descent: one moments aggregation, then a
   model-sized recurrence on the driver;
 * resampled mini-batch: one weighted moments aggregation per (epoch, block);
-* SGD and momentum: one affine map per block (built in parallel, chunked for
-  big blocks), applied in block order once per epoch;
+* SGD and momentum: one affine map per block (built in parallel by
+  tasks of even size), applied in block order once per epoch;
 * normalised step, blocks averaged: one ordered pass per epoch;
 * normalised step, one serial chain: one ordered pass through a single task
   (the rule is sequential by definition).
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stepwise.functions.vectors import vec_dot
 from stepwise.functions.hashing import poisson_multiplicity
 from stepwise.operators.blocks import resample_uniform
-from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, arrange_for_fold,
+from stepwise.operators.folds import (affine_fold, arrange_for_fold,
                                       ordered_fold)
 from stepwise.operators.kernels import MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
@@ -172,13 +172,12 @@ def fit_minibatch_resampled(examples: DataFrame, d: int, alpha: float, epochs: i
 
 
 def block_maps(examples: DataFrame, kernel, id_col: str = "row_id",
-               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK, by=()) -> dict:
+               parts: int | None = None, by=()) -> dict:
     """Affine map of every block's rows in ``(ord, id)`` order, on the driver
     as ``{block_id: (n_rows, D x D array)}`` (model-sized).  With ``by``
     (e.g. a run id) the keys are ``(by..., block_id)`` tuples."""
     group = list(by) + ["block_id"]
-    maps = affine_fold(examples, group, ["ord", id_col], kernel, lead="ord",
-                       rows_per_chunk=rows_per_chunk)
+    maps = affine_fold(examples, group, ["ord", id_col], kernel, parts=parts)
     out = {}
     for row in maps.collect():
         arr = np.asarray(row["state"], dtype=float)
@@ -291,11 +290,11 @@ def refine_divergence(fit: Fit, examples: DataFrame, kernel, maps: dict, d: int,
 
 def fit_sgd(examples: DataFrame, d: int, alpha: float, epochs: int = 3, n_blocks: int = 10,
             *, id_col: str = "row_id", init=None, first_epoch: int = 1,
-            rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> Fit:
+            parts: int | None = None) -> Fit:
     """Row-wise SGD over hash blocks: per row ``w <- w - alpha * g``; each block
     continues from the previous block's weights."""
     kernel = SGDKernel(alpha)
-    maps = block_maps(examples, kernel, id_col, rows_per_chunk)
+    maps = block_maps(examples, kernel, id_col, parts)
     epoch_range = range(first_epoch, first_epoch + epochs)
     fit = run_affine_epochs(maps, kernel, d, epoch_range, n_blocks, init)
     return refine_divergence(fit, examples, kernel, maps, d, epoch_range, n_blocks, init,
@@ -305,11 +304,11 @@ def fit_sgd(examples: DataFrame, d: int, alpha: float, epochs: int = 3, n_blocks
 def fit_momentum(examples: DataFrame, d: int, alpha: float, beta: float = 0.9,
                  epochs: int = 3, n_blocks: int = 10, *, id_col: str = "row_id",
                  init=None, init_velocity=None, first_epoch: int = 1,
-                 rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> Fit:
+                 parts: int | None = None) -> Fit:
     """Row-wise momentum: ``v <- beta v + alpha g``, ``w <- w - v``; velocity
     carries across blocks and epochs."""
     kernel = MomentumKernel(alpha, beta)
-    maps = block_maps(examples, kernel, id_col, rows_per_chunk)
+    maps = block_maps(examples, kernel, id_col, parts)
     epoch_range = range(first_epoch, first_epoch + epochs)
     fit = run_affine_epochs(maps, kernel, d, epoch_range, n_blocks, init, init_velocity)
     return refine_divergence(fit, examples, kernel, maps, d, epoch_range, n_blocks, init,

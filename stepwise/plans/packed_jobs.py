@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.operators.folds import DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps, explode_state
+from stepwise.operators.folds import affine_fold, apply_maps, explode_state
 from stepwise.operators.kernels import BlockMapKernel, SGDKernel
 from stepwise.sources import packed as PK
 from stepwise.sources.samples import read_series
@@ -35,21 +35,20 @@ def packed_blocks_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return PK.packed_blocks_audit(_blocks(spark, base_dir), read_series(spark, base_dir))
 
 
-def packed_sgd_states(examples: DataFrame, rows_per_chunk=DEFAULT_ROWS_PER_CHUNK,
+def packed_sgd_states(examples: DataFrame, parts=None,
                       init: DataFrame | None = None) -> DataFrame:
     """Per-series SGD state after the valid rows of ``examples`` (from
     :func:`stepwise.sources.packed.packed_examples`), in send order."""
     kernel = SGDKernel(SGD_ALPHA)
-    maps = affine_fold(examples, ["series_id"], ORDER, kernel,
-                       lead=F.unix_micros(F.col("sent_ts")), rows_per_chunk=rows_per_chunk)
+    maps = affine_fold(examples, ["series_id"], ORDER, kernel, parts=parts)
     return apply_maps(maps, ["series_id"], kernel, init)
 
 
 def packed_blocks_sgd(spark: SparkSession, base_dir: str,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      parts: int | None = None) -> DataFrame:
     """One SGD model per series over its shipped blocks in send order."""
     ex = PK.packed_examples(_blocks(spark, base_dir), read_series(spark, base_dir))
-    st = packed_sgd_states(ex, rows_per_chunk)
+    st = packed_sgd_states(ex, parts)
     return explode_state(st.select("series_id", "n_rows", "weight"), ["series_id"], ["weight"]) \
         .select("series_id", "dim", "weight", "n_rows")
 
@@ -87,15 +86,14 @@ def block_update_maps(examples: DataFrame, alpha: float) -> DataFrame:
 
 
 def packed_blocks_minibatch(spark: SparkSession, base_dir: str,
-                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                            parts: int | None = None) -> DataFrame:
     """One mean-gradient step of 0.1 per shipped block, per series, in send
     order.  Each block's update is an affine map built from its moments; the
     maps of a series are composed in order (chunked for a hot series)."""
     ex = PK.packed_examples(_blocks(spark, base_dir), read_series(spark, base_dir))
     maps = block_update_maps(ex, MINIBATCH_ALPHA)
     kernel = BlockMapKernel()
-    composed = affine_fold(maps, ["series_id"], ["sent_ts", "block_id"], kernel,
-                           lead=F.unix_micros(F.col("sent_ts")), rows_per_chunk=rows_per_chunk)
+    composed = affine_fold(maps, ["series_id"], ["sent_ts", "block_id"], kernel, parts=parts)
     st = apply_maps(composed, ["series_id"], kernel)
     return explode_state(st.select("series_id", F.col("n_rows").alias("n_updates"), "weight"),
                          ["series_id"], ["weight"]).select("series_id", "dim", "weight",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepwise.functions.hashing import utc_date
-from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps,
+from stepwise.operators.folds import (affine_fold, apply_maps,
                                       explode_state, ordered_fold)
 from stepwise.operators.kernels import AdagradKernel, MomentumKernel, NormalizedKernel, SGDKernel
 from stepwise.operators.moments import moments
@@ -37,10 +37,6 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.read_clean_samples(spark, base_dir, keep_dims=True)
 
 
-def _lead():
-    return F.unix_micros(F.col("ts"))
-
-
 # --- ingest -----------------------------------------------------------------
 
 def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
@@ -142,17 +138,17 @@ def _last_ts(ex: DataFrame) -> DataFrame:
     return ex.groupBy("series_id").agg(F.max("ts").alias("trained_through"))
 
 
-def _affine_models(ex: DataFrame, kernel, rows_per_chunk, init=None) -> DataFrame:
-    maps = affine_fold(ex, ["series_id"], ORDER, kernel, lead=_lead(),
-                       rows_per_chunk=rows_per_chunk)
+def _affine_models(ex: DataFrame, kernel, parts, init=None) -> DataFrame:
+    maps = affine_fold(ex, ["series_id"], ORDER, kernel,
+                       parts=parts)
     return apply_maps(maps, ["series_id"], kernel, init)
 
 
 def series_sgd_models(spark: SparkSession, base_dir: str,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      parts: int | None = None) -> DataFrame:
     """One SGD model per series (step 0.01, one pass in time order)."""
     ex = clean(spark, base_dir)
-    st = materialize(spark, _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk)
+    st = materialize(spark, _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), parts)
                      .join(_last_ts(ex), "series_id"), "series_sgd_models")
     _append_snapshots(spark, base_dir, st, "sgd", "series_sgd_models")
     return explode_state(st.select("series_id", "n_rows", "weight"), ["series_id"], ["weight"]) \
@@ -160,11 +156,11 @@ def series_sgd_models(spark: SparkSession, base_dir: str,
 
 
 def series_momentum_models(spark: SparkSession, base_dir: str,
-                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                           parts: int | None = None) -> DataFrame:
     """One momentum model per series (step 0.001, beta 0.9), with velocity."""
     ex = clean(spark, base_dir)
     st = materialize(spark, _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA),
-                                           rows_per_chunk).join(_last_ts(ex), "series_id"),
+                                           parts).join(_last_ts(ex), "series_id"),
                      "series_momentum_models")
     _append_snapshots(spark, base_dir, st, "momentum", "series_momentum_models")
     return explode_state(st.select("series_id", "n_rows", "weight", "velocity"), ["series_id"],
@@ -337,7 +333,7 @@ def series_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "mse")
 
 
-def _warm_start(spark, base_dir, method, kernel, rows_per_chunk, job):
+def _warm_start(spark, base_dir, method, kernel, parts, job):
     ex = clean(spark, base_dir)
     models = _models_with_previous(spark, base_dir, job)
     latest = M.latest_model_snapshots(models, S.read_series(spark, base_dir)) \
@@ -349,7 +345,7 @@ def _warm_start(spark, base_dir, method, kernel, rows_per_chunk, job):
     new_rows = joined.where(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut"))).drop("_cut")
     init = base.select("series_id", F.col("weights").alias("init_weights"),
                        F.col("velocity").alias("init_velocity"))
-    st = _affine_models(new_rows, kernel, rows_per_chunk, init)
+    st = _affine_models(new_rows, kernel, parts, init)
     last = _last_ts(new_rows)
     st = st.join(last, "series_id").join(
         base.select("series_id", F.col("snapshot_id").alias("base_snapshot_id"),
@@ -358,11 +354,11 @@ def _warm_start(spark, base_dir, method, kernel, rows_per_chunk, job):
 
 
 def series_warm_start_sgd(spark: SparkSession, base_dir: str,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          parts: int | None = None) -> DataFrame:
     """Each series' SGD model continued from its latest usable snapshot on
     the clean samples after that snapshot (from zero when there is none)."""
     st = materialize(spark, _warm_start(spark, base_dir, "sgd", SGDKernel(SERIES_ALPHA["sgd"]),
-                                        rows_per_chunk, "series_warm_start_sgd"),
+                                        parts, "series_warm_start_sgd"),
                      "series_warm_start_sgd")
     _append_snapshots(spark, base_dir, st, "sgd", "series_warm_start_sgd")
     return explode_state(st.select("series_id", "n_rows", "base_snapshot_id", "weight"),
@@ -371,12 +367,12 @@ def series_warm_start_sgd(spark: SparkSession, base_dir: str,
 
 
 def series_warm_start_momentum(spark: SparkSession, base_dir: str,
-                               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                               parts: int | None = None) -> DataFrame:
     """Each series' momentum model continued from its latest usable snapshot,
     weights and velocity, on the clean samples after it."""
     st = materialize(spark, _warm_start(spark, base_dir, "momentum",
                                         MomentumKernel(SERIES_ALPHA["momentum"], BETA),
-                                        rows_per_chunk, "series_warm_start_momentum"),
+                                        parts, "series_warm_start_momentum"),
                      "series_warm_start_momentum")
     _append_snapshots(spark, base_dir, st, "momentum", "series_warm_start_momentum")
     return explode_state(st.select("series_id", "n_rows", "weight", "velocity"), ["series_id"],
@@ -385,13 +381,13 @@ def series_warm_start_momentum(spark: SparkSession, base_dir: str,
 
 
 def compare_methods_by_series(spark: SparkSession, base_dir: str,
-                              rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                              parts: int | None = None) -> DataFrame:
     """Per series: training MSE of the SGD, momentum and normalised models,
     and which one wins (lowest MSE, ties to the alphabetically first)."""
     ex = clean(spark, base_dir).persist()
-    sgd = _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk) \
+    sgd = _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), parts) \
         .select("series_id", F.lit("sgd").alias("method"), "weight")
-    mom = _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA), rows_per_chunk) \
+    mom = _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA), parts) \
         .select("series_id", F.lit("momentum").alias("method"), "weight")
     nor = _normalized_states(ex).select("series_id", F.lit("normalized").alias("method"),
                                         "weight")
@@ -488,7 +484,7 @@ def _weights_by_series(exploded: DataFrame, method: str) -> DataFrame:
 
 
 def series_holdout_by_method(spark: SparkSession, base_dir: str,
-                             rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                             parts: int | None = None) -> DataFrame:
     """Out-of-sample comparison of the per-series trainers: each method is
     fitted on a series' clean samples before 2026-03-01 and scored on the
     later ones.  One row per (series with both kinds of rows, method in batch,
@@ -500,9 +496,9 @@ def series_holdout_by_method(spark: SparkSession, base_dir: str,
     split = F.timestamp_seconds(F.lit(FORECAST_SPLIT_EPOCH_SECONDS))
     train = ex.where(F.col("ts") < split)
     hold = ex.where(F.col("ts") >= split)
-    sgd = _affine_models(train, SGDKernel(SERIES_ALPHA["sgd"]), rows_per_chunk) \
+    sgd = _affine_models(train, SGDKernel(SERIES_ALPHA["sgd"]), parts) \
         .select("series_id", F.lit("sgd").alias("method"), "weight")
-    mom = _affine_models(train, MomentumKernel(SERIES_ALPHA["momentum"], BETA), rows_per_chunk) \
+    mom = _affine_models(train, MomentumKernel(SERIES_ALPHA["momentum"], BETA), parts) \
         .select("series_id", F.lit("momentum").alias("method"), "weight")
     nor = _normalized_states(train).select("series_id", F.lit("normalized").alias("method"),
                                            "weight")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.hashing import utc_date
-from stepwise.operators.folds import (DEFAULT_ROWS_PER_CHUNK, affine_fold, apply_maps,
+from stepwise.operators.folds import (affine_fold, apply_maps,
                                       chunk_start_states, explode_state, ordered_fold)
 from stepwise.operators.kernels import PrequentialSGDKernel, SGDKernel
 from stepwise.operators.lateness import day_maxima, late_rows
@@ -224,8 +224,7 @@ def stream_series_online_sgd(spark: SparkSession, base_dir: str, root: str | Non
         fresh = is_new(batch).persist()
         try:
             prev = state.latest("models")
-            maps = affine_fold(fresh, ["series_id"], ARRIVAL, kernel,
-                               lead=F.unix_micros("first_ingest_ts"))
+            maps = affine_fold(fresh, ["series_id"], ARRIVAL, kernel)
             st = apply_maps(maps, ["series_id"], kernel, _model_init(prev))
             upd = st.select("series_id", "weight", F.col("n_rows").alias("n_applied"))
             if prev is not None:
@@ -252,20 +251,19 @@ def stream_series_online_sgd(spark: SparkSession, base_dir: str, root: str | Non
 
 
 def prequential_errors(fresh: DataFrame, prev: DataFrame | None, alpha: float = ONLINE_ALPHA,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+                       parts: int | None = None):
     """Score each new clean sample with its series' online SGD model before
     learning from it.
 
     Returns (per (series, day) ``n`` and ``sum_e``, per-series final weights).
-    A series with more than ``rows_per_chunk`` new samples is cut into chunks
-    of arrival time; each chunk starts from the weights given by the composed
-    maps of the earlier chunks, so all chunks are scored in parallel and the
-    result equals the serial scan."""
+    Series are cut into chunks of arrival order; each chunk starts from the
+    weights given by the composed maps of the earlier chunks, so all chunks are
+    scored in parallel and the result equals the serial scan.  The third value
+    lists the persisted tables for the caller to release."""
     init = None if prev is None else prev.select(
         "series_id", F.col("weight").alias("init_weights"))
-    staged, _ = chunk_start_states(fresh, ["series_id"], ARRIVAL, SGDKernel(alpha),
-                                   lead=F.unix_micros("first_ingest_ts"),
-                                   rows_per_chunk=rows_per_chunk, init=init)
+    staged, arranged = chunk_start_states(fresh, ["series_id"], ARRIVAL, SGDKernel(alpha),
+                                   parts=parts, init=init)
     out = ordered_fold(staged, ["series_id", "chunk"], ["day"] + ARRIVAL,
                        PrequentialSGDKernel(alpha), seg_cols=["day"],
                        init_col="start_weights").persist()
@@ -276,12 +274,12 @@ def prequential_errors(fresh: DataFrame, prev: DataFrame | None, alpha: float =
     last = (out.groupBy("series_id")
             .agg(F.max(F.struct("chunk", "day", "state", "d")).alias("s"))
             .select("series_id", F.slice("s.state", 1, F.col("s.d")).alias("weight")))
-    return days, last, out
+    return days, last, [out, arranged]
 
 
 def stream_prequential_error(spark: SparkSession, base_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                             parts: int | None = None) -> DataFrame:
     """Score the online per-series SGD model on each clean sample before it
     learns from it; mean squared error per series and arrival day."""
     root = root or scratch_path(spark, "stream_prequential_error")
@@ -294,13 +292,14 @@ def stream_prequential_error(spark: SparkSession, base_dir: str, root: str | Non
         fresh = is_new(batch).withColumn("day", utc_date(F.col("first_ingest_ts"))).persist()
         prev = state.latest("models")
         try:
-            days, last, out = prequential_errors(fresh, prev, ONLINE_ALPHA, rows_per_chunk)
+            days, last, kept = prequential_errors(fresh, prev, ONLINE_ALPHA, parts)
             state.write("days", batch_id, days)
             if prev is not None:
                 last = last.unionByName(prev.join(last.select("series_id"), "series_id",
                                                   "left_anti"))
             state.write("models", batch_id, last)
-            out.unpersist()
+            for table in kept:
+                table.unpersist()
         finally:
             fresh.unpersist()
         state.commit(batch_id)

@@ -228,7 +228,7 @@ def _events_by_user():
 def test_events_by_key(spark, scale_chunk):
     users = _events_by_user()
     base = data_dir(SCALE)
-    kw = {} if scale_chunk is None else {"rows_per_chunk": scale_chunk}
+    kw = {} if scale_chunk is None else {"parts": scale_chunk}
     sgd = {(r["user_id"], r["dim"]): r for r in EV.fit_sgd_by_key(spark, base, **kw).collect()}
     mom = {(r["user_id"], r["dim"]): r for r in EV.fit_momentum_by_key(spark, base, **kw).collect()}
     for u, rows in users.items():
@@ -263,11 +263,11 @@ def _clean_series(con):
     return by
 
 
-@pytest.mark.parametrize("rows_per_chunk", [None, 40])
-def test_series_models(spark, rows_per_chunk):
+@pytest.mark.parametrize("parts", [None, 40])
+def test_series_models(spark, parts):
     base = data_dir(SCALE)
     by = _clean_series(duck(base))
-    kw = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
+    kw = {} if parts is None else {"parts": parts}
     sgd = {(r["series_id"], r["dim"]): r for r in S.series_sgd_models(spark, base, **kw).collect()}
     mom = {(r["series_id"], r["dim"]): r for r in S.series_momentum_models(spark, base, **kw).collect()}
     for ser, rs in by.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwise.functions import vectors as V
 from stepwise.operators import trainers as T
-from stepwise.operators.folds import affine_fold, apply_maps, ordered_fold
+from stepwise.operators.folds import affine_fold, apply_maps, arrange_by_range, ordered_fold
 from stepwise.operators.kernels import (AdagradKernel, MomentumKernel, NormalizedKernel,
                                         SGDKernel, compose, tree_product)
 
@@ -102,12 +102,11 @@ def _random_groups(spark, n=400, groups=3, d=3, seed=1):
     return rows, df
 
 
-@pytest.mark.parametrize("rows_per_chunk", [None, 7, 50])
-def test_affine_fold_equals_serial(spark, rows_per_chunk):
+@pytest.mark.parametrize("parts", [None, 7, 50])
+def test_affine_fold_equals_serial(spark, parts):
     rows, df = _random_groups(spark)
     for kernel in (SGDKernel(0.02), MomentumKernel(0.02, 0.9)):
-        maps = affine_fold(df, ["g"], ["t", "i"], kernel, lead="t", rows_per_chunk=rows_per_chunk,
-                           fanout=3)
+        maps = affine_fold(df, ["g"], ["t", "i"], kernel, parts=parts)
         got = {r["g"]: r for r in apply_maps(maps, ["g"], kernel).collect()}
         for g in sorted({r[0] for r in rows}):
             seq = [(r[3], r[4]) for r in sorted((r for r in rows if r[0] == g),
@@ -122,6 +121,20 @@ def test_affine_fold_equals_serial(spark, rows_per_chunk):
             assert got[g]["n_rows"] == len(seq)
 
 
+def test_hot_group_with_an_outlying_time_spreads_evenly(spark):
+    rng = np.random.default_rng(8)
+    rows = [(0 if i < 900 else i, 10**12 if i == 5 else i, i, rng.normal(size=3).tolist(), float(rng.normal()))
+            for i in range(1000)]
+    df = spark.createDataFrame(rows, "g bigint, t bigint, i bigint, features array<double>, label double")
+    sizes = arrange_by_range(df, ["g"], ["t", "i"], 8).groupBy("chunk").count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 300
+    kernel = SGDKernel(0.02)
+    got = {r["g"]: r for r in apply_maps(affine_fold(df, ["g"], ["t", "i"], kernel, parts=8), ["g"], kernel).collect()}
+    hot = [(r[3], r[4]) for r in sorted(rows[:900], key=lambda r: r[1])]
+    assert np.allclose(got[0]["weight"], serial.sgd(hot, np.zeros(3), 0.02), rtol=1e-9)
+    assert len(got) == 101 and got[0]["n_rows"] == 900
+
+
 def test_serial_fold_equals_loop_and_ignores_partitioning(spark):
     rows, df = _random_groups(spark)
     for kernel, ref in ((NormalizedKernel(0.05), lambda s: serial.normalized(s, np.zeros(3), 0.05)),
@@ -142,8 +155,8 @@ def test_chunked_block_sgd_equals_unchunked(spark):
     _, df = _random_groups(spark, n=300, groups=1, d=2)
     ex = df.withColumnRenamed("i", "row_id").withColumn("ord", F.col("t") * 1000 + F.col("row_id")) \
         .withColumn("block_id", (F.col("row_id") % 4).cast("int"))
-    a = T.fit_sgd(ex, 2, 0.05, 3, 4, rows_per_chunk=None).weights
-    b = T.fit_sgd(ex, 2, 0.05, 3, 4, rows_per_chunk=5).weights
+    a = T.fit_sgd(ex, 2, 0.05, 3, 4, parts=None).weights
+    b = T.fit_sgd(ex, 2, 0.05, 3, 4, parts=5).weights
     assert np.allclose(a, b, rtol=1e-11, atol=1e-13)
 
 

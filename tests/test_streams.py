@@ -165,7 +165,7 @@ def test_prequential_chunked_equals_serial(spark):
     from stepwise.sources.samples import read_clean_samples
     fresh = read_clean_samples(spark, data_dir(SCALE), keep_dims=True) \
         .withColumn("day", utc_date(F.col("first_ingest_ts")))
-    days, last, _ = SS.prequential_errors(fresh, None, 0.01, rows_per_chunk=50)
+    days, last, _ = SS.prequential_errors(fresh, None, 0.01, parts=50)
     got = {(r["series_id"], r["day"]): r for r in days.collect()}
     weights = {r["series_id"]: r["weight"] for r in last.collect()}
     for ser, rows in _arrival_order().items():
