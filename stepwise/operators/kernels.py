@@ -369,3 +369,31 @@ class KernelByGroup:
 
     def for_group(self, group: tuple):
         return self.kernels[group[0]]
+
+
+class JointKernel:
+    """Several rules fed with the same rows, so that one pass serves them all.
+
+    Their states stand behind each other; that of an affine rule is its flat map."""
+
+    kind = "serial"
+    name = "joint"
+
+    def __init__(self, kernels: list):
+        self.kernels = list(kernels)
+
+    def initial_state(self, d: int) -> np.ndarray:
+        return np.concatenate([np.eye(k.dim(d)).ravel() if k.kind == "affine" else k.initial_state(d)
+                               for k in self.kernels])
+
+    def slices(self, d: int) -> list[slice]:
+        sizes = [k.dim(d) ** 2 if k.kind == "affine" else k.state_size(d) for k in self.kernels]
+        ends = np.cumsum(sizes).tolist()
+        return [slice(end - size, end) for size, end in zip(sizes, ends)]
+
+    def fold(self, state, X, y):
+        d, state = X.shape[1], state.copy()
+        for kernel, own in zip(self.kernels, self.slices(d)):
+            shape = (kernel.dim(d), -1) if kernel.kind == "affine" else -1
+            state[own] = kernel.fold(state[own].reshape(shape), X, y).ravel()
+        return state

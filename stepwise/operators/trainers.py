@@ -171,18 +171,20 @@ def fit_minibatch_resampled(examples: DataFrame, d: int, alpha: float, epochs: i
                                method="minibatch_resampled")
 
 
-def block_maps(examples: DataFrame, kernel, id_col: str = "row_id",
-               parts: int | None = None, by=()) -> dict:
+def block_maps(examples: DataFrame, kernel, id_col: str = "row_id", parts: int | None = None) -> dict:
     """Affine map of every block's rows in ``(ord, id)`` order, on the driver
-    as ``{block_id: (n_rows, D x D array)}`` (model-sized).  With ``by``
-    (e.g. a run id) the keys are ``(by..., block_id)`` tuples."""
-    group = list(by) + ["block_id"]
-    maps = affine_fold(examples, group, ["ord", id_col], kernel, parts=parts)
+    as ``{block_id: (n_rows, D x D array)}`` (model-sized)."""
+    return collected_maps(affine_fold(examples, ["block_id"], ["ord", id_col], kernel, parts=parts), ["block_id"])
+
+
+def collected_maps(maps: DataFrame, group: list[str]) -> dict:
+    """``{group: (n_rows, D x D array)}`` on the driver; the key of a single
+    column is its value."""
     out = {}
     for row in maps.collect():
         arr = np.asarray(row["state"], dtype=float)
         D = int(round(math.sqrt(arr.size)))
-        key = tuple(row[c] for c in group) if by else int(row["block_id"])
+        key = tuple(row[c] for c in group) if len(group) > 1 else int(row[group[0]])
         out[key] = (int(row["n_rows"]), arr.reshape(D, D))
     return out
 

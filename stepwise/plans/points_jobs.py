@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.operators.blocks import preview as top_rows
-from stepwise.operators.folds import arrange_for_fold, ordered_fold
+from stepwise.operators.folds import arrange_by_range, arrange_for_fold, compose_maps, ordered_fold
 from stepwise.functions.hashing import poisson_multiplicity, seeded_hash
 from stepwise.operators.blocks import resample_uniform
-from stepwise.operators.kernels import KernelByGroup, MomentumKernel, NormalizedKernel, SGDKernel
-from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps, refine_divergence,
+from stepwise.operators.kernels import JointKernel, KernelByGroup, MomentumKernel, NormalizedKernel, SGDKernel
+from stepwise.operators.trainers import (Fit, batch_from_moments, block_maps, collected_maps, refine_divergence,
                                          blocks_from_moments, collect_moments, fit_batch,
                                          fit_minibatch, fit_minibatch_resampled, fit_momentum,
                                          fit_normalized_averaged, fit_sgd, mse_of_models,
@@ -159,16 +159,27 @@ def _per_run(examples: DataFrame, runs: list[dict], with_epochs: bool = False) -
     return out
 
 
+def _by_layout(runs: list[dict]) -> tuple[list[dict], dict[int, list[dict]]]:
+    """The distinct ways in which runs lay rows out in blocks, each as a run of
+    its own, and the runs that share it."""
+    members: dict[tuple, list[dict]] = {}
+    for r in runs:
+        members.setdefault((int(r["seed"]), int(r["n_blocks"])), []).append(r)
+    layouts = [{"run_id": i, "seed": seed, "n_blocks": n, "epochs": 1} for i, (seed, n) in enumerate(members)]
+    return layouts, dict(enumerate(members.values()))
+
+
 FAMILY_JOBS = 3
 
 
-def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool = False) -> dict:
+def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool = False,
+             parts: int | None = None) -> dict:
     """Fit validated run configurations on valid points, one pass per method
     family rather than one per run: batch runs share one moments aggregate;
     mini-batch runs one aggregate keyed by (run, block); resampled runs one
-    keyed by (run, epoch, block); SGD and momentum runs one affine fold keyed
-    by (run, block); normalised runs one serial fold per (run, block) and epoch,
-    whose end weights are averaged.  With
+    keyed by (run, epoch, block); SGD and momentum runs one affine fold, and
+    normalised runs one serial fold per epoch whose end weights are averaged,
+    over one copy of the rows for each distinct seed and number of blocks.  With
     ``locate_divergence`` a diverged SGD or momentum run is replayed to find
     the first block in which a single row update left the bound.  The family
     jobs are independent and are submitted a few at a time."""
@@ -223,39 +234,51 @@ def fit_runs(valid_points: DataFrame, runs: list[dict], locate_divergence: bool
         kernels = {int(r["run_id"]): (SGDKernel(float(r["alpha"])) if r["method_norm"] == "sgd"
                                       else MomentumKernel(float(r["alpha"]), float(r["beta"])))
                    for r in affine}
-        maps = block_maps(_per_run(ex, affine), KernelByGroup(kernels), by=["run_id"])
+        layouts, members = _by_layout(affine)
+        joint = {i: JointKernel([kernels[int(r["run_id"])] for r in rs]) for i, rs in members.items()}
+        group, order = ["run_id", "block_id"], ["ord", "row_id"]
+        folded = ordered_fold(arrange_by_range(_per_run(ex, layouts), group, order, parts), [*group, "chunk"], order,
+                              KernelByGroup(joint), arranged=True)
+        own_maps = F.coalesce(*[F.when(F.col("run_id") == i, F.array(*[
+            F.struct(F.lit(int(r["run_id"])).alias("run_id"),
+                     F.slice("state", own.start + 1, own.stop - own.start).alias("state"))
+            for r, own in zip(rs, joint[i].slices(D))])) for i, rs in members.items()])
+        maps = collected_maps(compose_maps(
+            folded.select("block_id", "chunk", "n_rows", "d", F.explode(own_maps).alias("own"))
+            .select("own.run_id", "block_id", "chunk", "n_rows", "d", "own.state"), group), group)
         for r in affine:
-            rid = int(r["run_id"])
-            sub = {b: v for (k, b), v in maps.items() if k == rid}
+            kernel = kernels[int(r["run_id"])]
+            sub = {b: v for (k, b), v in maps.items() if k == int(r["run_id"])}
             epoch_range = range(1, int(r["epochs"]) + 1)
-            fit = run_affine_epochs(sub, kernels[rid], D, epoch_range, int(r["n_blocks"]),
-                                    method=r["method_norm"])
+            fit = run_affine_epochs(sub, kernel, D, epoch_range, int(r["n_blocks"]), method=r["method_norm"])
             if fit.diverged and locate_divergence:
                 blocked = _per_run(ex, [r]).drop("run_id")
-                fit = refine_divergence(fit, blocked, kernels[rid], sub, D, epoch_range,
-                                        int(r["n_blocks"]))
+                fit = refine_divergence(fit, blocked, kernel, sub, D, epoch_range, int(r["n_blocks"]))
             fits[r["run_id"]] = fit
         return fits
 
     def normalized_runs():
-        rs = fam["normalized"]
-        kernels = {int(r["run_id"]): NormalizedKernel(float(r["alpha"])) for r in rs}
-        fits = {r: Fit("normalized", np.zeros(D)) for r in kernels}
+        fits = {r["run_id"]: Fit("normalized", np.zeros(D)) for r in fam["normalized"]}
+        layouts, members = _by_layout(fam["normalized"])
         group, order = ["run_id", "block_id"], ["ord", "row_id"]
-        arranged = arrange_for_fold(_per_run(ex, rs), group, order).persist()
+        arranged = arrange_for_fold(_per_run(ex, layouts), group, order).persist()
         try:
-            for e in range(1, max(int(r["epochs"]) for r in rs) + 1):
-                training = [int(r["run_id"]) for r in rs if int(r["epochs"]) >= e]
-                start = F.create_map(*[F.lit(v) for r in training for v in (r, fits[r].weights.tolist())])
-                rows = arranged.where(F.col("run_id").isin(training)).withColumn("start", start[F.col("run_id")])
-                ends = ordered_fold(rows, group, order, KernelByGroup(kernels), init_col="start",
-                                    arranged=True).orderBy(*group).collect()
-                for r in training:
-                    blocks = [b for b in ends if b["run_id"] == r]
-                    if blocks:
-                        fits[r].weights = (sum(b["n_rows"] * np.array(b["state"]) for b in blocks)
-                                           / sum(b["n_rows"] for b in blocks))
-                    fits[r].record(e, None, fits[r].weights)
+            for e in range(1, max(int(r["epochs"]) for r in fam["normalized"]) + 1):
+                training = {i: [r for r in rs if int(r["epochs"]) >= e] for i, rs in members.items()}
+                training = {i: rs for i, rs in training.items() if rs}
+                joint = {i: JointKernel([NormalizedKernel(float(r["alpha"])) for r in rs]) for i, rs in training.items()}
+                start = F.create_map(*[F.lit(v) for i, rs in training.items() for v in (
+                    i, np.concatenate([fits[r["run_id"]].weights for r in rs]).tolist())])
+                rows = arranged.where(F.col("run_id").isin(list(training))).withColumn("start", start[F.col("run_id")])
+                ends = ordered_fold(rows, group, order, KernelByGroup(joint), init_col="start", arranged=True).collect()
+                for i, rs in training.items():
+                    blocks = sorted((b["block_id"], b["n_rows"], b["state"]) for b in ends if b["run_id"] == i)
+                    for r, own in zip(rs, joint[i].slices(D)):
+                        fit = fits[r["run_id"]]
+                        if blocks:
+                            fit.weights = (sum(n * np.array(state[own]) for _, n, state in blocks)
+                                           / sum(n for _, n, _ in blocks))
+                        fit.record(e, None, fit.weights)
         finally:
             arranged.unpersist()
         return fits

@@ -117,14 +117,15 @@ def test_gap_to_the_optimum(spark, clean_points):
                             rel_tol=1e-4, abs_tol=1e-9), r
 
 
-def test_runs_and_where_they_diverge(spark, clean_points):
+@pytest.mark.parametrize("parts", [None, 25])
+def test_runs_and_where_they_diverge(spark, clean_points, parts):
     """Runs of all kinds, two of which leave the bound."""
     base = {"beta": 0.5, "rate": None, "n_blocks": 10, "seed": 42, "carry_gradient": False, "float32_scale": False}
     runs = [base | {"run_id": i, "method_norm": m, "alpha": a, "epochs": e} for i, (m, a, e) in enumerate(
         [("sgd", 0.01, 2), ("sgd", 2.0, 2), ("momentum", 1.0, 1), ("normalized", 0.01, 1), ("normalized", 0.001, 3)])]
     points = spark.createDataFrame([(i, *x, y) for i, (x, y) in clean_points.items()],
                                    "row_id bigint, x1 double, x2 double, y double")
-    fits = P.fit_runs(points, runs, locate_divergence=True)
+    fits = P.fit_runs(points, runs, locate_divergence=True, parts=parts)
     left = 0
     for r in runs:
         w, at = _serial_run(_visit(clean_points), r["method_norm"], r["alpha"], r["epochs"], r["beta"])
