@@ -40,31 +40,30 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 def merge_clean_samples(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
-    """Merge clean rows into the clean table at ``path`` (partitioned by event
-    date), keyed on ``sample_id`` with the earliest ``first_ingest_ts``.
+    """Add clean rows to the table at ``path`` (partitioned by event date).
 
-    Only the event dates present in ``new_rows`` are rewritten (dynamic
-    partition overwrite), through a staging copy under the checkpoint folder,
-    so re-running with rows already ingested changes nothing."""
+    Files are only ever added, and a write that fails leaves none behind, so a
+    stopped run loses nothing.  Rows already there are skipped, which makes
+    repeated runs harmless.  A sample that turns out to have arrived earlier is
+    added once more; ``read_merged_samples`` keeps its earliest arrival."""
     new_rows = new_rows.select(*S.CLEAN_COLUMNS).withColumn("event_date", utc_date(F.col("ts")))
     existing = read_if_written(spark, path)
-    if existing is None:
-        # rebalance lets adaptive execution size the files of each date
-        (new_rows.hint("rebalance", "event_date").write.mode("overwrite")
-         .partitionBy("event_date").parquet(path))
-        return
-    dates = new_rows.select("event_date").distinct()
-    touched = existing.join(dates, "event_date", "left_semi").select(*new_rows.columns)
-    merged = (touched.unionByName(new_rows).groupBy("sample_id")
-              .agg(F.first("series_id").alias("series_id"), F.first("ts").alias("ts"),
-                   F.first("features").alias("features"), F.first("label").alias("label"),
-                   F.min("first_ingest_ts").alias("first_ingest_ts"),
-                   F.first("event_date").alias("event_date")))
-    stage = scratch_path(spark, "clean-samples-stage")
-    merged.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date") \
-        .parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+    if existing is not None:
+        # copies of a sample share its event time, so only these dates can hold them
+        known = existing.join(new_rows.select("event_date").distinct(), "event_date", "left_semi").select(
+            F.col("sample_id").alias("known_id"), F.col("first_ingest_ts").alias("known_ts"))
+        new_rows = new_rows.join(
+            known, (F.col("sample_id") == F.col("known_id")) & (F.col("known_ts") <= F.col("first_ingest_ts")),
+            "left_anti")
+    # rebalance lets adaptive execution size the files of each date
+    new_rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
+
+
+def read_merged_samples(table: DataFrame) -> DataFrame:
+    """The clean samples of a merged table, each with its earliest arrival."""
+    return table.groupBy("sample_id").agg(
+        *[F.first(c).alias(c) for c in ("series_id", "ts", "features", "label")],
+        F.min("first_ingest_ts").alias("first_ingest_ts")).select(*S.CLEAN_COLUMNS)
 
 
 def samples_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def samples_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
         merge_clean_samples(spark, good, path)
     finally:
         tagged.unpersist()
-    return spark.read.parquet(path).select(*S.CLEAN_COLUMNS)
+    return read_merged_samples(spark.read.parquet(path))
 
 
 def samples_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +137,7 @@ def _last_ts(ex: DataFrame) -> DataFrame:
     return ex.groupBy("series_id").agg(F.max("ts").alias("trained_through"))
 
 
-def _affine_models(ex: DataFrame, kernel, parts, init=None) -> DataFrame:
+def affine_models(ex: DataFrame, kernel, parts, init=None) -> DataFrame:
     maps = affine_fold(ex, ["series_id"], ORDER, kernel,
                        parts=parts)
     return apply_maps(maps, ["series_id"], kernel, init)
@@ -148,7 +147,7 @@ def series_sgd_models(spark: SparkSession, base_dir: str,
                       parts: int | None = None) -> DataFrame:
     """One SGD model per series (step 0.01, one pass in time order)."""
     ex = clean(spark, base_dir)
-    st = materialize(spark, _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), parts)
+    st = materialize(spark, affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), parts)
                      .join(_last_ts(ex), "series_id"), "series_sgd_models")
     _append_snapshots(spark, base_dir, st, "sgd", "series_sgd_models")
     return explode_state(st.select("series_id", "n_rows", "weight"), ["series_id"], ["weight"]) \
@@ -159,7 +158,7 @@ def series_momentum_models(spark: SparkSession, base_dir: str,
                            parts: int | None = None) -> DataFrame:
     """One momentum model per series (step 0.001, beta 0.9), with velocity."""
     ex = clean(spark, base_dir)
-    st = materialize(spark, _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA),
+    st = materialize(spark, affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA),
                                            parts).join(_last_ts(ex), "series_id"),
                      "series_momentum_models")
     _append_snapshots(spark, base_dir, st, "momentum", "series_momentum_models")
@@ -198,16 +197,14 @@ def series_adagrad_models(spark: SparkSession, base_dir: str) -> DataFrame:
         "series_id", "dim", "weight", "accumulator", F.col("n_rows").alias("n_samples"))
 
 
-def _max_dim(ex: DataFrame) -> int:
-    got = ex.agg(F.max("n_features")).first()[0]
-    return int(got or 0)
+def widest_series(spark: SparkSession, base_dir: str) -> int:
+    """The longest feature vector that a series declares, at least 1."""
+    return int(S.read_series(spark, base_dir).agg(F.max("n_features")).first()[0] or 1)
 
 
-def _series_moments(ex: DataFrame) -> DataFrame:
-    d = _max_dim(ex)
-    mom = moments(ex, ["series_id"], max(d, 1))
-    dims = ex.groupBy("series_id").agg(F.first("n_features").alias("d"))
-    return mom.join(dims, "series_id").withColumn("dmax", F.lit(max(d, 1)))
+def _series_moments(ex: DataFrame, widest: int) -> DataFrame:
+    return (moments(ex, ["series_id", "n_features"], widest)
+            .withColumnRenamed("n_features", "d").withColumn("dmax", F.lit(widest)))
 
 
 def _per_series_fn(solver):
@@ -233,7 +230,7 @@ PER_SERIES_SCHEMA = T.StructType([T.StructField("series_id", T.LongType()),
                                   T.StructField("n_samples", T.LongType())])
 
 
-def _batch_solver(alpha=0.1, iterations=10):
+def batch_solver(alpha=0.1, iterations=10):
     def solve(n, xtx, xty, d):
         w = np.zeros(d)
         with np.errstate(all="ignore"):
@@ -256,14 +253,14 @@ def series_batch_gd_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten full-batch steps of 0.1 per series from per-series moments; the
     per-series recurrence runs on executors over one moments row each."""
     ship_package(spark)
-    mom = _series_moments(clean(spark, base_dir))
-    return mom.mapInPandas(_per_series_fn(_batch_solver()), PER_SERIES_SCHEMA)
+    mom = _series_moments(clean(spark, base_dir), widest_series(spark, base_dir))
+    return mom.mapInPandas(_per_series_fn(batch_solver()), PER_SERIES_SCHEMA)
 
 
 def series_least_squares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact least-squares weights per series; null when not unique."""
     ship_package(spark)
-    mom = _series_moments(clean(spark, base_dir))
+    mom = _series_moments(clean(spark, base_dir), widest_series(spark, base_dir))
     return mom.mapInPandas(_per_series_fn(_ls_solver), PER_SERIES_SCHEMA)
 
 
@@ -285,7 +282,7 @@ def series_forecast_learned(spark: SparkSession, base_dir: str) -> DataFrame:
         F.first("n_features").alias("nf"))
     eligible = counts.where((F.col("n_train") >= F.lit(20) * F.col("nf"))
                             & (F.col("n_hold") >= 1)).select("series_id")
-    mom = _series_moments(train.join(eligible, "series_id", "left_semi"))
+    mom = _series_moments(train.join(eligible, "series_id", "left_semi"), widest_series(spark, base_dir))
     out = mom.mapInPandas(_per_series_fn(_lstsq_solver), PER_SERIES_SCHEMA)
     return out.select("series_id", "dim", "weight")
 
@@ -345,7 +342,7 @@ def _warm_start(spark, base_dir, method, kernel, parts, job):
     new_rows = joined.where(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut"))).drop("_cut")
     init = base.select("series_id", F.col("weights").alias("init_weights"),
                        F.col("velocity").alias("init_velocity"))
-    st = _affine_models(new_rows, kernel, parts, init)
+    st = affine_models(new_rows, kernel, parts, init)
     last = _last_ts(new_rows)
     st = st.join(last, "series_id").join(
         base.select("series_id", F.col("snapshot_id").alias("base_snapshot_id"),
@@ -385,9 +382,9 @@ def compare_methods_by_series(spark: SparkSession, base_dir: str,
     """Per series: training MSE of the SGD, momentum and normalised models,
     and which one wins (lowest MSE, ties to the alphabetically first)."""
     ex = clean(spark, base_dir).persist()
-    sgd = _affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), parts) \
+    sgd = affine_models(ex, SGDKernel(SERIES_ALPHA["sgd"]), parts) \
         .select("series_id", F.lit("sgd").alias("method"), "weight")
-    mom = _affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA), parts) \
+    mom = affine_models(ex, MomentumKernel(SERIES_ALPHA["momentum"], BETA), parts) \
         .select("series_id", F.lit("momentum").alias("method"), "weight")
     nor = _normalized_states(ex).select("series_id", F.lit("normalized").alias("method"),
                                         "weight")
@@ -496,14 +493,14 @@ def series_holdout_by_method(spark: SparkSession, base_dir: str,
     split = F.timestamp_seconds(F.lit(FORECAST_SPLIT_EPOCH_SECONDS))
     train = ex.where(F.col("ts") < split)
     hold = ex.where(F.col("ts") >= split)
-    sgd = _affine_models(train, SGDKernel(SERIES_ALPHA["sgd"]), parts) \
+    sgd = affine_models(train, SGDKernel(SERIES_ALPHA["sgd"]), parts) \
         .select("series_id", F.lit("sgd").alias("method"), "weight")
-    mom = _affine_models(train, MomentumKernel(SERIES_ALPHA["momentum"], BETA), parts) \
+    mom = affine_models(train, MomentumKernel(SERIES_ALPHA["momentum"], BETA), parts) \
         .select("series_id", F.lit("momentum").alias("method"), "weight")
     nor = _normalized_states(train).select("series_id", F.lit("normalized").alias("method"),
                                            "weight")
-    bgd = _weights_by_series(_series_moments(train).mapInPandas(
-        _per_series_fn(_batch_solver()), PER_SERIES_SCHEMA), "batch")
+    bgd = _weights_by_series(_series_moments(train, widest_series(spark, base_dir)).mapInPandas(
+        _per_series_fn(batch_solver()), PER_SERIES_SCHEMA), "batch")
     models = bgd.unionByName(sgd).unionByName(mom).unionByName(nor)
     counts = ex.groupBy("series_id").agg(
         F.sum(F.when(F.col("ts") < split, 1).otherwise(0)).cast("bigint").alias("n_train"),

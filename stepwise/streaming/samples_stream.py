@@ -24,7 +24,7 @@ from stepwise.operators.folds import (affine_fold, apply_maps,
 from stepwise.operators.kernels import PrequentialSGDKernel, SGDKernel
 from stepwise.operators.lateness import day_maxima, late_rows
 from stepwise.operators.moments import moments
-from stepwise.plans.series_jobs import merge_clean_samples
+from stepwise.plans.series_jobs import merge_clean_samples, read_merged_samples
 from stepwise.session import scratch_path
 from stepwise.sources import samples as S
 from stepwise.sources.tables import SCHEMAS, read_if_written
@@ -84,7 +84,7 @@ def stream_samples_dedupe(spark: SparkSession, base_dir: str, root: str | None =
                f"{root}/_checkpoint_clean", output_mode="update")
     clean = read_if_written(spark, clean_path)
     if clean is not None:
-        return clean.select(*S.CLEAN_COLUMNS)
+        return read_merged_samples(clean)
     return spark.createDataFrame([], ", ".join(
         ["sample_id bigint", "series_id bigint", "ts timestamp", "features array<double>",
          "label double", "first_ingest_ts timestamp"]))
