@@ -38,3 +38,10 @@ def test_block_counts_cover_every_block(spark):
     rows = block_counts(ex, 25).collect()
     assert sorted(r["block_id"] for r in rows) == list(range(25))
     assert sum(r["n_rows"] for r in rows) == ex.count()
+
+
+def test_series_sums_read_the_samples_once(spark):
+    from stepwise.plans import series_jobs
+    for job in (series_jobs.series_batch_gd_models, series_jobs.series_least_squares):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [sample_id") == 1
