@@ -86,7 +86,8 @@ def samples_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
         merge_clean_samples(spark, good, path)
     finally:
         tagged.unpersist()
-    return read_merged_samples(spark.read.parquet(path))
+    # the schema is given, as a feed without clean rows leaves no file to take it from
+    return read_merged_samples(spark.read.schema(good.schema).parquet(path))
 
 
 def samples_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

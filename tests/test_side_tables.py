@@ -2,6 +2,7 @@
 appends are idempotent across re-runs."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -52,3 +53,29 @@ def test_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
     with pytest.raises(Exception):
         read_if_written(spark, str(table))
     assert (table / "part-0.parquet").read_bytes() == b"damaged"
+
+
+def test_merge_only_adds_files_and_keeps_the_earliest_arrival(spark, tmp_path):
+    schema = ("sample_id bigint, series_id bigint, ts timestamp, features array<double>, label double, "
+              "first_ingest_ts timestamp")
+
+    def rows(*arrivals):
+        return spark.createDataFrame([(i, 1, datetime(2026, 1, 5), [1.0], 2.0, datetime(2026, 1, 6, hour))
+                                      for i, hour in arrivals], schema)
+
+    path = str(tmp_path / "clean")
+    S.merge_clean_samples(spark, rows((1, 5), (2, 5)), path)
+    before = {f: f.read_bytes() for f in tmp_path.rglob("*.parquet")}
+    S.merge_clean_samples(spark, rows((1, 3), (2, 7), (3, 4)), path)
+    assert all(f.read_bytes() == content for f, content in before.items())
+    table = spark.read.parquet(path)
+    assert table.count() == 4
+    found = {r["sample_id"]: r["first_ingest_ts"].hour for r in S.read_merged_samples(table).collect()}
+    assert found == {1: 3, 2: 5, 3: 4}
+
+
+def test_ingest_of_an_empty_feed(spark, tmp_path):
+    base = data_dir("sf0.001")
+    for name in ("samples", "series"):
+        spark.read.parquet(f"{base}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert S.samples_ingest_clean(spark, str(tmp_path)).collect() == []
