@@ -49,7 +49,7 @@ def _valid(kind: str, value: Column) -> Column:
     n = F.length(_digits(value))
     if kind == "ip":
         return value.rlike(r"^(?:0*+[0-9]{0,3}\.){3}0*+[0-9]{0,3}$") & ~F.exists(
-            F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+", "").cast("int") > 255)
+            F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+(?=[0-9])", "").cast("int") > 255)
     if kind == "card":
         return F.when(n.between(14, 19), passes_luhn(_digits(value))).otherwise(False)
     return n.between(10, 15) if kind == "phone" else F.lit(True)

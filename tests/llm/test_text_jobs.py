@@ -31,6 +31,7 @@ def tables(spark, tmp_path_factory):
     texts = [None, "", " \t\n", "One", long, long, long.replace(" ", "  ", 1), long + " end", "x " + PASSAGE + " y",
              prose(40) + "\n" + PASSAGE.upper(), "ab " * 150, "ab " * 90, "né à " * 60, prose(5000), PASSAGE * 3,
              "a@b.com_c@d.org, 1.2.3.4.5 300.1.1.1 and 4111 1111 1111 1111 or +1 (212) 555-0199 0001.002.3.4",
+             "from 10.0.0.1 to 0.0.0.0, 000.00.0.256 and version 2.0.0.1",
              "see <|endoftext|> here", "short item", ITEMS[4][1]] + [prose(random.randint(1, 200)) for _ in range(40)]
     docs = [(7 * i - 20, text, "en", "src", 0) for i, text in enumerate(texts)]
     base = str(tmp_path_factory.mktemp("tables"))
