@@ -13,10 +13,13 @@ it shares with the one before it) and exchanged by hash.  Every receiving task
 merges its runs with a loser tree that knows how much each candidate shares with
 the last string taken and compares only what follows.  Equal segments then
 follow each other; where segments of one hash differ, their windows are compared.
+Segments of a very common hash don't meet: their single windows are dealt out by
+what they hold, the earliest of each batch only.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 from itertools import batched
@@ -32,6 +35,11 @@ from stepwise.session import ship_package
 
 SHORT_BYTES = 24
 RUN_SEGMENTS = 30_000
+#: So many segments of one hash are compared in memory at most.
+GROUP_SEGMENTS = 5_000
+#: Segments whose windows are taken apart at a time.
+_BATCH_SEGMENTS = 2_000
+_WINDOW = np.dtype([("high", "u8"), ("low", "u8"), ("doc", "i8"), ("start", "i8"), ("key", "i8")])
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 Span = tuple[int, int]
@@ -196,13 +204,56 @@ def merged_runs(runs: list[Iterator[tuple[int, Entry]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def _sorted_runs(joined: DataFrame, length: int, parts: int) -> DataFrame:
+def _common_hashes(found: DataFrame) -> tuple[np.ndarray, int]:
+    """The hashes of more than ``GROUP_SEGMENTS`` segments, and how many segments
+    have one of them."""
+    counts = found.select(F.explode("segments.hash").alias("hash")).groupBy("hash").count()
+    common = counts.where(F.col("count") > GROUP_SEGMENTS).toPandas()
+    return common["hash"].to_numpy(np.int64).view(np.uint64), int(common["count"].sum())
+
+
+def _windows_of(rows: np.ndarray, docs: np.ndarray, keys: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Each window of some segments, known by a digest of its bytes."""
+    n = places & 255
+    owner = np.repeat(np.arange(len(rows)), n)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    texts = [row.tobytes() for row in rows[:, 9:]]
+    digests = b"".join(hashlib.blake2b(texts[i][at:at + length], digest_size=16).digest()
+                       for i, at in zip(owner.tolist(), offset.tolist()))
+    windows = np.empty(len(owner), _WINDOW)
+    windows["high"], windows["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    windows["doc"], windows["start"], windows["key"] = docs[owner], (places >> 8)[owner] + offset, keys[owner]
+    return windows
+
+
+def _earliest(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The earliest of equal windows, and keys and spans of the later ones."""
+    windows = windows[np.lexsort([windows[c] for c in ("start", "doc", "low", "high")])]
+    new = np.r_[True, (windows["high"][1:] != windows["high"][:-1]) | (windows["low"][1:] != windows["low"][:-1])]
+    first = windows[new]
+    lead = first[np.cumsum(new) - 1]
+    later = windows[(windows["doc"] != lead["doc"]) | (windows["start"] != lead["start"])]
+    return first, later["key"], later["start"] << 32 | later["start"] + length
+
+
+def _sorted_runs(joined: DataFrame, length: int, parts: int, common: np.ndarray) -> DataFrame:
     """Sort segments in runs and deal the runs' pieces out by hash.
 
     Of equal segments in a run only the first is sent (``part``, ``block``); the
-    others have an earlier copy and go as finished spans (``keys``, ``spans``)."""
+    others have an earlier copy and go as finished spans (``keys``, ``spans``).
+    Segments with a ``common`` hash go as single windows (``windows``)."""
     width = 9 + 2 * length - SHORT_BYTES
-    schema = "part int, block binary, keys array<bigint>, spans array<bigint>"
+    schema = "part int, block binary, windows binary, keys array<bigint>, spans array<bigint>"
+    shared = joined.sparkSession.sparkContext.broadcast(common)
+
+    def dealt_windows(*columns: np.ndarray) -> Iterator[dict]:
+        for first in range(0, len(columns[0]), _BATCH_SEGMENTS):
+            windows, later, spans = _earliest(_windows_of(*(c[first:first + _BATCH_SEGMENTS] for c in columns), length), length)
+            to = ((windows["high"] >> np.uint64(32)).astype(np.int64) * parts) >> 32
+            cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1], True])
+            for a, b in zip(cuts, cuts[1:]):
+                yield {"part": int(to[a]), "windows": windows[a:b].tobytes()}
+            yield {"part": TaskContext.get().partitionId() % parts, "keys": later.tolist(), "spans": spans.tolist()}
 
     def run_of(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         rows = np.zeros((sum(len(h[2][0]) for h in held), width), np.uint8)
@@ -229,15 +280,18 @@ def _sorted_runs(joined: DataFrame, length: int, parts: int) -> DataFrame:
         start = places[later] >> 8
         ends = start + (places[later] & 255) + length - 1
         rows, docs, keys_left, places = rows[~again], docs[~again], keys[~again], places[~again]
+        apart = np.isin(rows[:, :8].copy().view(">u8").ravel(), shared.value)
+        out = list(dealt_windows(rows[apart], docs[apart], keys_left[apart], places[apart]))
+        rows, docs, keys_left, places = rows[~apart], docs[~apart], keys_left[~apart], places[~apart]
         to = (rows[:, :4].copy().view(">u4").ravel().astype(np.int64) * parts) >> 32
-        cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1], True])
-        out = [{"part": int(to[a]), "block": front_coded(rows[a:b], docs[a:b], keys_left[a:b], places[a:b]),
-                "keys": [], "spans": []} for a, b in zip(cuts, cuts[1:])]
-        out.append({"part": TaskContext.get().partitionId() % parts, "block": None,
+        cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1], True]) if len(to) else []
+        out += [{"part": int(to[a]), "block": front_coded(rows[a:b], docs[a:b], keys_left[a:b], places[a:b])}
+                for a, b in zip(cuts, cuts[1:])]
+        out.append({"part": TaskContext.get().partitionId() % parts,
                     "keys": keys[later].tolist(), "spans": (start << 32 | ends).tolist()})
         yield pa.RecordBatch.from_pylist(out, pa.schema([
-            ("part", pa.int32()), ("block", pa.binary()), ("keys", pa.list_(pa.int64())),
-            ("spans", pa.list_(pa.int64()))]))
+            ("part", pa.int32()), ("block", pa.binary()), ("windows", pa.binary()),
+            ("keys", pa.list_(pa.int64())), ("spans", pa.list_(pa.int64()))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -305,25 +359,29 @@ def _repeated_spans(runs: DataFrame, length: int) -> DataFrame:
             group.append(entry)
         yield from _repeats_in_group(group, length)
 
-    def packed(blocks: list[bytes]) -> Iterator[pa.RecordBatch]:
-        for found in batched(spans_of(blocks), 50_000):
+    def packed(blocks: list[bytes], windows: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for found in batched(spans_of(blocks), 50_000) if blocks else ():
             keys, spans = np.array(found, np.int64).T
             yield pa.record_batch([pa.array(keys), pa.array(spans)], names=["key", "span"])
+        if windows:
+            _, keys, spans = _earliest(np.frombuffer(b"".join(windows), _WINDOW), length)
+            yield pa.record_batch([pa.array(keys), pa.array(spans)], names=["key", "span"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, blocks = None, []
+        part, blocks, windows = None, [], []
         for batch in batches:
-            for at, block, keys, spans in zip(*batch.columns):
-                if not block.is_valid:
+            for at, block, some, keys, spans in zip(*batch.columns):
+                if keys.is_valid:
                     yield pa.record_batch([keys.values, spans.values], names=["key", "span"])
                     continue
                 if at.as_py() != part:
-                    if blocks:
-                        yield from packed(blocks)
-                    part, blocks = at.as_py(), []
-                blocks.append(block.as_py())
-        if blocks:
-            yield from packed(blocks)
+                    yield from packed(blocks, windows)
+                    part, blocks, windows = at.as_py(), [], []
+                if block.is_valid:
+                    blocks.append(block.as_py())
+                else:
+                    windows.append(some.as_py())
+        yield from packed(blocks, windows)
 
     def unite(batch: pa.RecordBatch) -> pa.RecordBatch:
         united = [_merged_spans(s.values.to_numpy(zero_copy_only=False)) for s in batch.column(1)]
@@ -350,8 +408,11 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                         text_bytes().alias("text"))
     found = stored(_repeated_segments(texts, length), "repeated-segments")
     total = found.agg(F.sum(F.size("segments"))).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RUN_SEGMENTS)
-    spans = stored(_repeated_spans(_sorted_runs(texts.join(found, "key"), length, parts), length), "repeated-spans")
+    common, apart = _common_hashes(found)
+    # The windows of a segment take about twelve times its room.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total + 12 * apart) // RUN_SEGMENTS)
+    runs = _sorted_runs(texts.join(found, "key"), length, parts, common)
+    spans = stored(_repeated_spans(runs, length), "repeated-spans")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         doc, text, spans = batch.columns

@@ -4,6 +4,7 @@ All texts are made up for the tests, personal data, secrets and deliberately odd
 texts included."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,17 @@ def test_repeats(spark, tables):
     assert by_id(jobs.texts_without_repeats(spark, base)) == plain.without_repeats(docs)
 
 
+def test_segments_of_a_common_hash_go_as_single_windows(spark, tables, monkeypatch):
+    base, _, docs = tables
+    sent, merge = [], repeats._repeated_spans
+    monkeypatch.setattr(repeats, "GROUP_SEGMENTS", 4)
+    monkeypatch.setattr(repeats, "_repeated_spans", lambda runs, length: sent.append(runs) or merge(runs, length))
+    assert by_id(jobs.texts_without_repeats(spark, base)) == plain.without_repeats(docs)
+    blocks = sent[0].where("block is not null").collect()
+    groups = Counter(entry[0][:8] for row in blocks for _, entry in repeats.decoded(row.block))
+    assert 1 < max(groups.values()) <= 4 and sent[0].where("windows is not null").count()
+
+
 def test_merged_runs_know_shared_prefixes():
     runs = [sorted(bytes(random.choices(b"ab", k=9)) for _ in range(n)) for n in (40, 1, 0, 77, 30)]
 
