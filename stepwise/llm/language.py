@@ -25,6 +25,8 @@ from stepwise.llm.packing import SPLIT_PATTERN
 UNKNOWN = "und"
 #: Longer words are scored in parts of this many bytes, longer pieces not used.
 WORD_BYTES, PIECE_BYTES = 48, 12
+#: After so many bytes probabilities are scaled to 1, as long products would underflow.
+SCALED_BYTES = 8
 CACHED_WORDS = 1_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -103,13 +105,18 @@ class PieceModel:
         values = octets.T.astype(np.uint64) + np.uint64(1)
         alpha = np.zeros((size + 1, n, self.probabilities.shape[1]))
         alpha[0] = 1
+        scales = np.zeros(alpha.shape[1:])
         for start in range(size):
+            if start and start % SCALED_BYTES == 0:
+                scale = np.where(alpha[start] > 0, alpha[start], 1)
+                alpha[start:start + PIECE_BYTES] /= scale
+                scales += np.log(scale)
             key = np.zeros(n, np.uint64)
             for end in range(start + 1, min(size, start + PIECE_BYTES) + 1):
                 key = (key + values[end - 1]) * _BASE
                 words, pieces = self._find(key)
                 alpha[end][words] += alpha[start][words] * self.probabilities[pieces]
-        return np.log(alpha[size])
+        return np.log(alpha[size]) + scales
 
 
 def trained(labelled: DataFrame, pieces_file: str, most_documents: int) -> tuple[list[str], np.ndarray, PieceModel]:

@@ -169,6 +169,18 @@ def test_word_probability_sums_over_all_cuts():
     import numpy as np
     model = language.PieceModel([b"a", b"b", b"ab"], np.array([[0.5], [0.25], [0.25]]))
     assert np.allclose(np.exp(model.log_probabilities([b"ab", b"aab"])), [[0.375], [0.1875]])
+    rare = language.PieceModel([b"a", b"b" * 12], np.array([[1e-9, 0.5], [1e-9, 0.5]]))
+    assert np.allclose(rare.log_probabilities([b"a" * 48, b"aaa" + b"b" * 12 + b"a" * 9]),
+                       np.log([1e-9, 0.5]) * [[48], [13]])
+
+
+def test_foreign_letters_do_not_rule_out_a_language(spark):
+    kinds = {"aa": "bala mora tani " * 40_000, "bb": "krust vlemp strond " * 20}
+    labelled = spark.createDataFrame([(i, text, lang) for i in range(30) for lang, text in kinds.items()],
+                                     "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([("bala mora tani " * 30 + "\u4e2d\u6587\u5b57\u6bcd" * 8,)], "text string")
+    found = language.identified(docs, labelled, language.default_pieces_file(), keep=[]).first().result
+    assert found.language == "aa" and found.score > 0.99
 
 
 @pytest.mark.parametrize("page,text", [
