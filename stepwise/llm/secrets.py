@@ -1,8 +1,8 @@
 """Finding secrets in texts, with a random forest to drop false findings.
 
-Every long run of key characters with a digit is a candidate.  Most are not
-secrets but numbers, addresses, checksums or names.  A random forest tells them
-apart by the candidate's length, how its characters follow each other, how much
+Every long run of key characters is a candidate, and so is a short one that is
+assigned to a name.  Most are not secrets but words, numbers, addresses or
+checksums.  A random forest tells them apart by the candidate's length, how its characters follow each other, how much
 of it dictionary words cover, the path it comes from and the words beside it.
 """
 
@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 
 from stepwise.llm.common import annotated
 
-LEAST_CHARS = 12
+LEAST_CHARS, LEAST_ASSIGNED_CHARS = 12, 4
 BESIDE_CHARS = 40
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=.@-])[A-Za-z0-9_+/=.@-]{%d,}+" % LEAST_CHARS)
+_CHARS = "[A-Za-z0-9_+/.@-]"
+#: An equals sign parts a name from its value, unless it ends the run as padding.
+_CANDIDATE = re.compile(
+    rf"""(?<!{_CHARS})(?:{_CHARS}{{{LEAST_CHARS},}}+"""
+    rf"""|(?:(?<=[=:])|(?<=[=:][\s"'])|(?<=[=:]\s["'])){_CHARS}{{{LEAST_ASSIGNED_CHARS},}}+)(?:={{1,2}}(?![\w+/=.@-]|["'][\w+/.@-]))?""")
 _LETTERS = re.compile("[a-z]{4,}")
 _WORD = re.compile(r"\w+|[=:]")
 #: Hashed places for the two words before, the word after, and the path.
@@ -38,11 +42,9 @@ FINDING = "first bigint, end bigint, value string, before string, after string"
 def candidates(text: str) -> Iterator[dict]:
     """The candidates of a text with their places and what stands beside them."""
     for found in _CANDIDATE.finditer(text):
-        value = found.group()
-        if any(c.isdigit() for c in value):
-            a, b = found.span()
-            yield {"first": a, "end": b, "value": value, "before": text[max(0, a - BESIDE_CHARS):a],
-                   "after": text[b:b + BESIDE_CHARS]}
+        a, b = found.span()
+        yield {"first": a, "end": b, "value": found.group(), "before": text[max(0, a - BESIDE_CHARS):a],
+               "after": text[b:b + BESIDE_CHARS]}
 
 
 def _kind(char: str) -> int:

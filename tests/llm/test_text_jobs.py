@@ -195,6 +195,14 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_secret_candidates():
+    # Made-up credentials.
+    text = ("API_KEY=abcd1234efgh5678 password = 'hunter' Bearer abcDEFghiJKLmno https://x.org/?token=qwertyuiopas&b=1 "
+            "key=\"QUJDREVGR0hJSktM=\"")
+    found = [c["value"] for c in secrets.candidates(text)]
+    assert found == ["abcd1234efgh5678", "hunter", "abcDEFghiJKLmno", "//x.org/", "qwertyuiopas", "QUJDREVGR0hJSktM="]
+
+
 def test_secret_scan(spark):
     # Made-up tokens and numbers.
     token = lambda: "".join(random.choices("0123456789abcdef", k=40))
