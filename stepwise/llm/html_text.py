@@ -5,13 +5,15 @@ markup itself names as menus, notices, comments and the like count as lines
 without text.  Text lengths are summed over windows of lines; where the sum
 leaves zero a text surges, where it is zero again it has dived, and the lines
 between belong together.  The article is the part that the page marks as such,
-or else the stretches that hold most of the text.
+or else the stretches that hold most of the text.  Inside a marked article, a name
+alone sets nothing apart: such a part must also be short or mostly links.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,7 @@ _BESIDE = frozenset("""ad ads advert advertisement advertising adverts alert ban
     related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget
     """.split())
 _ARTICLE = frozenset(["article", "main"])
+_HEADINGS_AND_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 
@@ -54,19 +57,35 @@ def _is_beside(tag: str, attributes: str) -> bool:
     return not _BESIDE.isdisjoint(re.split("[^a-z]+", names.lower()))
 
 
+def _set_apart(named: dict[int, list[tuple[int, int, int]]], own: list[int]) -> set[int]:
+    """Lines of those named parts of an article that are mostly links, or have no
+    line as long as its usual one.  ``named``: place, length and linked length of
+    each part's lines; ``own``: lengths of the lines outside such parts."""
+    usual = median(own) if own else 0
+    return {i for part in named.values() for i, _, _ in part
+            if 2 * sum(x[2] for x in part) > sum(x[1] for x in part) or max(x[1] for x in part) < usual}
+
+
 def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     """The page's lines: text, whether it stands in an article, and whether it
     is text at all or stands beside it."""
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    #: Tag, whether in an article, whether beside the text, and the named part of an article.
+    open_tags: list[tuple[str, bool, bool, int]] = []
+    named: dict[int, list[tuple[int, int, int]]] = {}
+    own: list[int] = []
     linked = [0, 0]
 
     def end_line() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            _, article, beside = open_tags[-1] if open_tags else ("", False, False)
+            _, article, beside, part = open_tags[-1] if open_tags else ("", False, False, 0)
             only_links = not article and linked[0] > 0.8 * linked[1]
+            if part:
+                named.setdefault(part, []).append((len(lines), linked[1], linked[0]))
+            elif article and not beside:
+                own.append(linked[1])
             lines.append((text, article, beside or only_links))
         parts.clear()
         linked[:] = [0, 0]
@@ -75,7 +94,7 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
         if text:
             parts.append(html.unescape(text))
             linked[1] += len(text)
-            if any(tag == "a" for tag, _, _ in open_tags[-4:]):
+            if any(x[0] == "a" for x in open_tags[-4:]):
                 linked[0] += len(text)
 
     at = 0
@@ -101,11 +120,17 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
                     open_tags.pop()
                 if open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag in _CLOSED_BY_NEXT):
                     open_tags.pop()
-            _, article, beside = open_tags[-1] if open_tags else ("", False, False)
-            open_tags.append((tag, article or tag in _ARTICLE, beside or _is_beside(tag, token[4])))
+            _, article, beside, part = open_tags[-1] if open_tags else ("", False, False, 0)
+            if article and tag not in _NOT_TEXT:
+                if not part and tag not in _HEADINGS_AND_PARAGRAPHS and _is_beside(tag, token[4]):
+                    part = token.end()
+            else:
+                beside = beside or _is_beside(tag, token[4])
+            open_tags.append((tag, article or tag in _ARTICLE, beside, part))
     add(page[at:])
     end_line()
-    return lines
+    apart = _set_apart(named, own)
+    return [(text, article, beside or i in apart) for i, (text, article, beside) in enumerate(lines)]
 
 
 def stretches(lengths: list[int]) -> list[tuple[int, int]]:

@@ -190,6 +190,9 @@ def test_foreign_letters_do_not_rule_out_a_language(spark):
     ("<body><div class=sidebar><p>Side</div><div><p>First <b>part</b>.<p>Second.</div><script>var a='</p>'</script>",
      "First part.\n\nSecond."),
     ("<ul><li><a href=1>One</a><li><a href=2>Two</a></ul><p>Text with a <a href=3>link</a> in it.", "Text with a link in it."),
+    ("<article><h2 id=related-work>Related work</h2><p id=search-results>We found a lot.</p><section id=social-effects>"
+     "<p>People talk about it.</p></section><div class=share><a href=1>Send it to all of your friends</a></div></article>",
+     "Related work\n\nWe found a lot.\n\nPeople talk about it."),
     ("<p>Open <!-- comment", "Open")])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
