@@ -103,9 +103,9 @@ def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float)
     For a datum e and a word t near it, ``pmi(e; t) / -log2 p(e)`` is the share
     of e's information that t gives away, with probabilities over documents.
     Words from ``generalise_at`` on count if they stand near the datum in at
-    least ``least_contexts`` contexts (the words right before and after it), and
-    in half as many as there are documents with both, so that copies of one
-    passage don't vouch for each other.
+    least ``least_contexts`` contexts (the words right before and after it).
+    Documents that only repeat a passage around the datum are left out of the
+    probabilities, so that copies don't vouch for each other.
     """
     before = F.greatest(F.col("span.first") - CONTEXT_CHARS, F.lit(0))
     near = docs.where(F.size("spans") > 0).select("key", "text", F.explode("spans").alias("span")).select(
@@ -113,21 +113,30 @@ def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float)
         _words_at(F.col("text"), before, F.col("span.first") - before).alias("left"),
         _words_at(F.col("text"), F.col("span.end"), F.lit(CONTEXT_CHARS)).alias("right"))
     near = stored(near.select("key", "datum", F.concat("left", "right").alias("words"), F.xxhash64(
-        F.try_element_at("left", F.lit(-1))["term"], F.get("right", 0)["term"]).alias("context")), "data-contexts")
+        F.try_element_at("left", F.lit(-1))["term"], F.get("right", 0)["term"]).alias("context"), F.xxhash64(
+        F.col("left.term"), F.col("right.term")).alias("passage")), "data-contexts")
+    # Each passage counts for the first document that has it.
+    sources = near.groupBy("datum", "passage").agg(F.min("key").alias("source"))
+    near = stored(near.join(sources, ["datum", "passage"]).drop("passage"), "data-passages")
+    docs_with = F.countDistinct("source")
+    repeats = F.countDistinct("key") - docs_with
     repeated = near.groupBy("datum").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("datum_docs")
-        ).where(F.col("contexts") >= least_contexts)
+        F.countDistinct("context").alias("contexts"), docs_with.alias("datum_docs"), repeats.alias("datum_repeats")
+        ).where(F.col("contexts") >= least_contexts).drop("contexts")
     words = near.join(repeated, "datum").select(
-        "key", "datum", "datum_docs", "context", F.explode("words").alias("word"))
-    together = stored(words.groupBy("datum", "datum_docs", F.col("word.term").alias("term")).agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("both_docs"))
-        .where((F.col("contexts") >= least_contexts) & (2 * F.col("contexts") >= F.col("both_docs"))), "data-terms")
+        "key", "source", "datum", "datum_docs", "datum_repeats", "context", F.explode("words").alias("word"))
+    together = stored(words.groupBy("datum", "datum_docs", "datum_repeats", F.col("word.term").alias("term")).agg(
+        F.countDistinct("context").alias("contexts"), docs_with.alias("both_docs"), repeats.alias("both_repeats"))
+        .where(F.col("contexts") >= least_contexts), "data-terms")
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
     frequency = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
     total = docs.agg(F.count("*").alias("n")).first()["n"]
-    share = (F.log2(F.lit(float(total)) * F.col("both_docs") / F.col("datum_docs") / F.col("term_docs"))
-             / F.log2(F.lit(float(total)) / F.col("datum_docs")))
+    others = F.lit(float(total)) - F.col("datum_repeats")
+    # A word cut off at the edge of a passage may stand in fewer documents as a whole one.
+    term_docs = F.greatest(F.col("term_docs") - F.col("both_repeats"), F.col("both_docs"))
+    share = F.try_divide(F.log2(others * F.col("both_docs") / F.col("datum_docs") / term_docs),
+                         F.log2(others / F.col("datum_docs")))
     strong = together.join(frequency, "term").withColumn("share", share).where(
         F.col("share") >= generalise_at).select("datum", "term", "share")
     return (words.select("key", "datum", "word.*").join(strong, ["datum", "term"])

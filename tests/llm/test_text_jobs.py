@@ -128,6 +128,16 @@ def test_disclosing_words_are_found_and_replaced(spark):
     assert len(texts) == 8 and all("[EMAIL]" in t and "zorro" not in t and "example" not in t for t in texts)
 
 
+def test_disclosing_words_in_few_contexts_and_in_copies(spark):
+    sides = ["about", "after", "before", "since"]
+    rows = [(i, f"{prose(12)} agent zorro z@example.org {sides[i % 4]} {prose(12)}") for i in range(60)]
+    copied = f"{prose(12)} clerk bernardo b@example.org today {prose(12)}"
+    rows += [(i, copied) for i in range(60, 90)] + [(i, prose(30)) for i in range(90, 900)]
+    found = pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0")
+    texts = [r[0] for r in found.select(pii.sanitised(F.col("text"), F.col("spans"))).collect()]
+    assert len(texts) == 90 and not any("zorro" in t for t in texts) and sum("bernardo" in t for t in texts) == 30
+
+
 def test_sketches(spark, tables):
     base, _, docs = tables
     rows = by_id(jobs.document_sketches(spark, base))
