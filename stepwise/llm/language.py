@@ -121,13 +121,14 @@ class PieceModel:
 
 def trained(labelled: DataFrame, pieces_file: str, most_documents: int) -> tuple[list[str], np.ndarray, PieceModel]:
     """Languages, their log shares of documents and the model, from ``lang`` and
-    ``text`` of about ``most_documents`` rows, taken by a hash of their ids."""
+    ``text`` of about ``most_documents`` rows of each language, taken by a hash of
+    their ids; of a rarer language all rows are taken."""
     labelled = labelled.where("lang is not null and text is not null")
-    total = labelled.count()
-    share = min(1.0, most_documents / max(total, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    counts = _piece_counts(sample, pieces_file).toPandas()
-    shares = {r["lang"]: r["count"] for r in labelled.groupBy(F.col("lang").cast("string").alias("lang")).count().collect()}
+    lang = F.col("lang").cast("string")
+    shares = {r["lang"]: r["count"] for r in labelled.groupBy(lang.alias("lang")).count().collect()}
+    taken = {x: int(1_000_000 * most_documents / n) for x, n in shares.items() if n > most_documents}
+    limit = F.coalesce(*[F.when(lang == x, n) for x, n in taken.items()], F.lit(1_000_000))
+    counts = _piece_counts(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit), pieces_file).toPandas()
     languages = sorted(set(counts["language"]))
     pieces = {rank: piece for piece, rank in read_pieces(pieces_file).items()}
     used = sorted(set(counts["piece"][counts["piece"].map(lambda p: len(pieces[p]) <= PIECE_BYTES)])

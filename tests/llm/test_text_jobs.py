@@ -184,6 +184,13 @@ def test_word_probability_sums_over_all_cuts():
                        np.log([1e-9, 0.5]) * [[48], [13]])
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "bala mora tani", "aa") for i in range(3000)] + [(-1, "krust vlemp strond", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages, prior, _ = language.trained(docs, language.default_pieces_file(), most_documents=20)
+    assert languages == ["aa", "bb"] and round(float(prior[1]), 3) == -8.007
+
+
 def test_foreign_letters_do_not_rule_out_a_language(spark):
     kinds = {"aa": "bala mora tani " * 40_000, "bb": "krust vlemp strond " * 20}
     labelled = spark.createDataFrame([(i, text, lang) for i in range(30) for lang, text in kinds.items()],
