@@ -59,6 +59,14 @@ def short_hashes(octets: np.ndarray) -> np.ndarray:
     return eight[:len(hashes) - 8] * _MIX[0] + hashes[8:]
 
 
+def spread(hashes: np.ndarray) -> np.ndarray:
+    """Other hashes, one for each, that equal ranges hold equal shares of: the
+    hash of a segment is the least of many and so lies near zero."""
+    hashes = hashes * _MIX[0]
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * _MIX[1]
+
+
 def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first window and number of windows of each segment of a text."""
     if len(text) < length:
@@ -244,7 +252,7 @@ def _sorted_runs(joined: DataFrame, length: int, parts: int, common: np.ndarray)
     Segments with a ``common`` hash go as single windows (``windows``)."""
     width = 9 + 2 * length - SHORT_BYTES
     schema = "part int, block binary, windows binary, keys array<bigint>, spans array<bigint>"
-    shared = joined.sparkSession.sparkContext.broadcast(common)
+    shared = joined.sparkSession.sparkContext.broadcast(spread(common))
 
     def dealt_windows(*columns: np.ndarray) -> Iterator[dict]:
         for first in range(0, len(columns[0]), _BATCH_SEGMENTS):
@@ -264,7 +272,7 @@ def _sorted_runs(joined: DataFrame, length: int, parts: int, common: np.ndarray)
             start, windows = places >> 8, places & 255
             octets = np.frombuffer(text + bytes(width), np.uint8)
             part = rows[at:at + n]
-            part[:, :8] = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)
+            part[:, :8] = spread(hashes).astype(">u8").view(np.uint8).reshape(-1, 8)
             part[:, 8] = windows
             body = np.arange(width - 9)
             part[:, 9:] = np.where(body < (windows + length - 1)[:, None], octets[start[:, None] + body], 0)

@@ -103,6 +103,12 @@ def test_segments_of_a_common_hash_go_as_single_windows(spark, tables, monkeypat
     assert 1 < max(groups.values()) <= 4 and sent[0].where("windows is not null").count()
 
 
+def test_segments_are_dealt_evenly():
+    hashes = repeats.segments(prose(30_000).encode(), 100)[0]
+    parts = Counter((int(h) >> 58 for h in repeats.spread(hashes)))
+    assert len(parts) == 64 and max(parts.values()) < 0.04 * len(hashes)
+
+
 def test_merged_runs_know_shared_prefixes():
     runs = [sorted(bytes(random.choices(b"ab", k=9)) for _ in range(n)) for n in (40, 1, 0, 77, 30)]
 
