@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import (decontamination, html_text, language, packing, pii, quality,
-                          repeats, simhash, sketches)
+from stepwise.llm import (decontamination, html_text, infilling, language, likelihood, packing, pii, quality,
+                          repeats, simhash, sketches, spelling)
 from stepwise.sources.tables import read_table
 
 
-def _held_out() -> Column:
-    """Documents that no model learns from: a fifth, by a checksum of the id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def _held_out(parts: int = 5) -> Column:
+    """Documents that no model learns from: one part of ``parts``, by a checksum
+    of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,3 +96,24 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     left = repeats.without_repeats(read_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document rearranged for learning to fill in the middle, with proof
+    that the original can be rebuilt."""
+    made = infilling.with_middles_last(read_table(spark, base_dir, "documents"), keep=["doc_id"]).select("row.doc_id", "result.*")
+    back = infilling.restored(F.col("text"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is, learned from nine tenths of them."""
+    found = likelihood.log_likelihoods(read_table(spark, base_dir, "documents"), ~_held_out(10), keep=["doc_id"])
+    return found.select("row.doc_id", *found.columns[1:]).select(
+        "doc_id", _held_out(10).alias("held_out"), *found.columns[1:])
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which words are misspelt or rare forms of others."""
+    return spelling.variants(spelling.words_of(read_table(spark, base_dir, "documents")))
