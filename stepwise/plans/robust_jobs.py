@@ -24,31 +24,41 @@ class _Pass:
     """What one pass over the points tells about weights."""
 
     weights: np.ndarray
-    loss: float
+    change: float       # of the total loss, from the weights before
     newton: np.ndarray
     reweighted: np.ndarray
 
 
-def _look(points: DataFrame, w: np.ndarray) -> _Pass:
-    """The loss at ``w`` and two proposals for better weights: the minimum if
-    each row stays on its side of the bend, and the reweighted least squares,
-    which never raises the loss."""
-    r = _residual(w)
+def _loss(r: Column) -> Column:
+    return F.when(F.abs(r) <= BEND, r * r).otherwise(2 * BEND * F.abs(r) - BEND * BEND)
+
+
+def _look(points: DataFrame, w: np.ndarray, before: np.ndarray) -> _Pass:
+    """How much the loss differs from that of the weights ``before``, and two
+    proposals for better weights: the minimum if each row stays on its side of the
+    bend, and the reweighted least squares, which never raises the loss.
+
+    The change is summed row by row.  For a row beyond the bend both times it
+    doesn't depend on the label, so that wild ones can't drown the others."""
+    r, r_before = _residual(w), _residual(before)
+    moved = F.col("x1") * float(w[0] - before[0]) + F.col("x2") * float(w[1] - before[1])
+    beyond = (F.least(F.abs(r), F.abs(r_before)) > BEND) & (F.signum(r) == F.signum(r_before))
+    change = F.when(beyond, 2 * BEND * F.signum(r) * moved).otherwise(_loss(r) - _loss(r_before))
     near = F.abs(r) <= BEND
     share = F.when(near, 1.0).otherwise(BEND / F.abs(r))
     x1, x2, y = F.col("x1"), F.col("x2"), F.col("y")
     products = [x1 * x1, x1 * x2, x2 * x2, x1 * y, x2 * y]
     sums = points.agg(
-        F.sum(F.when(near, r * r).otherwise(2 * BEND * F.abs(r) - BEND * BEND)),
+        F.sum(change),
         *[F.sum(F.when(near, p).otherwise(0.0)) for p in products],
         *[F.sum(F.when(near, 0.0).otherwise(F.signum(r) * x)) for x in (x1, x2)],
         *[F.sum(p * share) for p in products]).first()
-    loss, a, b, c, ay, by, pull1, pull2, *rest = (float(v or 0.0) for v in sums)
+    change, a, b, c, ay, by, pull1, pull2, *rest = (float(v or 0.0) for v in sums)
 
     def solved(a, b, c, ay, by):
         return np.linalg.lstsq(np.array([[a, b], [b, c]]), np.array([ay, by]), rcond=1e-15)[0]
 
-    return _Pass(w, loss, solved(a, b, c, ay - BEND * pull1, by - BEND * pull2), solved(*rest))
+    return _Pass(w, change, solved(a, b, c, ay - BEND * pull1, by - BEND * pull2), solved(*rest))
 
 
 def huber_weights(points: DataFrame) -> np.ndarray:
@@ -56,13 +66,13 @@ def huber_weights(points: DataFrame) -> np.ndarray:
     ``2*BEND*|r| - BEND*BEND`` beyond.  The loss is convex and made of quadratic
     pieces, so Newton steps end exactly once they reach the right piece; where
     one would raise the loss, a reweighted step is taken.  No rows: zeros."""
-    here = _look(points, np.zeros(2))
+    here = _look(points, np.zeros(2), np.zeros(2))
     while True:
         for proposal in (here.newton, here.reweighted):
             if np.abs(proposal - here.weights).max() <= SETTLED * (1 + np.abs(proposal).max()):
                 return proposal
-            there = _look(points, proposal)
-            if there.loss < here.loss:
+            there = _look(points, proposal, here.weights)
+            if there.change < 0:
                 break
         else:
             return here.weights

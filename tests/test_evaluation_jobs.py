@@ -133,3 +133,16 @@ def test_huber_fit_is_the_minimum_and_ignores_how_wild_a_label_is(spark, base):
 
 def test_huber_fit_without_points(spark):
     assert R.huber_weights(spark.createDataFrame([], "x1 double, x2 double, y double")).tolist() == [0, 0]
+
+
+def test_wild_labels_do_not_matter(spark):
+    # made-up points near a line, with a few labels far off it
+    rng = np.random.default_rng(3)
+    x = rng.uniform(-1, 1, (800, 2))
+    found = []
+    for wild in (1e3, 1e6, 1e15):
+        y = x @ [2.0, 3.0] + np.random.default_rng(4).normal(0, 0.3, 800)
+        y[:5] = wild
+        points = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "x1 double, x2 double, y double")
+        found.append(R.huber_weights(points))
+    assert np.allclose(found, found[0], rtol=0, atol=1e-9) and np.allclose(found[0], [2, 3], atol=0.1)
