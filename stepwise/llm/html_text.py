@@ -2,18 +2,17 @@
 
 Markup is stripped, which leaves one line per block element.  Parts that the
 markup itself names as menus, notices, comments and the like count as lines
-without text.  Text lengths are summed over windows of lines; where the sum
-leaves zero a text surges, where it is zero again it has dived, and the lines
-between belong together.  The article is the part that the page marks as such,
-or else the stretches that hold most of the text.  Inside a marked article, a name
-alone sets nothing apart: such a part must also be short or mostly links.
+without text; so do parts with names that articles use as well, such as "search",
+if they are mostly links.  Text lengths are summed over windows of lines; where
+the sum leaves zero a text surges, where it is zero again it has dived, and the
+lines between belong together: a line of links among them stays, one outside is a
+menu's.  Where a page marks its article, only lines in it count, links included.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,15 +21,13 @@ from pyspark.sql import functions as F
 from stepwise.llm.common import annotated
 
 WINDOW_LINES = 3
-#: Stretches shorter than this share of the longest are not the article.
-LEAST_STRETCH = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|title|noscript|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -41,52 +38,56 @@ _NOT_TEXT = frozenset("""aside button dialog footer form head header menu nav ob
 _BESIDE = frozenset("""ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies disqus footer gdpr header masthead
     menu modal nav navbar navigation newsletter notice notification paywall popup promo promoted promotion
-    related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget
-    """.split())
+    replies respond sidebar sponsor sponsored subscribe toolbar widget""".split())
+#: Words that may also name a section of the article.
+_MAYBE_BESIDE = frozenset("related search share sharing social".split())
+#: Words that names of parts add to these.
+_PART = frozenset("""area article block body bottom box center container content global inline inner item items left
+    links list main middle page panel post reader right row section site slot text thread top unit user wrap
+    wrapper""".split())
 _ARTICLE = frozenset(["article", "main"])
 _HEADINGS_AND_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 
-def _is_beside(tag: str, attributes: str) -> bool:
+def _beside(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether a part surely stands beside the article, and whether it may.
+
+    A name with other words in it, such as "comments-on-the-law", may come from a
+    heading; the ids of headings and paragraphs themselves always do."""
     if tag in _NOT_TEXT:
-        return True
+        return True, False
     if tag in _ARTICLE or tag in ("html", "body") or "=" not in attributes:
-        return False
-    names = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found)))
-    return not _BESIDE.isdisjoint(re.split("[^a-z]+", names.lower()))
+        return False, False
+    names = [set(re.findall("[a-z]+", name.lower())) for kind, *found in _NAMES.findall(attributes)
+             if kind.lower() != "id" or tag not in _HEADINGS_AND_PARAGRAPHS for name in " ".join(found).split()]
+    surely = any(words & _BESIDE and words <= _BESIDE | _MAYBE_BESIDE | _PART for words in names)
+    return surely, any(words & (_BESIDE | _MAYBE_BESIDE) for words in names)
 
 
-def _set_apart(named: dict[int, list[tuple[int, int, int]]], own: list[int]) -> set[int]:
-    """Lines of those named parts of an article that are mostly links, or have no
-    line as long as its usual one.  ``named``: place, length and linked length of
-    each part's lines; ``own``: lengths of the lines outside such parts."""
-    usual = median(own) if own else 0
-    return {i for part in named.values() for i, _, _ in part
-            if 2 * sum(x[2] for x in part) > sum(x[1] for x in part) or max(x[1] for x in part) < usual}
+def _mostly_links(named: dict[int, list[tuple[int, int, int]]]) -> set[int]:
+    """Lines of the parts that have more linked than other text.  ``named``:
+    place, length and linked length of each part's lines."""
+    return {i for part in named.values() for i, _, _ in part if 2 * sum(x[2] for x in part) > sum(x[1] for x in part)}
 
 
-def page_lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's lines: text, whether it stands in an article, and whether it
-    is text at all or stands beside it."""
-    lines: list[tuple[str, bool, bool]] = []
+def page_lines(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """The page's lines: text, whether it stands in an article, whether it stands
+    beside it, and whether it is only links."""
+    lines: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
-    #: Tag, whether in an article, whether beside the text, and the named part of an article.
+    #: Tag, whether in an article, whether beside it, and the part that may be beside it.
     open_tags: list[tuple[str, bool, bool, int]] = []
     named: dict[int, list[tuple[int, int, int]]] = {}
-    own: list[int] = []
     linked = [0, 0]
 
     def end_line() -> None:
         text = " ".join("".join(parts).split())
         if text:
             _, article, beside, part = open_tags[-1] if open_tags else ("", False, False, 0)
-            only_links = not article and linked[0] > 0.8 * linked[1]
             if part:
                 named.setdefault(part, []).append((len(lines), linked[1], linked[0]))
-            elif article and not beside:
-                own.append(linked[1])
-            lines.append((text, article, beside or only_links))
+            lines.append((text, article, beside, linked[0] > 0.8 * linked[1]))
         parts.clear()
         linked[:] = [0, 0]
 
@@ -121,16 +122,14 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
                 if open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag in _CLOSED_BY_NEXT):
                     open_tags.pop()
             _, article, beside, part = open_tags[-1] if open_tags else ("", False, False, 0)
-            if article and tag not in _NOT_TEXT:
-                if not part and tag not in _HEADINGS_AND_PARAGRAPHS and _is_beside(tag, token[4]):
-                    part = token.end()
-            else:
-                beside = beside or _is_beside(tag, token[4])
-            open_tags.append((tag, article or tag in _ARTICLE, beside, part))
+            surely, maybe = _beside(tag, token[4])
+            if maybe and not part:
+                part = token.end()
+            open_tags.append((tag, article or tag in _ARTICLE, beside or surely, part))
     add(page[at:])
     end_line()
-    apart = _set_apart(named, own)
-    return [(text, article, beside or i in apart) for i, (text, article, beside) in enumerate(lines)]
+    apart = _mostly_links(named)
+    return [(text, article, beside or i in apart, links) for i, (text, article, beside, links) in enumerate(lines)]
 
 
 def stretches(lengths: list[int]) -> list[tuple[int, int]]:
@@ -148,12 +147,10 @@ def stretches(lengths: list[int]) -> list[tuple[int, int]]:
 def main_text(page: str) -> str:
     """The article's blocks, with an empty line between them."""
     lines = page_lines(page)
-    marked = any(article and not beside for _, article, beside in lines)
-    lengths = [0 if beside or marked and not article else len(text) for text, article, beside in lines]
-    found = stretches(lengths)
-    sizes = [sum(lengths[a:b]) for a, b in found]
-    kept = [s for s, size in zip(found, sizes) if marked or size >= LEAST_STRETCH * max(sizes)]
-    return "\n\n".join(lines[i][0] for a, b in kept for i in range(a, b) if lengths[i])
+    marked = any(article and not beside for _, article, beside, _ in lines)
+    kept = [not beside and (article or not marked) for _, article, beside, _ in lines]
+    lengths = [len(text) if keep and (marked or not links) else 0 for keep, (text, _, _, links) in zip(kept, lines)]
+    return "\n\n".join(lines[i][0] for a, b in stretches(lengths) for i in range(a, b) if kept[i])
 
 
 def main_texts(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -15,19 +15,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.llm.common import annotated, in_batches
-from stepwise.llm.packing import SPLIT_PATTERN
+from stepwise.llm.packing import byte_tokenizer
 
 UNKNOWN = "und"
-#: Longer words are scored in parts of this many bytes, longer pieces not used.
-WORD_BYTES, PIECE_BYTES = 48, 12
 #: After so many bytes probabilities are scaled to 1, as long products would underflow.
 SCALED_BYTES = 8
 CACHED_WORDS = 1_000_000
+#: Words whose lengths differ by less are scored together, so many at a time.
+LENGTH_RATIO, WORDS_AT_ONCE = 1.25, 20_000
 _WORD = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
@@ -49,13 +48,12 @@ def _piece_counts(labelled: DataFrame, pieces_file: str) -> DataFrame:
     the labelled texts uses each piece."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pieces = read_pieces(pieces_file)
-        tokenizer = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=pieces, special_tokens={})
+        tokenizer = byte_tokenizer(pieces_file)
         counts: dict[str, np.ndarray] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
             ids = tokenizer.encode_to_numpy("".join(" " + w for w in words_of(text)), disallowed_special=())
-            held = counts.setdefault(lang, np.zeros(len(pieces), np.int64))
-            held += np.bincount(ids, minlength=len(pieces))
+            held = counts.setdefault(lang, np.zeros(tokenizer.n_vocab, np.int64))
+            held += np.bincount(ids, minlength=tokenizer.n_vocab)
         rows = [(lang, int(p), int(n[p])) for lang, n in counts.items() for p in np.flatnonzero(n)]
         return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in
                                 enumerate((pa.string(), pa.int32(), pa.int64()))], names=["language", "piece", "n"])
@@ -72,6 +70,7 @@ class PieceModel:
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.probabilities = keys[order], probabilities[order]
+        self.sizes = sorted({len(p) for p in pieces})
         self.likely = np.zeros(1 << _FILTER_BITS, bool)
         self.likely[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -92,31 +91,40 @@ class PieceModel:
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """Each word's log probability in each language, over all its cuts."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(sizes)
         out = np.empty((len(words), self.probabilities.shape[1]))
-        for size in np.unique(sizes):
-            chosen = np.flatnonzero(sizes == size)
-            for part in np.array_split(chosen, len(chosen) // 20_000 + 1):
-                octets = np.frombuffer(b"".join(words[i] for i in part.tolist()), np.uint8)
-                out[part] = self._forward(octets.reshape(len(part), size))
+        first = 0
+        while first < len(words):
+            most = LENGTH_RATIO * sizes[order[first]] + 1
+            part = order[first:min(np.searchsorted(sizes[order], most), first + WORDS_AT_ONCE)]
+            out[part] = self._forward([words[i] for i in part.tolist()], sizes[part])
+            first += len(part)
         return out
 
-    def _forward(self, octets: np.ndarray) -> np.ndarray:
-        n, size = octets.shape
-        values = octets.T.astype(np.uint64) + np.uint64(1)
+    def _forward(self, words: list[bytes], sizes: np.ndarray) -> np.ndarray:
+        n, size = len(words), int(sizes.max())
+        values = np.zeros((size, n), np.uint64)         # no piece has a 0, which stands after a word's end
+        row = np.repeat(np.arange(n), sizes)
+        values[np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes), row] = (
+            np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(1))
         alpha = np.zeros((size + 1, n, self.probabilities.shape[1]))
         alpha[0] = 1
         scales = np.zeros(alpha.shape[1:])
         for start in range(size):
             if start and start % SCALED_BYTES == 0:
                 scale = np.where(alpha[start] > 0, alpha[start], 1)
-                alpha[start:start + PIECE_BYTES] /= scale
+                alpha[start:start + self.sizes[-1]] /= scale
                 scales += np.log(scale)
-            key = np.zeros(n, np.uint64)
-            for end in range(start + 1, min(size, start + PIECE_BYTES) + 1):
-                key = (key + values[end - 1]) * _BASE
-                words, pieces = self._find(key)
-                alpha[end][words] += alpha[start][words] * self.probabilities[pieces]
-        return np.log(alpha[size]) + scales
+            key, end = np.zeros(n, np.uint64), start
+            for length in self.sizes:
+                if start + length > size:
+                    break
+                while end < start + length:
+                    key = (key + values[end]) * _BASE
+                    end += 1
+                found, pieces = self._find(key)
+                alpha[end][found] += alpha[start][found] * self.probabilities[pieces]
+        return np.log(alpha[sizes, np.arange(n)]) + scales
 
 
 def trained(labelled: DataFrame, pieces_file: str, most_documents: int) -> tuple[list[str], np.ndarray, PieceModel]:
@@ -131,13 +139,11 @@ def trained(labelled: DataFrame, pieces_file: str, most_documents: int) -> tuple
     counts = _piece_counts(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit), pieces_file).toPandas()
     languages = sorted(set(counts["language"]))
     pieces = {rank: piece for piece, rank in read_pieces(pieces_file).items()}
-    used = sorted(set(counts["piece"][counts["piece"].map(lambda p: len(pieces[p]) <= PIECE_BYTES)])
-                  | {rank for rank, piece in pieces.items() if len(piece) == 1})
+    used = sorted(set(counts["piece"]) | {rank for rank, piece in pieces.items() if len(piece) == 1})
     place = {rank: i for i, rank in enumerate(used)}
     table = np.full((len(used), len(languages)), 0.5)
     for lang, piece, n in counts.itertuples(index=False):
-        if piece in place:
-            table[place[piece], languages.index(lang)] += n
+        table[place[piece], languages.index(lang)] += n
     prior = np.log(np.array([shares[x] for x in languages], float) / max(sum(shares.values()), 1))
     return languages, prior, PieceModel([pieces[r] for r in used], table / table.sum(axis=0))
 
@@ -160,14 +166,7 @@ def identified(docs: DataFrame, labelled: DataFrame, pieces_file: str, keep: lis
             scores.clear()
         new = list(dict.fromkeys(w for w in words if w not in cache))
         if new:
-            parts, owner = [], []
-            for i, word in enumerate(new):
-                raw = b" " + word.encode()
-                cut = [raw[at:at + WORD_BYTES] for at in range(0, len(raw), WORD_BYTES)]
-                parts += cut
-                owner += [i] * len(cut)
-            found = np.zeros((len(new), len(languages)))
-            np.add.at(found, np.array(owner), model.log_probabilities(parts))
+            found = model.log_probabilities([b" " + word.encode() for word in new])
             cache.update(zip(new, range(len(cache), len(cache) + len(new))))
             scores[:] = [np.concatenate([*scores, found])]
         return scores[0][np.fromiter(map(cache.__getitem__, words), np.int64, len(words))]

@@ -190,6 +190,21 @@ def test_word_probability_sums_over_all_cuts():
                        np.log([1e-9, 0.5]) * [[48], [13]])
 
 
+def test_long_words_and_pieces_count_whole():
+    import numpy as np
+    pieces = {b"a": 0.3, b"b": 0.2, b"ab": 0.2, b"ba" * 7: 0.2, b"abb" * 9: 0.1}
+    words = ["".join(random.choices(["a", "b", "ba" * 7, "abb" * 9], k=k)).encode() for k in (1, 2, 3, 3, 8, 15, 40)] + [b"ab" * 100]
+
+    def plain_log(word):
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(p * sums[end - len(x)] for x, p in pieces.items() if word[:end].endswith(x)))
+        return np.log(sums[-1])
+
+    model = language.PieceModel(list(pieces), np.array([[p] for p in pieces.values()]))
+    assert np.allclose(model.log_probabilities(words)[:, 0], [plain_log(w) for w in words])
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, "bala mora tani", "aa") for i in range(3000)] + [(-1, "krust vlemp strond", "bb")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
@@ -216,6 +231,15 @@ def test_foreign_letters_do_not_rule_out_a_language(spark):
     ("<article><h2 id=related-work>Related work</h2><p id=search-results>We found a lot.</p><section id=social-effects>"
      "<p>People talk about it.</p></section><div class=share><a href=1>Send it to all of your friends</a></div></article>",
      "Related work\n\nWe found a lot.\n\nPeople talk about it."),
+    ("<main><p>A long enough paragraph about the matter.</p><div class=comments><p>I have read all of this and found it to be "
+     "very good indeed.</p></div><div class='advertisement'>Buy this wonderful thing today, it is cheap and good.</div><p>End.</main>",
+     "A long enough paragraph about the matter.\n\nEnd."),
+    ("<article><p>What it can do for all of you.</p><section id='search'><h3>Search</h3><p>It is fast.</p></section></article>",
+     "What it can do for all of you.\n\nSearch\n\nIt is fast."),
+    ("<p>Short.</p><nav><a href=1>A</a></nav><div class=menu>x</div><div class=menu>y</div><div class=menu>z</div>"
+     "<p>" + "A much longer text. " * 30 + "</p><p><a href=2>A link</a></p><p>More.</p>",
+     "Short.\n\n" + ("A much longer text. " * 30).strip() + "\n\nA link\n\nMore."),
+    ("<article><section id=comments-on-the-law><p>The law is old.</p></section></article>", "The law is old."),
     ("<p>Open <!-- comment", "Open")])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
