@@ -8,12 +8,14 @@ embedding as doubles, y = the label.  Blocks: ``ord = h('42:' || vec_id)``,
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions import vectors as V
 from stepwise.operators import blocks as B
-from stepwise.operators.trainers import (fit_batch, fit_minibatch, fit_minibatch_resampled,
+from stepwise.operators.sparse import sparse_path
+from stepwise.operators.trainers import (collect_moments, fit_batch, fit_minibatch, fit_minibatch_resampled,
                                          fit_momentum as train_momentum,
                                          fit_normalized_averaged, fit_sgd as train_sgd,
                                          mse_of_models, trace_frame, weights_frame)
@@ -253,3 +255,15 @@ u AS (SELECT vec_id,
       FROM v)
 SELECT vec_id, (SELECT count(*) FROM cdf WHERE cum <= u.u)::INTEGER AS multiplicity FROM u
 """
+
+
+def embeddings_sparse_path(spark: SparkSession, base_dir: str, steps: int = 7) -> DataFrame:
+    """Which few dimensions predict the label: models with ever more non-zero
+    weights, as the penalty on their sizes is halved ``steps`` times from the least
+    one that leaves none.  One pass adds up the products of all dimensions; the
+    models follow from these sums."""
+    nothing = 0.0, np.zeros((D, D)), np.zeros(D), 0.0
+    sums = collect_moments(examples(spark, base_dir), D).get((), nothing)
+    model = spark.createDataFrame(list(sparse_path(*sums, steps)), "step int, dim int, penalty double, weight double, mse double")
+    write_table(spark, model, "embeddings_sparse_path")
+    return model

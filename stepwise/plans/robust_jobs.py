@@ -1,4 +1,5 @@
-"""Fitting the points so that wild labels can't spoil the model."""
+"""Fitting the points so that wild labels can't spoil the model, and a small
+sample that stands for all of them."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.functions.hashing import seeded_hash
 from stepwise.plans.common import materialize, write_table
 from stepwise.sources import points as P
 
@@ -94,3 +96,45 @@ def points_huber_fit(spark: SparkSession, base_dir: str) -> DataFrame:
                                   "dim int, weight double, n_outliers bigint")
     write_table(spark, model, "points_huber_fit_model")
     return model
+
+
+MOST_CHOSEN, EXPECTED = 2000, 1700
+ALLOWED = 0.1       # of the error of any model
+
+
+def points_coreset(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """At most ``MOST_CHOSEN`` weighted points on which every linear model has nearly
+    the same total squared error as on all of them.
+
+    A point is drawn the likelier, the larger its part in some model's error can be,
+    and weighs as many points as it stands for; wild labels are thus always in.  The
+    drawn points' sums are compared with those of all, which bounds the difference for
+    every model at once; a draw beyond ``ALLOWED`` is repeated with the next seed."""
+    points = materialize(spark, P.valid_points(P.read_points(spark, base_dir)), "valid-points")
+    z = [F.col(c) for c in P.VALUE_COLS]
+    cells = [(i, j) for i in range(3) for j in range(i, 3)]
+
+    def sums(rows: DataFrame, values: list[Column], weight: Column) -> tuple[np.ndarray, int]:
+        *found, n = rows.agg(*[F.sum(values[i] * values[j] * weight) for i, j in cells], F.count("*")).first()
+        out = np.zeros((3, 3))
+        for (i, j), value in zip(cells, found):
+            out[i, j] = out[j, i] = value or 0.0
+        return out, n
+
+    # in these coordinates the sums of all points are the identity, or 0 where they don't reach
+    scale = np.sqrt(np.maximum(np.diag(sums(points, z, F.lit(1.0))[0]), 1e-300))
+    scaled = [v / float(c) for v, c in zip(z, scale)]
+    values, axes = np.linalg.eigh(sums(points, scaled, F.lit(1.0))[0])
+    reached = values > 1e-13
+    turned = [sum((x * float(a) for x, a in zip(scaled, axis)), F.lit(0.0)) for axis in (axes / np.sqrt(np.maximum(values, 1e-300))).T[reached]]
+    turned += [F.lit(0.0)] * (3 - len(turned))
+    part = sum((t * t for t in turned), F.lit(0.0))
+    share = F.least(F.lit(1.0), EXPECTED / max(1, int(reached.sum())) * part)
+    while True:
+        drawn = points.withColumn("share", share).where(
+            (seeded_hash(seed, F.col("row_id")) + 0.5) / 2.0 ** 32 < F.col("share")).withColumn("weight", 1 / F.col("share"))
+        drawn = materialize(spark, drawn, "drawn-points")
+        found, n = sums(drawn, turned, F.col("weight"))
+        if n <= MOST_CHOSEN and np.abs(np.linalg.eigvalsh(found)[3 - int(reached.sum()):] - 1).max(initial=0) <= ALLOWED:
+            return drawn.select("row_id", F.array("x1", "x2").alias("features"), F.col("y").alias("label"), "weight")
+        seed += 1

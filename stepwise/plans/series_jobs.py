@@ -241,6 +241,12 @@ def batch_solver(alpha=0.1, iterations=10):
     return solve
 
 
+def batch_models(ex: DataFrame, widest: int) -> DataFrame:
+    """``series_id, weight``: each series' weights after ten full-batch steps."""
+    return _weights_by_series(_series_moments(ex, widest).mapInPandas(
+        _per_series_fn(batch_solver()), PER_SERIES_SCHEMA), "batch").drop("method")
+
+
 def _ls_solver(n, xtx, xty, d):
     if n < d:
         return None

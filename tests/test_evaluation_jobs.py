@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from stepwise.plans import evaluation_jobs as EV, orders_jobs as O, robust_jobs as R, series_jobs as S
+from stepwise.plans import embeddings_jobs as E, evaluation_jobs as EV, orders_jobs as O, robust_jobs as R, series_jobs as S
 
 import serial
 from compare import assert_same_rows, data_dir, duck
@@ -146,3 +146,56 @@ def test_wild_labels_do_not_matter(spark):
         points = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "x1 double, x2 double, y double")
         found.append(R.huber_weights(points))
     assert np.allclose(found, found[0], rtol=0, atol=1e-9) and np.allclose(found[0], [2, 3], atol=0.1)
+
+
+def test_score_intervals(spark, base, samples):
+    got = {r.series_id: r for r in EV.series_score_intervals(spark, base).collect()}
+    start, end, seen = datetime(2026, 2, 16), datetime(2026, 3, 9), set()
+    for series, rows in samples.items():
+        parts = [[r for r in rows if a <= r[0] < b] for a, b in ((datetime.min, start), (start, end), (end, datetime.max))]
+        if not parts[0] or len(parts[1]) < 20 or not parts[2]:
+            continue
+        x, y = np.array([r[3] for r in parts[0]]), np.array([r[4] for r in parts[0]])
+        w = np.zeros(x.shape[1])
+        for _ in range(10):
+            w = w - 0.2 * (x @ w - y) @ x / len(y)
+        errors, later = (np.array([r[4] - w @ r[3] for r in part]) for part in parts[1:])
+        errors.sort()
+        row, n = got[series], len(errors)
+        seen.add(series)
+        assert (row.n_calibration, row.n_test) == (n, len(later))
+        assert errors[max(1, int(0.04 * n)) - 1] - 1e-9 <= row.lower <= errors[int(np.ceil(0.06 * n)) - 1] + 1e-9
+        assert errors[int(0.94 * n) - 1] - 1e-9 <= row.upper <= errors[int(np.ceil(0.96 * n)) - 1] + 1e-9
+        assert np.isclose(row.coverage, np.mean((later >= row.lower - 1e-9) & (later <= row.upper + 1e-9)))
+    assert got.keys() == seen
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_coreset(spark, base, seed):
+    rows = R.points_coreset(spark, base, seed).collect()
+    valid = duck(base).execute("SELECT DISTINCT row_id, x1, x2, y FROM points WHERE isfinite(x1) AND isfinite(x2) AND isfinite(y)").fetchall()
+    assert len({r.row_id for r in rows}) == len(rows) <= 2000 and all(r.weight > 0 for r in rows)
+    assert {(r.row_id, *r.features, r.label) for r in rows} <= set(valid)
+    z, chosen = np.array(valid)[:, 1:], np.array([[*r.features, r.label] for r in rows])
+    # the largest difference over all models, in coordinates in which all points weigh alike
+    q, r = np.linalg.qr(z / np.abs(z).max(axis=0))
+    turned = np.linalg.solve(r.T, (chosen / np.abs(z).max(axis=0)).T).T
+    parts = np.linalg.eigvalsh(turned.T * np.array([row.weight for row in rows]) @ turned)
+    assert 0.85 < parts.min() and parts.max() < 1.15
+
+
+def test_sparse_path(spark, base):
+    rows = duck(base).execute("SELECT embedding, label FROM embeddings WHERE len(embedding) = 64 AND label IS NOT NULL AND "
+                              "list_bool_and(list_transform(embedding, lambda e: e IS NOT NULL AND isfinite(e)))").fetchall()
+    x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
+    first, before = 2 * np.abs(x.T @ y / len(y)).max(), np.inf
+    got = sorted(E.embeddings_sparse_path(spark, base).collect(), key=lambda r: (r.step, r.dim))
+    assert [(r.step, r.dim) for r in got] == [(s, d) for s in range(1, 8) for d in range(64)]
+    for step in range(1, 8):
+        part = got[64 * (step - 1):64 * step]
+        w, penalty = np.array([r.weight for r in part]), first / 2 ** step
+        slope = 2 * x.T @ (x @ w - y) / len(y)
+        assert np.allclose(slope[w != 0], -penalty * np.sign(w[w != 0]), atol=1e-8 * first) and (np.abs(slope) <= penalty + 1e-8 * first).all()
+        assert {round(r.penalty / penalty, 9) for r in part} == {1} and np.isclose(part[0].mse, np.mean((x @ w - y) ** 2))
+        assert part[0].mse <= before + 1e-12
+        before = part[0].mse
