@@ -34,6 +34,8 @@ SCHEMAS: dict[str, str] = {
                "o_orderdate timestamp_ntz, o_orderpriority string"),
     "customer": ("c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "
                  "c_mktsegment string"),
+    "part": ("p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, "
+             "p_retailprice double"),
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "region": "r_regionkey int, r_name string",
 }

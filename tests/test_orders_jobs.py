@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stepwise.operators.best_partners import best_partners
+from stepwise.operators.factors import fit_factors
 from stepwise.operators.logistic import fit_logistic
 from stepwise.plans import orders_jobs as O
 
@@ -69,3 +71,60 @@ def test_logistic_fit_of_separated_and_of_no_rows(spark):
     x, y = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     assert np.abs((1 / (1 + np.exp(-x @ w)) - y) @ x / len(y) + 2e-6 * w).max() < 1e-9
     assert (fit_logistic(examples.limit(0), 2, 0.1) == 0).all()
+
+
+def test_customer_part_factors(spark, base, tmp_path):
+    spark.conf.set("stepwise.output.dir", str(tmp_path))
+    try:
+        rows = O.customer_part_factors(spark, base).collect()
+    finally:
+        spark.conf.unset("stepwise.output.dir")
+    con = duck(base)
+    sides = []
+    for kind, table, key in (("customer", "customer", "c_custkey"), ("part", "part", "p_partkey")):
+        of = {r.id: r.factors for r in rows if r.kind == kind}
+        ids = [i for i, in con.execute(f"SELECT {key} FROM {table} ORDER BY 1").fetchall()]
+        assert sorted(of) == ids
+        sides.append((ids, np.array([of[i] for i in ids])))
+    (customers, u), (parts, v) = sides
+    b = np.zeros((len(u), len(v)))
+    for c, p in con.execute("""SELECT DISTINCT o_custkey, l_partkey FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+            JOIN customer ON o_custkey = c_custkey JOIN part ON l_partkey = p_partkey""").fetchall():
+        b[np.searchsorted(customers, c), np.searchsorted(parts, p)] = 1
+    most = (np.linalg.svd(b, compute_uv=False)[:8] ** 2).sum()
+    scores = u @ v.T
+    assert (b ** 2).sum() - ((b - scores) ** 2).sum() > 0.95 * most
+    best = np.sort(np.where(b > 0, -np.inf, scores))[:, :-11:-1]
+    got = np.full(best.shape, -np.inf)
+    for r in spark.read.parquet(f"{tmp_path}/recommended_parts").collect():
+        i, j = np.searchsorted(customers, r.customer), np.searchsorted(parts, r.part)
+        assert b[i, j] == 0 and np.isclose(scores[i, j], r.score, atol=1e-12)
+        got[i, r.place - 1] = r.score
+    assert np.allclose(got, best, atol=1e-12)
+
+
+def test_factors_of_small_relations(spark):
+    blocks = [(c, p) for c in range(12) for p in range(9) if c % 3 == p % 3]
+    for pairs in ([], [(5, 7)], blocks):
+        table = spark.createDataFrame(pairs, "c bigint, p bigint")
+        u, v = ({r[0]: np.array(r.factors) for r in side.collect()} for side in fit_factors(table, "c", "p"))
+        assert set(u) == {c for c, _ in pairs} and set(v) == {p for _, p in pairs}
+        assert all(np.isclose(u[c] @ v[p], (c, p) in pairs) for c in u for p in v)
+
+
+def test_best_partners_over_many_tiles(spark):
+    random = np.random.default_rng(3)
+    u, v = random.normal(size=(70, 3)), random.normal(size=(400, 3)) * random.exponential(size=(400, 1))
+    u[0] = 0
+    known = {(i, j) for i in range(70) for j in range(400) if i == 1 or (i * j) % 7 == 1} - {(1, 399)}
+    left, right = (spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(side)], "id bigint, factors array<double>")
+                   for side in (u, v))
+    taken = spark.createDataFrame(sorted(known), "left bigint, right bigint")
+    scores = u @ v.T
+    for i, j in known:
+        scores[i, j] = -np.inf
+    got = np.full((70, 5), -np.inf)
+    for r in best_partners(left, right, taken, k=5, tile_size=30, group_size=20).collect():
+        assert (r.left, r.right) not in known
+        got[r.left, r.place - 1] = r.score
+    assert np.allclose(got, np.sort(scores)[:, :-6:-1])
