@@ -10,6 +10,8 @@ Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,16 @@ _LOCAL = r"A-Za-z0-9._%+-"
 PATTERNS = {
     "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A character that every match of the kind contains.
 _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 _WORD = r"[\p{L}]{3,}+"
-_OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CONTEXT_CHARS = 60
+#: Items of an array that are gone through at a time.
+BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -51,27 +54,60 @@ def _valid(kind: str, value: Column) -> Column:
         return value.rlike(r"^(?:0*+[0-9]{0,3}\.){3}0*+[0-9]{0,3}$") & ~F.exists(
             F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+(?=[0-9])", "").cast("int") > 255)
     if kind == "card":
-        return F.when(n.between(14, 19), passes_luhn(_digits(value))).otherwise(False)
+        return passes_luhn(_digits(value))
     return n.between(10, 15) if kind == "phone" else F.lit(True)
 
 
+def _held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _walked(items: Column, out: str, step: Callable[[Column, Column, Column], tuple[Column, Column]],
+            around: Callable[[Column, Column], Column] = lambda at, block: at) -> Column:
+    """Go through an array with a running place ``at``, from 0: ``step(at, item,
+    around)`` gives the next place and the item's result, of type ``out``.
+
+    Appending copies what is there, and places in a text are counted from its start.
+    So items are taken in blocks, each with results of its own and with what
+    ``around(at, block)`` cuts out of the text for it; time is then nearly in
+    proportion to the items."""
+    def empty(kind: str) -> Column:
+        return F.array().cast(f"array<{kind}>").alias("out")
+
+    def add_block(state: Column, block: Column) -> Column:
+        def one(near: Column) -> Column:
+            def add(inner: Column, item: Column) -> Column:
+                at, result = step(inner["at"], item, near)
+                return F.struct(at.alias("at"), F.concat(inner["out"], F.array(result)).alias("out"))
+
+            return F.aggregate(block, F.struct(state["at"].alias("at"), empty(out)), add)
+
+        return _held(_held(around(state["at"], block), one), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out")))
+
+    def blocks(held: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(held), F.lit(1)), F.lit(BLOCK)),
+                           lambda at: F.slice(held, at, F.lit(BLOCK)))
+
+    return F.aggregate(_held(items, blocks), F.struct(F.lit(0).alias("at"), empty(f"array<{out}>")), add_block,
+                       lambda state: F.flatten(state["out"]))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches as structs of ``value`` and its code points' ``first`` and
     ``end``: the matches and what stands between them alternate."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<value:string,first:int,end:int>>").alias("out"))
 
-    def add(state: Column, pair: Column) -> Column:
-        first = state.at + pair["gap"]
+    def place(at: Column, pair: Column, _: Column) -> tuple[Column, Column]:
+        first = at + pair["gap"]
         end = first + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state.out, F.array(F.struct(
-            pair["value"].alias("value"), first.alias("first"), end.alias("end")))).alias("out"))
+        return end, F.struct(pair["value"].alias("value"), first.alias("first"), end.alias("end"))
 
     pairs = F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")),
                      lambda p: p["value"].isNotNull())
-    return F.aggregate(pairs, start, add, lambda state: state.out)
+    return _walked(pairs, "struct<value:string,first:int,end:int>", place)
 
 
 def _spans_of(text: Column, kind: str) -> Column:
@@ -91,9 +127,27 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in PATTERNS]))
 
 
-def _words_at(text: Column, at: Column, size: Column) -> Column:
-    """The words in a part of the text, with their place in the whole."""
-    return F.transform(_matches(F.substring(text, at + 1, size), _WORD), lambda w: F.struct(
+def _surroundings(text: Column, spans: Column) -> Column:
+    """For each span its ``datum`` and the text right before and after it, with
+    the places where these begin."""
+    def around(at: Column, block: Column) -> Column:
+        start = F.greatest(F.get(block, F.lit(0))["first"] - CONTEXT_CHARS, F.lit(0))
+        end = F.array_max(F.transform(block, lambda s: s["end"])) + CONTEXT_CHARS
+        return F.struct(start.alias("start"), F.substring(text, start + 1, end - start).alias("part"))
+
+    def cut(at: Column, span: Column, near: Column) -> tuple[Column, Column]:
+        before = F.greatest(span["first"] - CONTEXT_CHARS, F.lit(0))
+        return at, F.struct(
+            F.concat_ws(":", span["kind"], span["value"]).alias("datum"), before.alias("before"), span["end"].alias("end"),
+            F.substring(near["part"], before - near["start"] + 1, span["first"] - before).alias("left"),
+            F.substring(near["part"], span["end"] - near["start"] + 1, F.lit(CONTEXT_CHARS)).alias("right"))
+
+    return _walked(spans, "struct<datum:string,before:int,end:int,left:string,right:string>", cut, around)
+
+
+def _words_from(part: Column, at: Column) -> Column:
+    """The words in a part of a text that begins at ``at``, with their place in the whole."""
+    return F.transform(_matches(part, _WORD), lambda w: F.struct(
         F.lower(w["value"]).alias("term"), (w["first"] + at).alias("first"), (w["end"] + at).alias("end")))
 
 
@@ -107,11 +161,10 @@ def disclosing_terms(docs: DataFrame, least_contexts: int, generalise_at: float)
     Documents that only repeat a passage around the datum are left out of the
     probabilities, so that copies don't vouch for each other.
     """
-    before = F.greatest(F.col("span.first") - CONTEXT_CHARS, F.lit(0))
-    near = docs.where(F.size("spans") > 0).select("key", "text", F.explode("spans").alias("span")).select(
-        "key", F.concat_ws(":", "span.kind", "span.value").alias("datum"),
-        _words_at(F.col("text"), before, F.col("span.first") - before).alias("left"),
-        _words_at(F.col("text"), F.col("span.end"), F.lit(CONTEXT_CHARS)).alias("right"))
+    near = docs.where(F.size("spans") > 0).select(
+        "key", F.explode(_surroundings(F.col("text"), F.col("spans"))).alias("near")).select(
+        "key", "near.datum", _words_from(F.col("near.left"), F.col("near.before")).alias("left"),
+        _words_from(F.col("near.right"), F.col("near.end")).alias("right"))
     near = stored(near.select("key", "datum", F.concat("left", "right").alias("words"), F.xxhash64(
         F.try_element_at("left", F.lit(-1))["term"], F.get("right", 0)["term"]).alias("context"), F.xxhash64(
         F.col("left.term"), F.col("right.term")).alias("passage")), "data-contexts")
@@ -181,11 +234,15 @@ def listed(spans: Column) -> Column:
 def sanitised(text: Column, spans: Column) -> Column:
     """The text with each span replaced by what is shown for it; a span that
     begins inside an earlier one goes with that one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, lambda state, s: F.when(s["first"] >= state.at, F.struct(
-        s["end"].alias("at"), F.concat(state.out, F.substring(text, state.at + 1, s["first"] - state.at),
-                                       s["shown"]).alias("out"))).otherwise(F.struct(
-            F.greatest(state.at, s["end"]).alias("at"), state.out.alias("out"))))
+    def around(at: Column, block: Column) -> Column:
+        size = F.greatest(F.element_at(block, -1)["first"] - at, F.lit(0))
+        return F.struct(at.alias("start"), F.substring(text, at + 1, size).alias("part"))
+
+    def replace(at: Column, span: Column, near: Column) -> tuple[Column, Column]:
+        kept = F.substring(near["part"], at - near["start"] + 1, span["first"] - at)
+        return F.greatest(at, span["end"]), F.when(span["first"] >= at, F.concat(kept, span["shown"])).otherwise("")
+
+    done = F.array_join(_walked(spans, "string", replace, around), "")
     rest = F.aggregate(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]))
     return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(done.out, F.substring(text, rest + 1, F.length(text))))
+        F.concat(done, F.substring(text, rest + 1, F.length(text))))

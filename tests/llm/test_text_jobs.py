@@ -126,6 +126,25 @@ def test_personal_data(spark, tables):
     assert {doc: row[:5] for doc, row in found.items()} == plain.personal_data(docs)
 
 
+def test_personal_data_in_tables_of_numbers(spark):
+    """Made-up tables with many numbers, card numbers, addresses and chains of digits."""
+    lines = [f"{i}, {i * 7919 % 100003} 10.{i % 300}.0.{i % 256} é{i} +49 30 {i:07d} 4111 1111 1111 {i:04d}; u{i}@example.org" for i in range(5000)]
+    chains = ["".join(f"{i % 10}{' -'[i % 2]}" for i in range(n)) + "|" for n in range(1, 45)]
+    docs = [(1, "\n".join(lines)), (2, "x".join(chains)), (3, " ".join(map(str, range(200000)))), (4, ", ".join(map(str, range(200000))))]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = pii.personal_data(rows).select(
+        "row.doc_id", *[pii.count_of("base", kind) for kind in pii.PATTERNS], F.sha2(pii.listed(F.col("base")), 256),
+        "base", pii.sanitised(F.col("text"), F.col("base")).alias("clean")).collect()
+    assert {r[0]: tuple(r[1:6]) for r in found} == plain.personal_data(docs)
+    for r in found:
+        text, at, out = dict(docs)[r.doc_id], 0, []
+        for span in r.base:
+            if span["first"] >= at:
+                out += [text[at:span["first"]], span["shown"]]
+            at = max(at, span["end"])
+        assert r.clean == "".join(out) + text[at:]
+
+
 def test_disclosing_words_are_found_and_replaced(spark):
     rows = [(i, f"{prose(9)} {WORDS[i]} agent zorro writes from z@example.org {WORDS[-i - 1]} {prose(9)}") for i in range(8)]
     rows += [(i, prose(30)) for i in range(8, 400)]
