@@ -39,6 +39,27 @@ def test_customer_spend_forecast(spark, base):
     assert_same_rows(got.collect(), duck(base).execute(O.SPEND_FORECAST_SQL).fetchall(), got.columns)
 
 
+def test_owner_report(spark, base, samples):
+    served = {r.series_id: r for r in EV.series_serving_models(spark, base).collect()}
+    rejected = defaultdict(set)
+    for sample, series in duck(base).execute(f"SELECT q.sample_id, s.series_id FROM ({S.SAMPLE_REJECTIONS_SQL}) q "
+                                             "JOIN samples s USING (sample_id)").fetchall():
+        rejected[series].add(sample)
+    teams = defaultdict(list)
+    for series, owner in duck(base).execute("SELECT series_id, owner FROM series").fetchall():
+        teams[(owner or "").strip(" ").lower() or "(none)"].append(series)
+    got = {r.owner: r for r in EV.owner_model_report(spark, base).collect()}
+    assert set(got) == set(teams)
+    for owner, members in teams.items():
+        errors = sorted((-served[s].mse, s) for s in members if served[s].mse is not None)
+        row = got[owner]
+        assert (row.n_series, row.n_unserved, row.n_clean, row.n_rejected) == (
+            len(members), sum(served[s].weights is None for s in members), sum(len(samples.get(s, [])) for s in members),
+            sum(len(rejected[s]) for s in members))
+        assert row.worst_series_id == (errors[0][1] if errors else None)
+        assert _same(row.mse, -float(np.mean([e for e, _ in errors])) if errors else None)
+
+
 def test_serving_models(spark, base, samples):
     saved = defaultdict(list)
     for series, method, snapshot, _, w, _, through in duck(base).execute(S.CURRENT_SNAPSHOTS_SQL).fetchall():
