@@ -34,10 +34,10 @@ def examples(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_embeddings_examples(spark, base_dir)
 
 
-def blocked(spark: SparkSession, base_dir: str) -> DataFrame:
+def blocked(spark: SparkSession, base_dir: str, n_blocks: int = N_BLOCKS) -> DataFrame:
     """Valid embeddings with hash blocks, ``vec_id`` renamed ``row_id``."""
     ex = examples(spark, base_dir).withColumnRenamed("vec_id", "row_id")
-    return B.assign_blocks(ex, "row_id", SEED, N_BLOCKS)
+    return B.assign_blocks(ex, "row_id", SEED, n_blocks)
 
 
 def assign_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,9 +111,11 @@ def fit_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     return weights_frame(spark, fit.weights, fit.velocity)
 
 
-def fit_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalised step 0.001 with blocks trained side by side and averaged."""
-    fit = fit_normalized_averaged(blocked(spark, base_dir), D, 0.001, 3, N_BLOCKS)
+def fit_normalized(spark: SparkSession, base_dir: str, n_blocks: int = N_BLOCKS) -> DataFrame:
+    """Normalised step 0.001 with blocks trained side by side and averaged.
+
+    Each block is one task, so ``n_blocks`` should grow with the table."""
+    fit = fit_normalized_averaged(blocked(spark, base_dir, n_blocks), D, 0.001, 3, n_blocks)
     return weights_frame(spark, fit.weights)
 
 
@@ -154,16 +156,19 @@ def warm_start(spark: SparkSession, base_dir: str) -> DataFrame:
     return weights_frame(spark, second.weights)
 
 
-def compare_optimizers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All five methods from zero on one table; training MSE of each."""
-    ex = blocked(spark, base_dir).persist()
+def compare_optimizers(spark: SparkSession, base_dir: str, n_blocks: int = N_BLOCKS) -> DataFrame:
+    """All five methods from zero on one table; training MSE of each.
+
+    Normalised steps train each block in one task, so ``n_blocks`` should grow with
+    the table."""
+    ex = blocked(spark, base_dir, n_blocks).persist()
     try:
         fits = {
             "batch": fit_batch(ex, D, 0.1, 10),
-            "sgd": train_sgd(ex, D, 0.01, 3, N_BLOCKS),
-            "minibatch": fit_minibatch(ex, D, 0.1, 3, N_BLOCKS),
-            "momentum": train_momentum(ex, D, 0.001, 0.9, 3, N_BLOCKS),
-            "normalized": fit_normalized_averaged(ex, D, 0.001, 3, N_BLOCKS),
+            "sgd": train_sgd(ex, D, 0.01, 3, n_blocks),
+            "minibatch": fit_minibatch(ex, D, 0.1, 3, n_blocks),
+            "momentum": train_momentum(ex, D, 0.001, 0.9, 3, n_blocks),
+            "normalized": fit_normalized_averaged(ex, D, 0.001, 3, n_blocks),
         }
         mse = mse_of_models(ex, {k: f.weights for k, f in fits.items()})
     finally:

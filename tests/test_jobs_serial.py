@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from stepwise.plans import (embeddings_jobs as E, events_jobs as EV, packed_jobs as PK,
+from stepwise.plans import (embeddings_jobs as E, events_jobs as EV, lineitem_jobs as L, packed_jobs as PK,
                             points_jobs as P, series_jobs as S)
 from stepwise.streaming import packed_stream
 
@@ -30,9 +30,9 @@ def clean_points():
     return {r[0]: ([r[1], r[2]], r[3]) for r in rows}
 
 
-def _visit(points, epochs=3):
-    blocks = serial.blocked_order(list(points))
-    return [[points[i] for i in blocks.get(b, [])] for b in range(10)]
+def _visit(points, n_blocks=10):
+    blocks = serial.blocked_order(list(points), n_blocks=n_blocks)
+    return [[points[i] for i in blocks.get(b, [])] for b in range(n_blocks)]
 
 
 def test_points_sgd(spark, clean_points):
@@ -198,14 +198,60 @@ def test_embeddings_sgd_and_warm_start(spark, embeddings):
     assert np.allclose(_weights(trace), w, rtol=1e-9, atol=1e-12)
 
 
-def test_embeddings_normalized_averaged(spark, embeddings):
-    blocks = [rows for rows in _visit(embeddings)]
+def _averaged(blocks):
     w = np.zeros(64)
     for _ in range(3):
         ends = [(len(rows), serial.normalized(rows, w, 0.001)) for rows in blocks if rows]
         w = sum(n * e for n, e in ends) / sum(n for n, _ in ends)
-    assert np.allclose(_weights(E.fit_normalized(spark, data_dir(SCALE))), w, rtol=1e-9,
-                       atol=1e-12)
+    return w
+
+
+@pytest.mark.parametrize("n_blocks", [10, 64])
+def test_embeddings_normalized_averaged(spark, embeddings, n_blocks):
+    got = _weights(E.fit_normalized(spark, data_dir(SCALE), n_blocks))
+    assert np.allclose(got, _averaged(_visit(embeddings, n_blocks)), rtol=1e-9, atol=1e-12)
+
+
+def test_embeddings_momentum_and_comparison(spark, embeddings):
+    blocks = _visit(embeddings)
+    want = {"batch": np.zeros(64), "sgd": np.zeros(64), "minibatch": np.zeros(64), "normalized": _averaged(blocks)}
+    for _ in range(10):
+        want["batch"] = serial.mean_gradient_step(list(embeddings.values()), want["batch"], 0.1)
+    w, v = np.zeros(64), np.zeros(64)
+    for _ in range(3):
+        for rows in blocks:
+            want["sgd"] = serial.sgd(rows, want["sgd"], 0.01)
+            want["minibatch"] = serial.mean_gradient_step(rows, want["minibatch"], 0.1)
+            w, v = serial.momentum(rows, w, v, 0.001, 0.9)
+    want["momentum"] = w
+    assert np.allclose(_weights(E.fit_momentum(spark, data_dir(SCALE))), w, rtol=1e-9, atol=1e-12)
+    got = {r.method: r.mse for r in E.compare_optimizers(spark, data_dir(SCALE)).collect()}
+    assert set(got) == set(want)
+    for method, weights in want.items():
+        assert np.isclose(got[method], _mse(embeddings, weights), rtol=1e-9), method
+
+
+def test_embeddings_minibatch_resampled(spark, embeddings):
+    blocks = serial.blocked_order(list(embeddings))
+    w = np.zeros(64)
+    for e in range(1, 4):
+        for b in range(10):
+            ids = blocks.get(b, [])
+            m = [serial.poisson_multiplicity((serial.h(f"42:{e}:{i}") + 0.5) / 2 ** 32, 30.0) for i in ids]
+            w = serial.mean_gradient_step([embeddings[i] for i in ids], w, 0.01, m)
+    got = _weights(E.fit_minibatch_resampled_job(spark, data_dir(SCALE)))
+    assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
+
+
+def test_order_lines_minibatch(spark):
+    blocks = [[] for _ in range(10)]
+    for key, x, y in duck(data_dir(SCALE)).execute(f"SELECT l_orderkey, features, label FROM ({L.VALID_ORDER_LINES_SQL})").fetchall():
+        blocks[serial.h(f"42:{key}") % 10].append(([float(v) for v in x], y))
+    w = np.zeros(4)
+    for _ in range(3):
+        for rows in blocks:
+            w = serial.mean_gradient_step(rows, w, L.ALPHA)
+    assert np.allclose(_weights(L.fit_minibatch_job(spark, data_dir(SCALE))), w, rtol=1e-9)
 
 
 def _events_by_user():
