@@ -3,6 +3,10 @@
 ``STAGES`` run in order, each on what its predecessor kept: documents of poor
 quality go, one document of each group of near duplicates stays, documents with
 benchmark passages go, personal data is replaced, and the rest is packed.
+
+Null texts count as empty and are near duplicates of one another.  Rows without a
+``doc_id`` are never dropped as copies.  Columns of any other name pass through, and
+without documents every stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -22,10 +26,15 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and of rows that are
+    repeated with their ``doc_id`` one."""
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
     others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+                      "repeated-documents")
+    kept = docs.join(others, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
