@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.operators.moments import moments
+from stepwise.operators.factors import matrix_of
+from stepwise.operators.groups import in_whole_groups, lists_up_to, starts_of
+from stepwise.operators.moments import least_errors, moments
 from stepwise.operators.order_statistics import medians
 from stepwise.operators.tracking import Summary
 from stepwise.plans.common import materialize, write_table
@@ -144,48 +146,70 @@ def series_regime_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     regimes, so that the squared errors of one fit for each and a charge for every
     regime are least.  The charge grows with the noise of a single fit.
 
-    A series' task holds the sums of its days.  A first day of a regime that costs
-    more than the best division up to a later day can't become better after it, so
-    it is given up then.  Each regime's weights are written to a table."""
+    A task holds the sums of the days of many series and divides them side by side.  A
+    first day of a regime that costs more than the best division up to a later day
+    can't become better after it, so it is given up then.  Each regime's weights are
+    written to a table."""
     width = widest_series(spark, base_dir)
-    ship_package(spark)
     days = moments(used_samples(spark, base_dir).withColumn("day", F.floor(F.unix_micros("ts") / DAY).cast("int")),
                    ["series_id", "n_features", "day"], width)
 
-    def regimes(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("day")
-        d = int(group["n_features"].iloc[0])
-        n, yy = (np.concatenate([[0], np.cumsum(group[c].to_numpy(float))]) for c in ("n", "yy"))
-        xtx = np.concatenate([np.zeros((1, d, d)), np.cumsum(np.stack(group["xtx"]).reshape(-1, width, width)[:, :d, :d], axis=0)])
-        xty = np.concatenate([np.zeros((1, d)), np.cumsum(np.stack(group["xty"])[:, :d], axis=0)])
-
-        def fits(starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-            """Weights and squared error of the days from each start up to ``end``."""
-            b, total = xty[end] - xty[starts], yy[end] - yy[starts]
-            w = np.einsum("nij,nj->ni", np.linalg.pinv(xtx[end] - xtx[starts], rcond=1e-12, hermitian=True), b)
-            error = total - (b * w).sum(axis=1)
-            return w, np.where(error > ROUNDING * yy[-1], error, 0.0)
-
-        last = len(group)
-        charge = (d + 1) * np.log(n[-1]) * fits(np.array([0]), last)[1][0] / n[-1]
-        # by number of days: least cost, fewest regimes with it, and where the last one starts
-        cost, count, start = np.zeros(last + 1), np.zeros(last + 1, int), np.zeros(last + 1, int)
-        candidates = np.array([0])
-        for end in range(1, last + 1) if n[-1] > 5 * d else []:
-            before = cost[candidates] + fits(candidates, end)[1]
-            near = np.flatnonzero(before <= before.min() + ROUNDING * yy[-1])
-            best = near[np.argmin(count[candidates[near]])]
-            cost[end], start[end], count[end] = before[best] + charge, candidates[best], count[candidates[best]] + 1
-            candidates = np.append(candidates[before <= cost[end] + ROUNDING * yy[-1]], end)
-        found, end = [], last
-        while end:
-            first = int(start[end])
-            found.append((group["series_id"].iloc[0], int(group["day"].iloc[first]), int(n[end] - n[first]),
-                          fits(np.array([first]), end)[0][0]))
-            end = first
-        return pd.DataFrame(found, columns=["series_id", "day", "n_samples", "weights"])
-
-    found = days.groupBy("series_id").applyInPandas(regimes, "series_id bigint, day int, n_samples bigint, weights array<double>")
+    def regimes(group: pa.RecordBatch) -> pa.RecordBatch:
+        series, d, day, n = (group.column(c).to_numpy() for c in ("series_id", "n_features", "day", "n"))
+        xtx, xty = (matrix_of(group.column(c)) for c in ("xtx", "xty"))
+        firsts = starts_of(series)
+        lengths = np.diff(firsts, append=len(series))
+        each, d = np.arange(len(firsts)), d[firsts]
+        # sums up to each day; those of a series begin with a place for no day
+        none = firsts + each
+        sums = np.zeros((1 + width * (width + 1) + 1, len(series) + len(firsts)))
+        daily = np.column_stack([n, xtx, xty, group.column("yy").to_numpy()]).T
+        for start, size, to in zip(firsts.tolist(), lengths.tolist(), none.tolist()):
+            np.cumsum(daily[:, start:start + size], axis=1, out=sums[:, to + 1:to + 1 + size])
+        # the upper half of the products of features and label
+        upper = sums[[1 + i * width + j if j < width else 1 + width * width + i for i in range(width + 1) for j in range(i, width + 1)]]
+        last = none + lengths
+        total, rounding = sums[0, last], ROUNDING * sums[-1, last]
+
+        def errors(start: np.ndarray, end: np.ndarray, of: np.ndarray) -> np.ndarray:
+            found = least_errors(upper[:, end] - upper[:, start], width)
+            return np.where(found > rounding[of], found, 0.0)
+
+        charge = (d + 1) * np.log(total) * errors(none, last, each) / total
+        # by place: least cost, fewest regimes with it, and where the last one starts
+        cost, count, begin = np.zeros(sums.shape[1]), np.zeros(sums.shape[1], int), np.repeat(none, lengths + 1)
+        of = each[total > 5 * d]
+        start = none[of]
+        for passed in range(1, lengths[of].max(initial=0) + 1):
+            going = lengths[of] >= passed
+            of, start = of[going], start[going]
+            end = none[of] + passed
+            before = cost[start] + errors(start, end, of)
+            heads = starts_of(of)
+            sizes = np.diff(heads, append=len(of))
+            near = before <= np.repeat(np.minimum.reduceat(before, heads), sizes) + rounding[of]
+            regimes_before = np.where(near, count[start], len(count))
+            fewest = np.flatnonzero(regimes_before == np.repeat(np.minimum.reduceat(regimes_before, heads), sizes))
+            best = fewest[starts_of(of[fewest])]
+            here, owners = end[heads], of[heads]
+            cost[here], count[here], begin[here] = before[best] + charge[owners], count[start[best]] + 1, start[best]
+            kept = before <= cost[end] + rounding[of]
+            of, start = np.append(of[kept], owners), np.append(start[kept], here)
+            order = np.argsort(of, kind="stable")
+            of, start = of[order], start[order]
+        found, of, end = [], each, last
+        while len(of):
+            found.append((of, begin[end], end))
+            more = begin[end] > none[of]
+            of, end = of[more], begin[end][more]
+        of, start, end = map(np.concatenate, zip(*found))
+        own = sums[:, end] - sums[:, start]
+        inverse = np.linalg.pinv(own[1:1 + width * width].T.reshape(-1, width, width), rcond=1e-12, hermitian=True)
+        weights = np.einsum("nij,jn->ni", inverse, own[1 + width * width:-1])
+        return pa.record_batch([series[firsts][of], pa.array(day[start - of], pa.int32()), pa.array(np.rint(own[0]).astype(np.int64)),
+                                lists_up_to(weights, d[of])], names=["series_id", "day", "n_samples", "weights"])
+
+    found = in_whole_groups(days, "series_id", "day", regimes, "series_id bigint, day int, n_samples bigint, weights array<double>")
     found = found.select("series_id", F.date_from_unix_date("day").alias("start_day"), "n_samples", "weights")
     path = write_table(spark, found, "series_regimes")
     return spark.read.schema(found.schema).parquet(path).drop("weights")
