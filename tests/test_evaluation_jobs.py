@@ -99,6 +99,10 @@ def test_models_live_error(spark, base, samples):
             assert _same(row["previous_mse"], _mse(np.array(snapshots[i - 1][3]), rows) if i else None)
 
 
+def test_backtest_makes_no_call_for_each_series(spark, base):
+    assert "FlatMapGroups" not in EV.series_walk_forward_backtest(spark, base)._jdf.queryExecution().toString()
+
+
 def test_walk_forward_backtest(spark, base, samples):
     want = {}
     for series, rows in samples.items():
