@@ -80,6 +80,11 @@ class Summary:
         """A single summary as a flat array."""
         return np.concatenate([part.ravel() for part in astuple(self)])
 
+    @staticmethod
+    def size(d: int) -> int:
+        """How many values a single summary has."""
+        return 3 * d * d + 2 * d
+
     @classmethod
     def from_values(cls, values: np.ndarray, d: int) -> "Summary":
         shapes = [(1, d, d), (1, d), (1, d, d), (1, d), (1, d, d)]

@@ -50,58 +50,51 @@ def day_parts(samples: DataFrame, width: int) -> DataFrame:
     dealt = samples.select("series_id", F.unix_micros("ts").alias("at"), "features", "label", "n_features").repartitionByRange(
         "series_id", "at").sortWithinPartitions("series_id", "at")
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    names = ["series_id", "n_features", "day", "first", "last", "summed", "values"]
+
+    def rows(series, d, day, first, last, summed: bool, values: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values.ravel()))
+        return pa.record_batch([pa.array(series, pa.int64()), pa.array(d, pa.int32()), pa.array(day, pa.int32()), pa.array(first, pa.int64()),
+                                pa.array(last, pa.int64()), pa.array(np.full(len(ends), summed)), lists], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple | None = None       # the summary of a day that may go on in the next batch
+
+        def done(part: tuple) -> pa.RecordBatch:
+            return rows(*([value] for value in part[:5]), True, part[5], np.array([part[5].size]))
+
         for batch in batches:
             if not batch.num_rows:
                 continue
             series, at, lists, y, d = batch.columns
             series, at, y, d = (c.to_numpy(zero_copy_only=False) for c in (series, at, y, d))
             x = np.zeros((len(y), width))
-            row = np.repeat(np.arange(len(y)), d)
-            x[row, np.arange(len(row)) - np.repeat(np.cumsum(d) - d, d)] = lists.flatten().to_numpy(zero_copy_only=False)
+            x[np.arange(width) < d[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
             day = at // DAY
-            starts = np.flatnonzero((np.diff(series, prepend=series[0] - 1) != 0) | (np.diff(day, prepend=day[0] - 1) != 0))
-            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(y)]):
+            starts = starts_of(series, day)
+            ends = np.append(starts[1:], len(y))
+            summed = ends - starts >= SUMMED_ROWS
+            if held and not summed[0]:
+                yield done(held)
+                held = None
+            for start, end in zip(starts[summed].tolist(), ends[summed].tolist()):
                 here = slice(start, end)
-                summed = end - start >= SUMMED_ROWS
-                if summed:
-                    drifted = DRIFT * np.diff(at[here], prepend=at[start]) / DAY
-                    values = Summary.of_rows(x[here], y[here], drifted, NOISE).total().values()
-                else:
-                    values = np.column_stack([at[here], y[here], x[here]]).ravel()
-                yield int(series[start]), int(d[start]), int(day[start]), int(at[start]), int(at[end - 1]), summed, values
-
-    def merged(found: Iterator[tuple]) -> Iterator[tuple]:
-        """Summaries of one day from several batches as one."""
-        held: tuple | None = None
-        for part in found:
-            if held and held[:3] == part[:3] and held[5] and part[5]:
-                gap = Summary.of_drift(DRIFT * (part[3] - held[4]) / DAY, width)
-                both = Summary.from_values(held[6], width).then(gap).then(Summary.from_values(part[6], width))
-                held = (*held[:4], part[4], True, both.values())
-            else:
-                if held:
-                    yield held
-                held = part
-        if held:
-            yield held
-
-    kinds = {"series_id": pa.int64(), "n_features": pa.int32(), "day": pa.int32(), "first": pa.int64(), "last": pa.int64(),
-             "summed": pa.bool_(), "values": pa.list_(pa.float64())}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def rows() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held), kinds.values())], names=list(kinds))
-
-        for part in merged(parts(batches)):
-            held.append(part)
-            if len(held) == 5000:
-                yield rows()
-                held.clear()
+                drifted = DRIFT * np.diff(at[here], prepend=at[start]) / DAY
+                found = Summary.of_rows(x[here], y[here], drifted, NOISE).total()
+                first = at[start]
+                if held and held[:3] == (series[start], d[start], day[start]):
+                    gap = Summary.of_drift(DRIFT * (first - held[4]) / DAY, width)
+                    first, found = held[3], Summary.from_values(held[5], width).then(gap).then(found)
+                elif held:
+                    yield done(held)
+                held = series[start], d[start], day[start], first, at[end - 1], found.values()
+            single = np.repeat(~summed, ends - starts)
+            if single.any():
+                starts, ends = starts[~summed], ends[~summed]
+                yield rows(series[starts], d[starts], day[starts], at[starts], at[ends - 1], False,
+                           np.column_stack([at, y, x])[single], np.cumsum(ends - starts) * (width + 2))
         if held:
-            yield rows()
+            yield done(held)
 
     return dealt.mapInArrow(run, "series_id bigint, n_features int, day int, first bigint, last bigint, summed boolean, values array<double>")
 
@@ -110,34 +103,58 @@ def series_tracked_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' weights at the end of each day with samples, as they drift, and
     how uncertain they are.
 
-    A series' task goes through its days; samples of busy days come summed up."""
+    A task goes through the days of many series side by side, each in order of time;
+    samples of busy days come summed up."""
     width = widest_series(spark, base_dir)
 
-    def follow(group: pd.DataFrame) -> pd.DataFrame:
-        mean, spread, last = np.zeros(width), np.eye(width), None
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        d = int(group["n_features"].iloc[0])
-        for part in group.sort_values("first").itertuples():
-            if part.summed:
-                drifted = spread + (0 if last is None else DRIFT * (part.first - last) / DAY) * np.eye(width)
-                after = Summary.of_state(mean, drifted).then(Summary.from_values(np.asarray(part.values), width))
-                mean, spread = after.mean[0], after.spread[0]
-            else:
-                for at, y, *x in np.asarray(part.values).reshape(-1, width + 2):
-                    spread = spread + (0 if last is None else DRIFT * (at - last) / DAY) * np.eye(width)
-                    last, x = at, np.array(x)
-                    gain = spread @ x / (x @ spread @ x + NOISE)
-                    mean, spread = mean + gain * (y - x @ mean), spread - np.outer(gain, x @ spread)
-            last = part.last
-            found[part.day] = mean[:d], np.diag(spread)[:d]
-        return pd.DataFrame([(group["series_id"].iloc[0], day, *state) for day, state in found.items()],
-                            columns=["series_id", "day", "weight", "variance"])
-
-    days = day_parts(used_samples(spark, base_dir), width).groupBy("series_id").applyInPandas(
-        follow, "series_id bigint, day int, weight array<double>, variance array<double>")
-    found = days.select("series_id", F.date_from_unix_date("day").alias("day"),
-                        F.posexplode(F.arrays_zip("weight", "variance")).alias("dim", "state"))
-    path = write_table(spark, found.select("series_id", "day", "dim", "state.*"), "series_tracked_weights")
+    def follow(parts: pa.RecordBatch) -> pa.RecordBatch:
+        series, d, day, first, last, summed = (c.to_numpy(zero_copy_only=False) for c in parts.columns[:6])
+        values = parts.column("values")
+        begins = values.offsets.to_numpy()[:-1] - values.offsets[0].as_py()
+        values = values.flatten().to_numpy(zero_copy_only=False)
+        # a step is a sample or a summary
+        steps = np.where(summed, 1, np.diff(begins, append=len(values)) // (width + 2))
+        part = np.repeat(np.arange(len(series)), steps)
+        place = begins[part] + (np.arange(len(part)) - np.repeat(np.cumsum(steps) - steps, steps)) * (width + 2)
+        firsts = starts_of(series[part])
+        sizes = np.diff(firsts, append=len(part))
+        longest = np.argsort(-sizes, kind="stable")
+        firsts, sizes = firsts[longest], sizes[longest]
+
+        mean, spread = np.zeros((len(firsts), width)), np.tile(np.eye(width), (len(firsts), 1, 1))
+        before = first[part[firsts]].astype(float)
+        weight, variance = np.zeros((len(series), width)), np.zeros((len(series), width))
+        diagonal = np.arange(width)
+        for step in range(sizes[0]):
+            going = np.searchsorted(-sizes, -step)      # the series with more steps than that
+            at = firsts[:going] + step
+            of, row = part[at], values[place[at][:, None] + np.arange(width + 2)]
+            whole = np.flatnonzero(summed[of])
+            now = row[:, 0]
+            now[whole] = first[of[whole]]
+            spread[:going, diagonal, diagonal] += (DRIFT * (now - before[:going]) / DAY)[:, None]
+            y, x, m, s = row[:, 1], row[:, 2:], mean[:going], spread[:going]
+            sx = (s @ x[:, :, None])[:, :, 0]
+            gain = sx / ((x * sx).sum(axis=1) + NOISE)[:, None]
+            m_after, s_after = m + gain * (y - (x * m).sum(axis=1))[:, None], s - gain[:, :, None] * sx[:, None, :]
+            for i in whole.tolist():
+                start = place[at[i]]
+                after = Summary.of_state(m[i], s[i]).then(Summary.from_values(values[start:start + Summary.size(width)], width))
+                m_after[i], s_after[i] = after.mean[0], after.spread[0]
+            now[whole] = last[of[whole]]
+            mean[:going], spread[:going], before[:going] = m_after, s_after, now
+            weight[of], variance[of] = m_after, s_after[:, diagonal, diagonal]
+        # tasks that shared a day made several parts of it
+        ends = np.append(starts_of(series, day)[1:], len(series)) - 1
+        d = d[ends]
+        has = diagonal < d[:, None]
+        return pa.record_batch([np.repeat(series[ends], d), pa.array(np.repeat(day[ends], d), pa.int32()),
+                                pa.array(np.nonzero(has)[1], pa.int32()), weight[ends][has], variance[ends][has]],
+                               names=["series_id", "day", "dim", "weight", "variance"])
+
+    found = in_whole_groups(day_parts(used_samples(spark, base_dir), width), "series_id", "first", follow,
+                            "series_id bigint, day int, dim int, weight double, variance double")
+    path = write_table(spark, found.withColumn("day", F.date_from_unix_date("day")), "series_tracked_weights")
     return spark.read.schema("series_id bigint, day date, dim int, weight double, variance double").parquet(path)
 
 

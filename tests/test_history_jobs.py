@@ -1,7 +1,7 @@
 """How series change over time, against plain serial versions."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -61,6 +61,29 @@ def test_tracked_weights(spark, base, samples, summed_rows, monkeypatch):
         assert np.allclose(found[:, 0], mean, rtol=1e-7, atol=1e-9) and np.allclose(found[:, 1], variance, rtol=1e-7)
 
 
+def test_busy_days_and_series_over_many_batches(spark, monkeypatch):
+    # made-up samples: days of series 7 have 0 to 200 of them, the others one each
+    rng, rows = np.random.default_rng(4), []
+    for day in range(12):
+        for second in sorted(rng.choice(86400, rng.integers(0, 200), replace=False).tolist()):
+            rows.append((7, day * 86400 + second, [1.0, float(rng.normal())], float(rng.normal()), 2))
+        rows += [(series, day * 86400 + series, [float(rng.normal())], 1.0, 1) for series in range(10, 90)]
+    made = spark.createDataFrame(rows, "series_id long, s long, features array<double>, label double, n_features int").withColumn(
+        "ts", F.timestamp_seconds("s"))
+    monkeypatch.setattr(H, "used_samples", lambda *_: made)
+    monkeypatch.setattr(H, "widest_series", lambda *_: 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = {(r.series_id, r.day, r.dim): (r.weight, r.variance) for r in H.series_tracked_weights(spark, "").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for series in {r[0] for r in rows}:
+        own = [(datetime(1970, 1, 1) + timedelta(seconds=r[1]), np.array(r[2]), r[3]) for r in rows if r[0] == series]
+        want |= {(series, day, i): (m[i], v[i]) for day, (m, v) in _tracked(own).items() for i in range(len(m))}
+    assert got.keys() == want.keys() and all(np.allclose(got[k], want[k], rtol=1e-7, atol=1e-9) for k in want)
+
+
 def test_a_series_with_most_samples_uses_several_tasks(spark):
     rows = spark.range(40_000).select(
         F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("series_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
